@@ -57,3 +57,30 @@ def workspace(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[key])
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     return (jdir.get() if jdir.isDefined() else _LOCAL_DIRS[key]).rstrip("/")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (grouped maps and
+    pandas UDFs unpickle functions by module reference). Zips the package
+    once per SparkContext and distributes it with ``addPyFile``."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="harvestgrid-py-")
+    target = os.path.join(out_dir, "harvestgrid.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
