@@ -197,9 +197,9 @@ class PanelModels:
                 idx = [pos[f] for f in feats]
                 tr = lin.select(self.train_gram, idx)
                 te = lin.select(self.test_gram, idx) if self.test_gram is not None else None
-                rows.append((name, float(par), lin.rmse(tr, b0, beta),
-                             lin.rmse(te, b0, beta) if te is not None else None,
-                             lin.r2(te, b0, beta) if te is not None else None))
+                rows.append((name, float(par), float(lin.rmse(tr, b0, beta)),
+                             float(lin.rmse(te, b0, beta)) if te is not None else None,
+                             float(lin.r2(te, b0, beta)) if te is not None else None))
             return self.spark.createDataFrame(
                 rows, "model string, param double, rmse_train double, rmse_test double, r2_test double")
         return self.store.stage("leaderboard", build)
@@ -223,7 +223,7 @@ class PanelModels:
     def selected_features(self) -> DataFrame:
         fit = self.refits.get("lasso_full")
         rows = [] if fit is None else [
-            (f, float(b) if abs(b) >= 1e-10 else 0.0, abs(b) >= 1e-10) for f, b in zip(fit[3], fit[2])]
+            (f, float(b) if abs(b) >= 1e-10 else 0.0, bool(abs(b) >= 1e-10)) for f, b in zip(fit[3], fit[2])]
         return self.spark.createDataFrame(rows, "feature string, coefficient double, kept boolean")
 
     # -- classification ----------------------------------------------------
