@@ -15,6 +15,17 @@ from harvestgrid.sources.tables import StudyTables
 STUDY_LON = (-140.0, -50.0)
 STUDY_LAT = (15.0, 60.0)
 
+# Reference SQL (DuckDB dialect): positions delivered more than once per
+# variable and time step, and the surplus rows.
+DUPLICATE_STEPS_SQL = """
+SELECT variable, time, count(*) AS n_cells, sum(c - 1) AS n_extra
+FROM (SELECT variable, time, lat, lon, count(*) AS c
+      FROM indicator_values
+      GROUP BY variable, time, lat, lon
+      HAVING count(*) > 1)
+GROUP BY variable, time
+"""
+
 
 def grid_ingest_wide(spark: SparkSession, root: str) -> DataFrame:
     """Write one wide cube (a column per variable) partitioned by year, with

@@ -16,6 +16,69 @@ from harvestgrid.sources.tables import StudyTables
 
 DEFAULT_ITEM = "SOYBEANS - YIELD, MEASURED IN BU / ACRE"
 
+# Reference SQL (DuckDB dialect, tables registered under their names) that
+# states what some survey jobs return; the tests compare the jobs with it.
+
+PERIOD_COUNTS_SQL = """
+SELECT period, count(*) AS n_rows
+FROM crop_survey
+GROUP BY period
+"""
+
+VALUE_TOKENS_SQL = r"""
+SELECT trim(replace(value, ',', '')) AS token, count(*) AS n_rows
+FROM crop_survey
+WHERE value IS NOT NULL
+  AND NOT regexp_matches(trim(replace(value, ',', '')), '^[0-9]+(\.[0-9]+)?$')
+GROUP BY 1
+"""
+
+CENSUS_CLASSES_SQL = r"""
+SELECT commodity, program, domain_category, count(*) AS n_rows,
+       count(CASE WHEN regexp_matches(trim(replace(value, ',', '')), '^[0-9]+(\.[0-9]+)?$')
+                  THEN 1 END) AS n_numeric
+FROM crop_survey
+WHERE domain_category IS DISTINCT FROM 'NOT SPECIFIED'
+GROUP BY commodity, program, domain_category
+"""
+
+CLEAN_RECORDS_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY program, year, geo_level, state, ag_district_code, county,
+                   county_ansi, commodity, data_item
+      ORDER BY load_time DESC NULLS LAST, value DESC NULLS LAST,
+               state_ansi DESC NULLS LAST) AS rn
+  FROM crop_survey
+  WHERE period = 'YEAR' AND domain_category = 'NOT SPECIFIED'
+)
+SELECT program, year, geo_level, state, state_ansi, ag_district_code, county,
+       county_ansi, commodity, data_item,
+       CAST(trim(replace(value, ',', '')) AS DOUBLE) AS value, load_time
+FROM ranked
+WHERE rn = 1
+  AND regexp_matches(trim(replace(value, ',', '')), '^[0-9]+(\.[0-9]+)?$')
+"""
+
+STATE_YIELD_SERIES_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY program, year, geo_level, state, ag_district_code, county,
+                   county_ansi, commodity, data_item
+      ORDER BY load_time DESC NULLS LAST, value DESC NULLS LAST,
+               state_ansi DESC NULLS LAST) AS rn
+  FROM crop_survey
+  WHERE period = 'YEAR' AND domain_category = 'NOT SPECIFIED'
+)
+SELECT state, make_date(year, 1, 1) AS time,
+       CAST(trim(replace(value, ',', '')) AS DOUBLE) AS value
+FROM ranked
+WHERE rn = 1
+  AND regexp_matches(trim(replace(value, ',', '')), '^[0-9]+(\.[0-9]+)?$')
+  AND geo_level = 'STATE' AND program = 'SURVEY'
+  AND data_item = 'SOYBEANS - YIELD, MEASURED IN BU / ACRE'
+"""
+
 
 def clean_stages(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Clean the extract and write three tables: the cleaned records, the
