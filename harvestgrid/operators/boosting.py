@@ -165,15 +165,14 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
     max_trees = max(c.trees for c in candidates)
     for tree in range(max_trees):
         live = [i for i, c in enumerate(candidates) if c.trees > tree]
-        base_state = rows.filter(F.col("cand").isin(live))
-        base_state = base_state.withColumn("g", g_expr).withColumn("h", h_expr)
+        base_state = rows.withColumn("g", g_expr).withColumn("h", h_expr)
         splits: dict[int, tuple[int, int]] = {}
         leaves: dict[int, float] = {}
         open_nodes = len(live)
         for level in range(max_depth + 1):
             state = base_state.withColumn("node", _node_path(splits, level))
             first_open = (1 << level) - 1
-            hist_rows = state.filter((F.col("node") >= first_open)
+            hist_rows = state.filter((F.col("node") >= first_open) & F.col("cand").isin(live)
                                      & (F.col("part") == F.lit(fit_value)))
             if open_nodes * n_feat * n_bins <= MAX_HIST_ENTRIES:
                 best = best_splits_local(histogram(hist_rows).toPandas(), params, level)
@@ -203,10 +202,11 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
                              "candidates at once or shallower trees")
         final = base_state.withColumn("node", _node_path(splits, max_depth + 1))
         w = F.element_at(_literal_map(leaves, "double"), _node_key())
-        moved = final.select(*[F.col(f"`{c}`") for c in keys], "part", "y", "b", "cand",
-                             (F.col("margin") + F.coalesce(w, F.lit(0.0))).alias("margin"))
-        done = rows.filter(~F.col("cand").isin(live))
-        rows = moved.unionByName(done).checkpoint()
+        # Candidates past their tree count have no splits or leaves in the
+        # maps, so their rows stay at the root and keep their margin.
+        rows = final.select(*[F.col(f"`{c}`") for c in keys], "part", "y", "b", "cand",
+                            (F.col("margin") + F.coalesce(w, F.lit(0.0))).alias("margin")
+                            ).checkpoint()
 
     trees = spark.createDataFrame(
         node_tables, "cand int, tree int, node int, is_leaf boolean, feature string, "

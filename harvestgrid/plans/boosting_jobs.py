@@ -19,7 +19,7 @@ from harvestgrid.operators import boosting, panel
 from harvestgrid.operators.boosting import BoostParams
 from harvestgrid.plans.model_jobs import PanelModels
 
-VALID_YEARS = 5
+VALID_YEARS = 3
 KEYS = ["state", "time"]
 
 # Regression sweep: start point, then the stages in order.
