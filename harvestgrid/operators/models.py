@@ -28,6 +28,9 @@ from harvestgrid.functions import linear as lin
 from harvestgrid.session import ship_package
 
 ONE = "__one"
+# Factor by which the absolute-value smoothing shrinks once every candidate's
+# Newton step has converged at the current smoothing.
+SMOOTHING_SHRINK = 0.01
 
 
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -140,11 +143,11 @@ def svr_fit(rows: DataFrame, features: list[str], target: str, candidates: list[
     training group (a fold) of each copy of a row. Each iteration is one
     aggregate over rows x candidates of the gradient and Hessian of the
     objective with |r| smoothed to sqrt(r^2 + delta^2); the smoothing
-    shrinks tenfold whenever every candidate's Newton step has converged,
+    shrinks by SMOOTHING_SHRINK whenever every candidate's Newton step has converged,
     down to 1e-9. The candidate table is bounded by the parameter grid and
     is broadcast.
     """
-    spark = rows.sparkSession
+    ship_package(rows.sparkSession)
     zc = [ONE] + features
     d = len(zc)
     cand = list(candidates)
@@ -155,36 +158,21 @@ def svr_fit(rows: DataFrame, features: list[str], target: str, candidates: list[
     delta = 1.0
     grp = F.col(group_col).cast("string") if group_col else F.lit("all")
     base = rows.withColumn(ONE, F.lit(1.0)).select(grp.alias("__grp"), *zc, target).persist()
+    groups = np.array([str(g) if group_col else "all" for (g, _) in cand])
+    costs = np.array([float(c) for (_, c) in cand])
     try:
         for _ in range(max_iter):
-            recs = [(i, str(g) if group_col else "all", float(c), *[float(v) for v in theta[i]])
-                    for (g, c), i in idx.items()]
-            schema = "cid int, grp string, c double, " + ", ".join(f"t{k} double" for k in range(d))
-            cdf = spark.createDataFrame(recs, schema)
-            j = base.join(F.broadcast(cdf), base["__grp"] == cdf["grp"])
-            r = F.col(target) - sum(F.col(f"`{zc[k]}`") * F.col(f"t{k}") for k in range(d))
-            j = j.withColumn("__r", r).withColumn("__s", F.sqrt(F.col("__r") ** 2 + delta * delta))
-            a = F.col("c") * delta * delta / F.col("__s") ** 3
-            b = F.col("c") * F.col("__r") / F.col("__s")
-            exprs = [F.sum(F.col("c") * F.col("__s")).alias("obj")]
-            exprs += [F.sum(b * F.col(f"`{zc[k]}`")).alias(f"gb{k}") for k in range(d)]
-            k2 = 0
-            for p1 in range(d):
-                for p2 in range(p1, d):
-                    exprs.append(F.sum(a * F.col(f"`{zc[p1]}`") * F.col(f"`{zc[p2]}`")).alias(f"h{k2}"))
-                    k2 += 1
-            agg = j.groupBy("cid").agg(*exprs).collect()
+            sums = _smoothed_l1_pass(base, zc, target, groups, costs, theta, delta)
             all_done = True
-            for row in agg:
-                i = row["cid"]
+            for i in range(len(cand)):
                 th = theta[i]
-                obj = row["obj"] + 0.5 * float(th @ th)
+                obj = sums[i, 0] + 0.5 * float(th @ th)
                 if obj > prev_obj[i] + 1e-14 * (1 + abs(prev_obj[i])):
                     theta[i] = prev_theta[i] + 0.5 * (th - prev_theta[i])
                     all_done = False
                     continue
-                grad = th - np.array([row[f"gb{k}"] for k in range(d)])
-                h = np.eye(d) + lin.unpack([row[f"h{k}"] for k in range(lin.tri_size(d))], d)
+                grad = th - sums[i, 1:1 + d]
+                h = np.eye(d) + lin.unpack(sums[i, 1 + d:], d)
                 step = np.linalg.solve(h, grad)
                 prev_obj[i] = obj
                 prev_theta[i] = th.copy()
@@ -194,13 +182,56 @@ def svr_fit(rows: DataFrame, features: list[str], target: str, candidates: list[
             if all_done:
                 if delta <= 1e-9:
                     break
-                delta *= 0.1
+                delta *= SMOOTHING_SHRINK
                 prev_obj[:] = np.inf
         return {c: theta[i] for c, i in idx.items()}
     finally:
         base.unpersist()
 
 
+def _smoothed_l1_pass(base: DataFrame, zc: list[str], target: str, groups: np.ndarray,
+                      costs: np.ndarray, theta: np.ndarray, delta: float) -> np.ndarray:
+    """Per candidate: objective, gradient and packed Hessian sums of
+    C * sqrt(r^2 + delta^2) over the candidate's group, as one row of the
+    returned (candidates x (1 + d + d(d+1)/2)) array."""
+    d = len(zc)
+    iu = np.triu_indices(d)
+    width = 1 + d + len(iu[0])
+    theta_b = np.array(theta, dtype=float)
+
+    def partials(batches):
+        for pdf in batches:
+            x = pdf[zc].to_numpy(dtype=float)
+            y = pdf[target].to_numpy(dtype=float)
+            g = pdf["__grp"].to_numpy()
+            out = np.zeros((len(groups), width))
+            for label in np.unique(g):
+                rows = g == label
+                cids = np.nonzero(groups == label)[0]
+                if len(cids) == 0:
+                    continue
+                xr = x[rows]
+                r = y[rows, None] - xr @ theta_b[cids].T
+                sm = np.sqrt(r * r + delta * delta)
+                c = costs[cids]
+                a = c * delta * delta / sm ** 3
+                b = c * r / sm
+                out[cids, 0] += (c * sm).sum(axis=0)
+                out[cids, 1:1 + d] += b.T @ xr
+                h = np.einsum("nk,ni,nj->kij", a, xr, xr)
+                out[cids, 1 + d:] += h[:, iu[0], iu[1]]
+            nz = np.nonzero(np.any(out != 0, axis=1))[0]
+            yield pd.DataFrame({"cid": nz.astype("int32"), "v": [out[i].tolist() for i in nz]})
+
+    parts = base.mapInPandas(partials, "cid int, v array<double>")
+    long = parts.select("cid", F.posexplode("v").alias("k", "x"))
+    summed = long.groupBy("cid", "k").agg(F.sum("x").alias("x")).toPandas()
+    sums = np.zeros((len(groups), width))
+    if not summed.empty:
+        sums[summed["cid"].to_numpy(), summed["k"].to_numpy()] = summed["x"].to_numpy()
+    return sums
+
+
 # ---------------------------------------------------------------------------
 # Logistic regression
 

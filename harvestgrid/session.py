@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _LOCAL_DIRS: dict[int, str] = {}
+WORKSPACE_KEY = "harvestgrid.workspace"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -36,11 +37,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def workspace(spark: SparkSession) -> str:
     """The shared folder where jobs write stage and result tables.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``), which a
-    cluster points at shared storage. Only a local session without one gets
-    a fresh temporary folder, made once per session.
+    It is the session setting ``harvestgrid.workspace`` when given (a
+    runtime setting, so one session can keep separate runs apart), else the
+    session's checkpoint folder (``spark.checkpoint.dir``), which a cluster
+    points at shared storage. Only a local session without either gets a
+    fresh temporary folder, made once per session.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get(WORKSPACE_KEY, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         folder = jdir.get() if jdir.isDefined() else None

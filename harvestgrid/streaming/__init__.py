@@ -1,0 +1,2 @@
+"""Streaming entry points: none. Every input of the study is a finished
+delivery file, so all jobs are batch jobs."""
