@@ -235,6 +235,10 @@ class PanelModels:
     def logistic(self) -> DataFrame:
         d = self.label_design
         train = d.filter(F.col("split") == "train")
+        if train.isEmpty():
+            return self.spark.createDataFrame(
+                [], "state string, time date, split string, label int, probability double, "
+                    "predicted int")
         va, model = models.logistic_fit(train, self.features, "label")
         out = models.logistic_predict(va, model, d)
         return out.select("state", "time", "split", F.col("label").cast("int").alias("label"),
