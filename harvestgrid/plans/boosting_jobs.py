@@ -140,23 +140,48 @@ class PanelBoosting:
             (F.col("y") - F.col("prediction")).alias("residual"))
         return nodes.unionByName(preds, allowMissingColumns=True)
 
-    def feature_importance(self) -> DataFrame:
-        """Split counts and normalised mean gain per feature of the tuned
-        regressor and classifier, each refitted on all training rows."""
+    @cached_property
+    def tuned_fits(self) -> dict:
+        """The sweep winners of the regressor and the classifier, each refitted
+        on all training rows: model name -> (fit, features)."""
         reg = final_params(self.regressor_sweep(), REGRESSOR_START)
         clf = final_params(self.classifier_sweep(), CLASSIFIER_START)
         feats = self.models.features
-        parts = []
+        out = {}
         for model, design, target, loss, params in (
                 ("boosted_regressor", self.models.design, panel.TARGET, "squared", reg),
                 ("boosted_classifier", self.label_design, "label", "logistic", clf)):
-            fit = boosting.fit_boosted(design, KEYS, feats, target, [params], loss)
-            imp = boosting.feature_importance(fit.trees, feats).drop("cand")
+            out[model] = boosting.fit_boosted(design, KEYS, feats, target, [params], loss)
+        return out
+
+    def feature_importance(self) -> DataFrame:
+        """Split counts and normalised mean gain per feature of the tuned
+        regressor and classifier, each refitted on all training rows."""
+        parts = []
+        for model, fit in self.tuned_fits.items():
+            imp = boosting.feature_importance(fit.trees, self.models.features).drop("cand")
             parts.append(imp.withColumn("model", F.lit(model)))
         out = parts[0].unionByName(parts[1])
         return out.select("model", "rank", "feature", "n_splits", "total_gain", "mean_gain",
                           "gain_share")
 
+    def predictions(self) -> DataFrame:
+        """Predicted against actual for every panel row under the tuned
+        boosted regressor (transformed detrended yield) and classifier (change
+        label, with the probability of a rise). Residuals are actual minus
+        prediction for the regressor and actual minus probability for the
+        classifier."""
+        parts = []
+        for model, fit in self.tuned_fits.items():
+            p = boosting.predictions(fit)
+            prob = F.col("probability") if fit.loss == "logistic" else F.lit(None).cast("double")
+            fitted = F.col("probability") if fit.loss == "logistic" else F.col("prediction")
+            parts.append(p.select(
+                F.lit(model).alias("model"), "state", "time", F.col("part").alias("split"),
+                F.col("y").alias("actual"), "prediction", prob.alias("probability"),
+                (F.col("y") - fitted).alias("residual")))
+        return parts[0].unionByName(parts[1])
+
 
 def boosted_regressor_sweep(spark: SparkSession, root: str) -> DataFrame:
     return PanelBoosting(spark, root).regressor_sweep()
@@ -172,3 +197,7 @@ def regularized_boosting_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return PanelBoosting(spark, root).feature_importance()
+
+
+def boosted_model_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return PanelBoosting(spark, root).predictions()
