@@ -5,6 +5,12 @@ partitions the update touches (partition pruning), reduces old and new rows
 to the latest revision per record, stages the result, and then replaces
 exactly those partitions (dynamic partition overwrite). Records are replaced
 only by a later publication; a rerun of the same update changes nothing.
+
+Both partitioned writes go through a rebalance on ``year``: without it every
+task writes one file per year it holds (tasks x years small files), and a
+year holding most of the rows could not be split. With it, adaptive
+execution coalesces small years into few files and splits a hot year across
+several tasks.
 """
 
 from __future__ import annotations
@@ -25,14 +31,19 @@ def merge_latest(spark: SparkSession, updates: DataFrame, target: str) -> DataFr
     cols = updates.columns
     if not path_exists(spark, f"{target}/_SUCCESS"):
         merged = latest_revisions(updates)
-        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(target)
+        # Static overwrite: the first load replaces whatever a failed run
+        # left behind, and its commit writes the _SUCCESS marker checked
+        # above (a dynamic partition overwrite, the session default, does not).
+        (merged.hint("rebalance", PARTITION).write
+         .mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(PARTITION).parquet(target))
         return spark.read.parquet(target).select(*cols)
     touched = [r[0] for r in updates.select(PARTITION).distinct().collect()]
     current = spark.read.parquet(target).filter(F.col(PARTITION).isin(touched))
     merged = latest_revisions(current.select(*cols).unionByName(updates.select(*cols)))
     staging = f"{target.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).select(*cols).write
+    (spark.read.parquet(staging).select(*cols).hint("rebalance", PARTITION).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(target))
     fs, hpath = _fs(spark, staging)

@@ -52,3 +52,25 @@ def test_clean_keeps_latest_publication(spark):
     df = spark.createDataFrame(rows, schema).withColumn("load_time", F.to_timestamp("load_time"))
     out = survey.clean_survey(df).collect()
     assert [(r["year"], r["value"]) for r in out] == [(2001, 1041.5)]
+
+
+def test_merge_of_two_publications_equals_latest_of_all(spark, tmp_path):
+    # The odd survey (nulls, repeated rows, repeated keys) arrives in two
+    # publications split at a load time; the second is then delivered again.
+    from harvestgrid.sources.merge import merge_latest
+
+    raw = spark.read.parquet(f"{ODD}/crop_survey.parquet")
+    times = sorted(r[0] for r in raw.select("load_time").distinct().collect() if r[0] is not None)
+    cut = times[len(times) // 2]
+    first = raw.filter(F.col("load_time").isNull() | (F.col("load_time") < cut))
+    second = raw.filter(F.col("load_time") >= cut)
+    target = str(tmp_path / "latest")
+    merge_latest(spark, first, target)
+    merge_latest(spark, second, target)
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    want = sorted(survey.latest_revisions(raw).collect(), key=key)
+    got = sorted(spark.read.parquet(target).select(*raw.columns).collect(), key=key)
+    assert got == want
+    merge_latest(spark, second, target)
+    again = sorted(spark.read.parquet(target).select(*raw.columns).collect(), key=key)
+    assert again == want
