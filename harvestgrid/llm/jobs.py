@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestgrid.llm import exact_dedup, fingerprint, near_dedup, neighbours, packing, pieces, pii
+from harvestgrid.llm import (exact_dedup, fingerprint, html_text, near_dedup, neighbours, packing, pieces, pii, quality,
+                             toxicity, warc)
+from harvestgrid.llm.labels import held_out
 from harvestgrid.llm.stages import run_folder
 
 
@@ -68,3 +70,35 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return pieces.round_trip(docs)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from labels outside the held-out fifth."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    scored = quality.with_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return _decided(scored, "quality_score", quality.ACCEPT)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels outside the held-out fifth."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    scored = toxicity.with_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return _decided(scored, "toxicity_score", 0.5)
+
+
+def _decided(scored: DataFrame, score: str, threshold: float) -> DataFrame:
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col(score).alias("score"),
+                         (F.col(score) >= threshold).cast("int").alias("predicted"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return html_text.main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as its WARC archive holds it, in order of URL and time."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return warc.archive_round_trip(pages, shuffle_partitions(spark)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "timestamp")

@@ -10,6 +10,7 @@ import pyarrow as pa
 SHINGLE = 5
 #: Bytes of text hashed at once; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1024
 
 _RNG = np.random.default_rng(11)
 _SPACE = np.zeros(256, bool)
@@ -49,7 +50,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + SLICE_ROWS, len(texts))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
