@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestgrid.llm.stages import run_folder, stage
+from harvestgrid.llm.stages import free_name, run_folder, stage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -26,6 +26,12 @@ def open_index(spark: SparkSession, name: str, path: str, buckets: int) -> str:
     return name
 
 
+def new_index(spark: SparkSession, buckets: int) -> str:
+    """The name of an empty index in the session's shared folder."""
+    path = run_folder(spark, "digest-index")
+    return open_index(spark, path.rsplit("/", 1)[1].replace("-", "_"), path, buckets)
+
+
 def normalized(text: str) -> F.Column:
     """Column ``text`` with each run of white space as one space; null as empty."""
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), WHITE_SPACE, " ")
@@ -64,3 +70,13 @@ def deduplicate(docs: DataFrame, index: str, buckets: int,
     return digests.join(groups, "text_sha256").select(
         F.col("doc_id").alias(id_col), "keep_id", "group_size",
         (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def distinct_texts(docs: DataFrame, index: str, buckets: int,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is new to the index, one for each text,
+    with their own columns. Rows without an id stay, one for each text."""
+    gone = deduplicate(docs, index, buckets, id_col, text_col).where("not kept").select(id_col).distinct()
+    digest = free_name(docs, "digest")
+    return (docs.withColumn(digest, F.sha2(normalized(text_col), 256)).join(gone, id_col, "left_anti")
+            .dropDuplicates([id_col, digest]).select(docs.columns))

@@ -40,7 +40,7 @@ ARTICLE = frozenset(["article", "main"])
 FRAME = frozenset("nav header footer aside form menu button dialog fieldset".split())
 #: Words that sites use in class, id and role for what isn't the article.
 FRAME_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs byline comment comments consent cookie cookies copyright "
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
     "dialog disqus footer form header login masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo promoted recommended related replies reply respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe subscription tags toolbar widget".split())
@@ -68,7 +68,8 @@ class Block:
 def attitude(name: str, attributes: str) -> tuple[bool, bool]:
     """Whether an element presents itself as page frame, and as article."""
     says = {word for groups in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", "".join(groups).lower())}
-    frame = bool(says & FRAME_WORDS) and name not in ("body", "html", "article", "main")
+    header_of_article = {"header"} if says & ARTICLE_WORDS else set()
+    frame = bool(says & FRAME_WORDS - header_of_article) and name not in ("body", "html", "article", "main")
     return frame or name in FRAME, name in ARTICLE or bool(says & ARTICLE_WORDS)
 
 
@@ -178,6 +179,7 @@ def main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -
     """
     ship_package(pages.sparkSession)
     tree = train_tree(pages.sparkSession)
+    pages = pages.drop(out_col)
     at = pages.columns.index(html_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from harvestgrid.llm import (exact_dedup, fingerprint, html_text, near_dedup, neighbours, packing, pieces, pii, quality,
                              toxicity, warc)
 from harvestgrid.llm.labels import held_out
-from harvestgrid.llm.stages import run_folder
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -18,10 +17,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the document whose copy of its text stays."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    path = run_folder(spark, "digest-index")
     buckets = shuffle_partitions(spark)
-    index = exact_dedup.open_index(spark, path.rsplit("/", 1)[1].replace("-", "_"), path, buckets)
-    return exact_dedup.deduplicate(docs, index, buckets)
+    return exact_dedup.deduplicate(docs, exact_dedup.new_index(spark, buckets), buckets)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

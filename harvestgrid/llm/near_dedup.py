@@ -223,3 +223,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     return grouped.select(columns).union(alone.select(columns)).select(
         F.col("doc_id").alias(id_col), "n_shingles", "component_id",
         (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def distinct_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay when each group of near duplicates keeps
+    the document with the least id, with their own columns."""
+    gone = near_duplicates(docs, percent, id_col, text_col).where("not kept").select(id_col).distinct()
+    return docs.join(gone, id_col, "left_anti").select(docs.columns)

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestgrid.llm.stages import free_name
+
 LABEL = "[A-Za-z0-9-]"
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@" + LABEL + r"++\." + LABEL
          + r"(?:" + LABEL + r"|\.(?=" + LABEL + r"))*+")
@@ -148,11 +150,11 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every span in ``text_col`` replaced by its kind in angle
     brackets, such as ``<EMAIL>``. Overlapping spans become one, named after
     the first. Texts without spans, nulls included, stay as they are."""
-    columns = [f"pii_{k.name}" for k in KINDS]
-    found = find_personal_data(docs, text_col)
-    spans = F.array_sort(F.concat(*[F.transform(c, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))) for c in columns]))
     text = F.col(text_col)
+    spans = free_name(docs, "spans")
+    found = docs.withColumn(spans, F.array_sort(F.concat(*[
+        F.transform(spans_of(F.coalesce(text, F.lit("")), k), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))) for k in KINDS])))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(acc: Column, s: Column) -> Column:
@@ -162,8 +164,6 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
             s["start"] >= acc["at"], F.concat(acc["parts"], F.array(gap, mask))
         ).otherwise(acc["parts"]).alias("parts"))
 
-    clean = F.aggregate("_spans", start, step, lambda acc: F.concat(
+    clean = F.aggregate(spans, start, step, lambda acc: F.concat(
         F.array_join(acc["parts"], ""), F.substr(text, acc["at"] + 1, F.length(text))))
-    return (found.withColumn("_spans", spans)
-            .withColumn(text_col, F.when(F.size("_spans") > 0, clean).otherwise(text))
-            .drop("_spans", *columns))
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(text)).select(docs.columns)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from harvestgrid.llm.labels import labelled_sample
 from harvestgrid.llm.shingles import text_slices, word_hashes
+from harvestgrid.llm.stages import free_name
 from harvestgrid.session import ship_package
 
 #: Labelled documents to learn from at most; they and their vectors are broadcast.
@@ -110,8 +111,8 @@ def fit(sample: DataFrame) -> Voters:
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text_col: str = "text",
-                 sample: int = SAMPLE) -> DataFrame:
-    """``docs`` with ``quality_score`` (0 to 1, higher: label 1 likelier).
+                 sample: int = SAMPLE, out_col: str = "quality_score") -> DataFrame:
+    """``docs`` with ``out_col`` (0 to 1, higher: label 1 likelier).
 
     ``docs`` needs ``doc_id`` to find its labels. At most ``sample`` labelled
     documents outside the held-out fifth are learnt from; all are scored.
@@ -119,6 +120,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", tex
     spark = docs.sparkSession
     ship_package(spark)
     voters = spark.sparkContext.broadcast(fit(labelled_sample(docs, labels, label, sample)))
+    docs = docs.drop(out_col)
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,12 +128,12 @@ def with_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", tex
             scores = [voters.value.scores(s) for s in term_shares(batch.column(at))]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.concatenate([np.empty(0), *scores]), pa.float64())],
-                names=[*batch.schema.names, "quality_score"])
+                names=[*batch.schema.names, out_col])
 
-    schema = docs.select("*", F.lit(0.0).alias("quality_score")).schema
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, docs.select("*", F.lit(0.0).alias(out_col)).schema)
 
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the vote doesn't reject, with their own columns."""
-    return with_quality(docs, labels).where(F.col("quality_score") >= ACCEPT).select(docs.columns)
+    score = free_name(docs, "quality_score")
+    return with_quality(docs, labels, out_col=score).where(F.col(score) >= ACCEPT).select(docs.columns)

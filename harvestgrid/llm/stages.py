@@ -14,6 +14,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back.
 

@@ -162,6 +162,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text
     """
     ship_package(docs.sparkSession)
     ordinary, toxic, calibration = fit(labelled_sample(docs, labels, label, sample).toPandas())
+    docs = docs.drop("toxicity_score")
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
