@@ -78,5 +78,5 @@ def distinct_texts(docs: DataFrame, index: str, buckets: int,
     with their own columns. Rows without an id stay, one for each text."""
     gone = deduplicate(docs, index, buckets, id_col, text_col).where("not kept").select(id_col).distinct()
     digest = free_name(docs, "digest")
-    return (docs.withColumn(digest, F.sha2(normalized(text_col), 256)).join(gone, id_col, "left_anti")
+    return (docs.withColumn(digest, F.sha2(normalized(text_col), 256)).join(gone.hint("merge"), id_col, "left_anti")
             .dropDuplicates([id_col, digest]).select(docs.columns))

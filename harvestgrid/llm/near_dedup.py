@@ -208,7 +208,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                   .select("band", "a", F.col("doc_id").alias("b")), f"{folder}/bands")
     pairs = stage(bands.select("a", "b").distinct(), f"{folder}/pairs")
     members = pairs.select(F.col("a").alias(id_col)).union(pairs.select("b")).distinct()
-    sets = stage(full_sets(docs.select(id_col, text_col).join(members, id_col, "left_semi"), id_col, text_col)
+    # The members grow with the corpus, so they are never broadcast, however few they seem.
+    sets = stage(full_sets(docs.select(id_col, text_col).join(members.hint("merge"), id_col, "left_semi"), id_col, text_col)
                  .dropDuplicates(["doc_id"]), f"{folder}/sets")
     sized = stage(measured(pairs, sets), f"{folder}/measured")
     more = stage(measured(unlike_centre(bands, sized, found, percent, folder), sets), f"{folder}/more")
@@ -229,4 +230,4 @@ def distinct_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     """The rows of ``docs`` that stay when each group of near duplicates keeps
     the document with the least id, with their own columns."""
     gone = near_duplicates(docs, percent, id_col, text_col).where("not kept").select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    return docs.join(gone.hint("merge"), id_col, "left_anti").select(docs.columns)
