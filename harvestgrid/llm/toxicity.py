@@ -10,22 +10,24 @@ calibrated on the labelled texts turn a document's windows into a score.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestgrid.llm.labels import labelled_sample
+from harvestgrid.llm.stages import run_folder, stage
 from harvestgrid.session import ship_package
 
 #: Labelled documents to learn from at most.
 SAMPLE = 6000
 DICTIONARY_BYTES = 4096
+#: Stretches of ordinary text that the ordinary dictionary is trained on at most.
+WINDOWS = 20_000
 WORD = re.compile(r"[^\W\d_]+")
 #: A start of words is telling if it stands in so many different contexts of
 #: toxic texts, and so many times as often there as in ordinary ones. Copies of
@@ -40,20 +42,20 @@ GAINS = range(1, 9)
 TABLE_SIZE = 400_000
 
 
-def telling_starts(texts: list[str], labels: np.ndarray) -> list[str]:
-    """Starts of words that mark toxic texts, the most frequent last."""
-    seen = [defaultdict(set), defaultdict(set)]
-    total = [1, 1]
-    for text, label in zip(texts, labels):
-        words = WORD.findall(text.lower())
-        pairs = set(zip(words, words[1:]))
-        total[int(label)] += len(pairs)
-        for before, word in pairs:
-            for k in range(3, min(len(word), 10) + 1):
-                seen[int(label)][word[:k]].add((before, word))
-    ordinary, toxic = ({start: len(x) for start, x in s.items()} for s in seen)
-    telling = {s: n for s, n in toxic.items()
-               if n >= CONTEXTS and n / total[1] >= LIFT * (ordinary.get(s, 0) + 1) / total[0]}
+def telling_starts(sample: DataFrame) -> list[str]:
+    """Starts of words that mark the toxic texts of a table of (text, label),
+    the most frequent last."""
+    words = sample.select("label", F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), F.lit(0)).alias("w"))
+    pairs = words.select("label", F.explode(F.arrays_zip(
+        F.slice("w", F.lit(1), F.greatest(F.size("w") - 1, F.lit(0))).alias("before"),
+        F.slice("w", F.lit(2), F.size("w")).alias("word"))).alias("pair")).select("label", "pair.*").distinct()
+    total = {row["label"]: row["count"] for row in pairs.groupBy("label").count().collect()}
+    starts = pairs.where(F.length("word") >= 3).select("label", F.explode(F.transform(
+        F.sequence(F.lit(3), F.least(F.length("word"), F.lit(10))), lambda k: F.substr("word", F.lit(1), k))).alias("start"))
+    found = (starts.groupBy("start").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+             .where(F.col("toxic") >= CONTEXTS)
+             .where(F.col("toxic") / (total.get(1, 0) + 1) >= LIFT * (F.col("ordinary") + 1) / (total.get(0, 0) + 1)))
+    telling = {row["start"]: row["toxic"] for row in found.collect()}
     chosen = {}
     for start in telling:
         if any(start[:k] in telling for k in range(3, len(start))):
@@ -66,17 +68,16 @@ def telling_starts(texts: list[str], labels: np.ndarray) -> list[str]:
     return sorted(chosen, key=lambda s: (chosen[s], s))
 
 
-def train_dictionaries(texts: list[str], labels: np.ndarray) -> tuple[bytes, bytes]:
+def train_dictionaries(ordinary_texts: Iterator[str], starts: list[str]) -> tuple[bytes, bytes]:
     """(ordinary, toxic). The toxic one shares the ordinary one's statistics
-    and ends in the telling material, so that only this makes a difference."""
-    windows = [text.lower().encode()[i:i + 256] for text, label in zip(texts, labels) if not label
-               for i in range(0, len(text), 256)]
-    windows = [w for w in windows if len(w) >= 8]
+    and ends in the telling starts, so that only these make a difference."""
+    encoded = (text.lower().encode() for text in ordinary_texts)
+    windows = [w for w in islice((t[i:i + 256] for t in encoded for i in range(0, len(t), 256)), WINDOWS) if len(w) >= 8]
     try:
-        ordinary = zstandard.train_dictionary(DICTIONARY_BYTES, windows[:20_000]).as_bytes()
+        ordinary = zstandard.train_dictionary(DICTIONARY_BYTES, windows).as_bytes()
     except zstandard.ZstdError:  # too little text to train on
         ordinary = b" " + b" ".join(windows)[:DICTIONARY_BYTES].ljust(8)
-    return ordinary, ordinary + "".join(f"{START}{s} " for s in telling_starts(texts, labels)).encode()
+    return ordinary, ordinary + "".join(f"{START}{s} " for s in starts).encode()
 
 
 class Windows:
@@ -141,10 +142,13 @@ class Calibration:
         return self._score(self._scaled(features))
 
 
-def fit(sample: pd.DataFrame) -> tuple[bytes, bytes, Calibration | None]:
+def fit(sample: DataFrame) -> tuple[bytes, bytes, Calibration | None]:
     """Dictionaries and thresholds from a bounded table of (text, label)."""
-    texts, labels = [t or "" for t in sample["text"]], sample["label"].to_numpy(float)
-    ordinary, toxic = train_dictionaries(texts, labels)
+    sample = stage(sample, run_folder(sample.sparkSession, "toxicity-sample"))
+    starts = telling_starts(sample)
+    table = sample.toPandas()
+    texts, labels = table["text"].fillna(""), table["label"].to_numpy(float)
+    ordinary, toxic = train_dictionaries(iter(texts[labels == 0]), starts)
     if len(set(labels)) < 2:
         return ordinary, toxic, None
     windows = Windows(ordinary, toxic)
@@ -161,7 +165,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text
     learnt from.
     """
     ship_package(docs.sparkSession)
-    ordinary, toxic, calibration = fit(labelled_sample(docs, labels, label, sample).toPandas())
+    ordinary, toxic, calibration = fit(labelled_sample(docs, labels, label, sample))
     docs = docs.drop("toxicity_score")
     at = docs.columns.index(text_col)
 
