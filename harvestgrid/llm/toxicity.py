@@ -84,11 +84,11 @@ class Windows:
     """What the toxic dictionary saves on the windows of a text."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
-        # Literals stay plain bytes, so that a match saves as much in any text.
-        plain = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, window_log=15, hash_log=13,
-            chain_log=13, search_log=3, write_content_size=False, write_checksum=False, write_dict_id=False)
-        self.coders = [zstandard.ZstdCompressor(compression_params=plain, dict_data=zstandard.ZstdCompressionDict(d))
+        # A search through all earlier matches: faster strategies overlook starts that begin alike.
+        thorough = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_BTOPT, target_length=32, min_match=3, window_log=15, hash_log=13,
+            chain_log=13, search_log=6, write_content_size=False, write_checksum=False, write_dict_id=False)
+        self.coders = [zstandard.ZstdCompressor(compression_params=thorough, dict_data=zstandard.ZstdCompressionDict(d))
                        for d in (ordinary, toxic)]
         self.table: dict[str, int] = {}
 
