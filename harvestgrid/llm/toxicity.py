@@ -149,7 +149,7 @@ def fit(sample: DataFrame) -> tuple[bytes, bytes, Calibration | None]:
     table = sample.toPandas()
     texts, labels = table["text"].fillna(""), table["label"].to_numpy(float)
     ordinary, toxic = train_dictionaries(iter(texts[labels == 0]), starts)
-    if len(set(labels)) < 2:
+    if not starts or len(set(labels)) < 2:
         return ordinary, toxic, None
     windows = Windows(ordinary, toxic)
     return ordinary, toxic, Calibration(np.array([windows.features(t) for t in texts]), labels)
@@ -160,7 +160,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text
     """``docs`` with ``toxicity_score`` (0 to 1, 0.5 or more: toxic).
 
     A null or empty text is scored as one ordinary window. Without labelled
-    documents of both kinds every score is 0. ``docs`` needs ``doc_id`` to find
+    documents of both kinds, or anything telling in the toxic ones, every score is 0. ``docs`` needs ``doc_id`` to find
     its labels; at most ``sample`` of them, outside the held-out fifth, are
     learnt from.
     """
