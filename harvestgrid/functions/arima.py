@@ -38,20 +38,6 @@ def pacf_to_poly(r: np.ndarray) -> np.ndarray:
     return phi
 
 
-def poly_to_pacf(phi: np.ndarray) -> np.ndarray | None:
-    """Inverse of :func:`pacf_to_poly`; None when not stationary."""
-    a = np.array(phi, dtype=float)
-    out = np.zeros(len(a))
-    for k in range(len(a) - 1, -1, -1):
-        rk = a[k]
-        if abs(rk) >= 1:
-            return None
-        out[k] = rk
-        if k:
-            a = (a[:k] + rk * a[:k][::-1]) / (1 - rk * rk)
-    return out
-
-
 def _transform(u: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
     phi = pacf_to_poly(np.tanh(u[:p]))
     theta = -pacf_to_poly(np.tanh(u[p:p + q]))

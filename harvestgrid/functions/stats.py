@@ -26,11 +26,6 @@ def norm_sf(x: float) -> float:
     return 0.5 * math.erfc(x / SQRT2)
 
 
-def norm_logcdf(x: float) -> float:
-    c = norm_cdf(x)
-    return math.log(c) if c > 0 else -0.5 * x * x - math.log(-x) - 0.5 * math.log(2 * math.pi)
-
-
 # Coefficients of Acklam's rational approximation to the normal quantile.
 _A = [-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02,
       1.383577518672690e+02, -3.066479806614716e+01, 2.506628277459239e+00]
@@ -140,11 +135,3 @@ def norm_cdf_udf(x: pd.Series) -> pd.Series:
 @pandas_udf(DoubleType())
 def norm_ppf_udf(p: pd.Series) -> pd.Series:
     return _vector(norm_ppf)(p)
-
-
-def norm_cdf_array(x: np.ndarray) -> np.ndarray:
-    return np.array([norm_cdf(float(v)) for v in x])
-
-
-def norm_ppf_array(p: np.ndarray) -> np.ndarray:
-    return np.array([norm_ppf(float(v)) for v in p])

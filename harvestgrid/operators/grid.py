@@ -23,6 +23,10 @@ METHOD_ORDER = ["mean", "maximum", "minimum", "sum"]
 DEKADAL_MONTHS = (5, 11)
 SEASONAL_FIRST_MONTH = 7
 
+# The delivered indicators: dekadal, seasonal, annual.
+INDICATORS = ["TG", "TX", "TN", "DTR", "RR", "RR1", "SU", "FD", "TR", "ID", "R10mm", "R20mm", "WW", "CDD", "CWD",
+              "CFD", "CSU", "WSDI", "CSDI", "BEDD", "TXx", "TNn", "GSL"]
+
 # A catalog describes a product's variables; it never grows with the grid.
 MAX_CATALOG_ROWS = 10_000
 
@@ -172,14 +176,20 @@ def time_slice(indicators: DataFrame, variable: str, index: int) -> DataFrame:
 def describe_grid(indicators: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog variable: labels, and the size and range of its axes,
     with the number of missing (time, lat, lon) positions."""
-    missing_pos = F.when(F.col("value").isNull(), F.struct("time", "lat", "lon"))
-    stats = indicators.groupBy("variable").agg(
-        F.count_distinct("time").alias("n_times"),
-        F.min("time").alias("first_time"), F.max("time").alias("last_time"),
-        F.count_distinct("lat").alias("n_lat"), F.count_distinct("lon").alias("n_lon"),
-        F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max"),
-        F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max"),
-        F.count_distinct(missing_pos).alias("n_missing"))
+    # One pass over the raw rows collapses copies; the axes are then read off
+    # tables of the size of a time step and of an axis.
+    cells = (indicators.groupBy(*POSITION).agg(F.max(F.col("value").isNull().cast("int")).alias("miss"))
+             .groupBy("variable", "lat", "lon").agg(F.collect_set("time").alias("times"), F.sum("miss").alias("miss")))
+    rows = cells.groupBy("variable", "lat").agg(
+        F.array_distinct(F.flatten(F.collect_set("times"))).alias("times"), F.collect_set("lon").alias("lons"),
+        F.sum("miss").alias("miss"))
+    whole = rows.groupBy("variable").agg(
+        F.array_distinct(F.flatten(F.collect_set("times"))).alias("times"), F.collect_set("lat").alias("lats"),
+        F.array_distinct(F.flatten(F.collect_set("lons"))).alias("lons"), F.sum("miss").alias("n_missing"))
+    ends = lambda axis, low, high: [F.array_min(axis).alias(low), F.array_max(axis).alias(high)]
+    stats = whole.select(
+        "variable", "n_missing", F.size("times").alias("n_times"), F.size("lats").alias("n_lat"), F.size("lons").alias("n_lon"),
+        *ends("times", "first_time", "last_time"), *ends("lats", "lat_min", "lat_max"), *ends("lons", "lon_min", "lon_max"))
     out = catalog.select("variable", "cadence", "long_name", "units", "cell_methods").join(
         stats, "variable", "left")
     counts = ["n_times", "n_lat", "n_lon", "n_missing"]
@@ -225,20 +235,21 @@ def select_bbox(indicators: DataFrame, lon: tuple[float, float],
 def ingest_wide(indicators: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per cadence, time and cell; one column per catalog variable.
 
-    An outer combination of all variables of a cadence, done as one pivot
-    aggregate (partially aggregated per executor) rather than a chain of
-    full outer joins. Copies collapse; a variable of another cadence is NULL.
+    An outer combination of all variables of a cadence, done as one aggregate
+    (partially aggregated per executor) rather than a chain of full outer
+    joins. Copies collapse; a variable of another cadence is NULL. Columns are
+    in the order of ``INDICATORS``, then any others by name.
     """
     rows = catalog.select("variable", "cadence").limit(MAX_CATALOG_ROWS + 1).collect()
     if len(rows) > MAX_CATALOG_ROWS:
         raise ValueError(f"catalog has more than {MAX_CATALOG_ROWS} variables")
-    names = [r["variable"] for r in rows]
+    place = {name: i for i, name in enumerate(INDICATORS)}
+    names = sorted((r["variable"] for r in rows), key=lambda n: (place.get(n, len(place)), n))
     cat = catalog.sparkSession.createDataFrame([(r["variable"], r["cadence"]) for r in rows],
                                                "variable string, cadence string")
     df = indicators.join(F.broadcast(cat), "variable")
-    wide = (df.groupBy("cadence", "time", "lat", "lon")
-            .pivot("variable", names).agg(F.max("value")))
-    return wide.select("cadence", "time", "lat", "lon", *[F.col(f"`{n}`") for n in names])
+    return df.groupBy("cadence", "time", "lat", "lon").agg(
+        *[F.max(F.when(F.col("variable") == n, F.col("value"))).alias(n) for n in names])
 
 
 def merge_grids(left: DataFrame, right: DataFrame,

@@ -6,9 +6,8 @@ statistics: one aggregate gives S_t = sum z z' for every period t; a fold's
 training and test statistics are sums of S_t over its periods; candidates
 (fold x penalty) are rows, solved in parallel by a grouped map with warm
 starts along each fold's penalty path. The absolute-error regression has
-no such statistic, so it runs a distributed Newton iteration on a smoothed
-objective: each pass aggregates gradients and Hessians for all candidates
-at once. Logistic regression is MLlib's.
+no such statistic, so each fold's rows are solved exactly in a task of their own.
+Logistic regression is MLlib's.
 """
 
 from __future__ import annotations
@@ -25,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestgrid.functions import linear as lin
+from harvestgrid.functions.absolute import least_absolute
 from harvestgrid.session import ship_package
 
 ONE = "__one"
-# Factor by which the absolute-value smoothing shrinks once every candidate's
-# Newton step has converged at the current smoothing.
-SMOOTHING_SHRINK = 0.01
+# Tasks over which the costs of one absolute-error search are dealt.
+COST_PARTS = 8
 
 
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -134,102 +133,29 @@ def mark_best(scores: DataFrame, group: list[str], params: list[str]) -> DataFra
 # ---------------------------------------------------------------------------
 # Absolute-error regression with a penalised intercept
 
-def svr_fit(rows: DataFrame, features: list[str], target: str, candidates: list[tuple],
-            group_col: str | None = None, max_iter: int = 120) -> dict[tuple, np.ndarray]:
-    """Minimise 0.5*(|beta|^2 + b0^2) + C*sum|y - b0 - x beta| for every
-    candidate (group, C) at once; returns theta = (b0, beta) per candidate.
-
-    ``rows`` holds the design rows with a ``group_col`` column naming the
-    training group (a fold) of each copy of a row. Each iteration is one
-    aggregate over rows x candidates of the gradient and Hessian of the
-    objective with |r| smoothed to sqrt(r^2 + delta^2); the smoothing
-    shrinks by SMOOTHING_SHRINK whenever every candidate's Newton step has converged,
-    down to 1e-9. The candidate table is bounded by the parameter grid and
-    is broadcast.
+def svr_fits(rows: DataFrame, features: list[str], target: str, costs: list[float],
+             group_col: str) -> DataFrame:
+    """(group, c, theta) with the exact minimum theta = (b0, beta) of
+    0.5*(|beta|^2 + b0^2) + c*sum|y - b0 - x beta| for every training group
+    and cost.
+
+    ``rows`` holds a copy of the design rows for each group. A group is one
+    fold of the annual panel, at most one row per region and year, so it fits
+    in a task; costs are dealt over tasks too.
     """
     ship_package(rows.sparkSession)
-    zc = [ONE] + features
-    d = len(zc)
-    cand = list(candidates)
-    idx = {c: i for i, c in enumerate(cand)}
-    theta = np.zeros((len(cand), d))
-    prev_obj = np.full(len(cand), np.inf)
-    prev_theta = theta.copy()
-    delta = 1.0
-    grp = F.col(group_col).cast("string") if group_col else F.lit("all")
-    base = rows.withColumn(ONE, F.lit(1.0)).select(grp.alias("__grp"), *zc, target).persist()
-    groups = np.array([str(g) if group_col else "all" for (g, _) in cand])
-    costs = np.array([float(c) for (_, c) in cand])
-    try:
-        for _ in range(max_iter):
-            sums = _smoothed_l1_pass(base, zc, target, groups, costs, theta, delta)
-            all_done = True
-            for i in range(len(cand)):
-                th = theta[i]
-                obj = sums[i, 0] + 0.5 * float(th @ th)
-                if obj > prev_obj[i] + 1e-14 * (1 + abs(prev_obj[i])):
-                    theta[i] = prev_theta[i] + 0.5 * (th - prev_theta[i])
-                    all_done = False
-                    continue
-                grad = th - sums[i, 1:1 + d]
-                h = np.eye(d) + lin.unpack(sums[i, 1 + d:], d)
-                step = np.linalg.solve(h, grad)
-                prev_obj[i] = obj
-                prev_theta[i] = th.copy()
-                theta[i] = th - step
-                if np.max(np.abs(step)) > 1e-10 * (1 + np.max(np.abs(th))):
-                    all_done = False
-            if all_done:
-                if delta <= 1e-9:
-                    break
-                delta *= SMOOTHING_SHRINK
-                prev_obj[:] = np.inf
-        return {c: theta[i] for c, i in idx.items()}
-    finally:
-        base.unpersist()
-
-
-def _smoothed_l1_pass(base: DataFrame, zc: list[str], target: str, groups: np.ndarray,
-                      costs: np.ndarray, theta: np.ndarray, delta: float) -> np.ndarray:
-    """Per candidate: objective, gradient and packed Hessian sums of
-    C * sqrt(r^2 + delta^2) over the candidate's group, as one row of the
-    returned (candidates x (1 + d + d(d+1)/2)) array."""
-    d = len(zc)
-    iu = np.triu_indices(d)
-    width = 1 + d + len(iu[0])
-    theta_b = np.array(theta, dtype=float)
-
-    def partials(batches):
-        for pdf in batches:
-            x = pdf[zc].to_numpy(dtype=float)
-            y = pdf[target].to_numpy(dtype=float)
-            g = pdf["__grp"].to_numpy()
-            out = np.zeros((len(groups), width))
-            for label in np.unique(g):
-                rows = g == label
-                cids = np.nonzero(groups == label)[0]
-                if len(cids) == 0:
-                    continue
-                xr = x[rows]
-                r = y[rows, None] - xr @ theta_b[cids].T
-                sm = np.sqrt(r * r + delta * delta)
-                c = costs[cids]
-                a = c * delta * delta / sm ** 3
-                b = c * r / sm
-                out[cids, 0] += (c * sm).sum(axis=0)
-                out[cids, 1:1 + d] += b.T @ xr
-                h = np.einsum("nk,ni,nj->kij", a, xr, xr)
-                out[cids, 1 + d:] += h[:, iu[0], iu[1]]
-            nz = np.nonzero(np.any(out != 0, axis=1))[0]
-            yield pd.DataFrame({"cid": nz.astype("int32"), "v": [out[i].tolist() for i in nz]})
-
-    parts = base.mapInPandas(partials, "cid int, v array<double>")
-    long = parts.select("cid", F.posexplode("v").alias("k", "x"))
-    summed = long.groupBy("cid", "k").agg(F.sum("x").alias("x")).toPandas()
-    sums = np.zeros((len(groups), width))
-    if not summed.empty:
-        sums[summed["cid"].to_numpy(), summed["k"].to_numpy()] = summed["x"].to_numpy()
-    return sums
+    schema = "grp string, c double, theta array<double>"
+
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.c_[np.ones(len(pdf)), pdf[features].to_numpy(dtype=float)]
+        y = pdf[target].to_numpy(dtype=float)
+        mine = costs[int(pdf["__part"].iloc[0])::COST_PARTS]
+        return pd.DataFrame({"grp": pdf["__grp"].iloc[0], "c": mine,
+                             "theta": [least_absolute(x, y, c).tolist() for c in mine]})
+
+    parts = F.explode(F.sequence(F.lit(0), F.lit(min(COST_PARTS, len(costs)) - 1)))
+    dealt = rows.select(F.col(group_col).cast("string").alias("__grp"), *features, target, parts.alias("__part"))
+    return dealt.groupBy("__grp", "__part").applyInPandas(per_group, schema)
 
 
 # ---------------------------------------------------------------------------

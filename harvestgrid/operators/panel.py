@@ -50,11 +50,6 @@ def one_hot_long(panel: DataFrame, keys: list[str], col: str, levels: list[str])
                       .alias("is_level"))
 
 
-def one_hot_columns(levels: list[str], col: str, prefix: str = "state_") -> list[F.Column]:
-    """The same encoding as wide 0/1 columns named prefix + level."""
-    return [(F.col(col) == F.lit(v)).cast("double").alias(f"{prefix}{v}") for v in levels]
-
-
 def time_folds(times: DataFrame, time_col: str, k: int = 3) -> DataFrame:
     """Expanding-window folds over distinct periods: with n periods and
     m = n div (k+1), fold i tests ranks n-(k-i)m .. n-(k-i)m+m-1 and trains

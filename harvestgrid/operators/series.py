@@ -52,18 +52,3 @@ def restrict_years(df: DataFrame, time_col: str, first_year: int | None,
     if first_year is None or last_year is None:
         return df.filter(F.lit(False))
     return df.filter(F.year(time_col).between(first_year, last_year))
-
-
-def row_index(df: DataFrame, keys: list[str], order: str, name: str = "row") -> DataFrame:
-    """Zero-based position within each key."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
-
-
-def head_split(df: DataFrame, keys: list[str], order: str, fraction: float = 0.8,
-               name: str = "part") -> DataFrame:
-    """Labels the first floor(fraction*n) rows of each series 'head' and the
-    rest 'tail'."""
-    wo = Window.partitionBy(*keys).orderBy(order)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return df.withColumn(name, F.when(F.row_number().over(wo) <= F.floor(n * fraction), "head")
-                         .otherwise("tail"))

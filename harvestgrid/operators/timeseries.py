@@ -25,6 +25,8 @@ from harvestgrid.functions import unitroot as ur
 from harvestgrid.session import ship_package
 
 Z95 = 1.959963984540054
+# Correlation bands use the customary rounded quantile.
+BAND = 1.96
 VARIANTS = ["level", "diff1", "diff2", "diff3", "logdiff1"]
 
 
@@ -66,7 +68,7 @@ def acf(series: DataFrame, keys: list[str], max_lag: int = 15, col: str = "x") -
     long = long.filter(F.col("lag") <= F.least(F.lit(max_lag), F.col("n") - 1))
     cum = Window.partitionBy(*keys).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     sq = F.when(F.col("lag") > 0, F.col("acf") * F.col("acf")).otherwise(0.0)
-    band = Z95 * F.sqrt((1 + 2 * F.coalesce(F.sum(sq).over(cum), F.lit(0.0))) / F.col("n"))
+    band = BAND * F.sqrt((1 + 2 * F.coalesce(F.sum(sq).over(cum), F.lit(0.0))) / F.col("n"))
     return long.select(*keys, F.col("lag").cast("int").alias("lag"), "acf", "n",
                        F.when(F.col("lag") > 0, band).alias("band"))
 
@@ -89,7 +91,7 @@ def pacf(acf_table: DataFrame, keys: list[str], max_lag: int = 15) -> DataFrame:
         r[pdf["lag"].to_numpy()] = pdf["acf"].to_numpy(dtype=float)
         vals = ur.durbin_levinson(r, top)
         out = pd.DataFrame({"lag": np.arange(top + 1, dtype="int32"), "pacf": vals,
-                            "band": [None] + [Z95 / math.sqrt(n)] * top})
+                            "band": [None] + [BAND / math.sqrt(n)] * top})
         for k in keys:
             out[k] = pdf[k].iloc[0]
         return out[schema.fieldNames()]

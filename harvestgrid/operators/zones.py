@@ -43,41 +43,31 @@ def ring_edges(regions: DataFrame) -> DataFrame:
             .select("geoid", "ring", F.explode(edges).alias("e")).select("geoid", "ring", "e.*"))
 
 
-def _cell_index(col: str, res: float, origin: float):
-    return F.round((F.col(col) - origin) / res).cast("long")
-
-
-def cell_membership(regions: DataFrame, cells: DataFrame, res: float = GRID_RES,
-                    origin: float = GRID_ORIGIN) -> DataFrame:
+def cell_membership(regions: DataFrame, cells: DataFrame, band: float = GRID_RES) -> DataFrame:
     """(geoid, name, lat, lon) for every cell whose centre lies inside a
-    region. ``cells`` holds distinct (lat, lon) centres on the grid."""
-    edges = ring_edges(regions)
-    ymin, ymax = F.least("y1", "y2"), F.greatest("y1", "y2")
-    rows = edges.withColumn("i", F.explode(F.sequence(
-        F.floor((ymin - origin) / res).cast("long"),
-        F.ceil((ymax - origin) / res).cast("long"))))
-    rows = rows.withColumn("row_lat", F.lit(origin) + F.col("i") * res)
-    crossing = (F.col("y1") > F.col("row_lat")) != (F.col("y2") > F.col("row_lat"))
-    x_at = F.col("x1") + (F.col("row_lat") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (
+    region. ``cells`` holds distinct (lat, lon) centres, on any grid or none.
+
+    Each latitude at which there are cells is a scanline: the edges that cross
+    it cut it into spans, and every second span is inside. Edges meet
+    latitudes, and spans meet cells, within bands of ``band`` degrees.
+    """
+    in_band = lambda c: F.floor(c / band).cast("long")
+    lats = cells.select("lat", in_band(F.col("lat")).alias("i")).distinct()
+    edges = ring_edges(regions).withColumn("i", F.explode(F.sequence(
+        in_band(F.least("y1", "y2")), in_band(F.greatest("y1", "y2")))))
+    crossing = (F.col("y1") > F.col("lat")) != (F.col("y2") > F.col("lat"))
+    x_at = F.col("x1") + (F.col("lat") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (
         F.col("y2") - F.col("y1"))
-    hits = rows.filter(crossing).select("geoid", "i", x_at.alias("x"))
-    wo = Window.partitionBy("geoid", "i").orderBy("x")
-    paired = hits.select("geoid", "i", "x", F.row_number().over(wo).alias("k"),
+    hits = edges.join(lats, "i").filter(crossing).select("geoid", "lat", x_at.alias("x"))
+    wo = Window.partitionBy("geoid", "lat").orderBy("x")
+    paired = hits.select("geoid", "lat", "x", F.row_number().over(wo).alias("k"),
                          F.lead("x").over(wo).alias("x_next"))
-    spans = paired.filter((F.col("k") % 2 == 1) & F.col("x_next").isNotNull())
-    cols = spans.withColumn("j", F.explode(F.sequence(
-        F.floor((F.col("x") - origin) / res).cast("long"),
-        F.ceil((F.col("x_next") - origin) / res).cast("long"))))
-    col_lon = F.lit(origin) + F.col("j") * res
-    inside = cols.filter((col_lon >= F.col("x")) & (col_lon < F.col("x_next"))).select(
-        "geoid", "i", "j").distinct()
-    grid_cells = cells.select("lat", "lon", _cell_index("lat", res, origin).alias("i"),
-                              _cell_index("lon", res, origin).alias("j"))
-    on_grid = ((F.abs(F.col("lat") - (F.lit(origin) + F.col("i") * res)) < 1e-9)
-               & (F.abs(F.col("lon") - (F.lit(origin) + F.col("j") * res)) < 1e-9))
-    member = inside.join(grid_cells.filter(on_grid), ["i", "j"])
-    names = regions.select("geoid", "name")
-    return member.join(names, "geoid").select("geoid", "name", "lat", "lon")
+    spans = paired.filter((F.col("k") % 2 == 1) & F.col("x_next").isNotNull()).withColumn(
+        "j", F.explode(F.sequence(in_band(F.col("x")), in_band(F.col("x_next")))))
+    placed = cells.select("lat", "lon", in_band(F.col("lon")).alias("j"))
+    inside = spans.join(placed, ["lat", "j"]).filter(
+        (F.col("lon") >= F.col("x")) & (F.col("lon") < F.col("x_next"))).select("geoid", "lat", "lon").distinct()
+    return inside.join(regions.select("geoid", "name"), "geoid").select("geoid", "name", "lat", "lon")
 
 
 def grid_cells(indicators: DataFrame) -> DataFrame:
@@ -172,16 +162,13 @@ def regions_named_by(regions: DataFrame, facts: DataFrame, col: str) -> DataFram
 
 def zonal_mean(cube: DataFrame, membership: DataFrame, regions: DataFrame) -> DataFrame:
     """Area-weighted mean per region, variable and time over member cells
-    with a value. A region without member cells still gets a row for every
-    (variable, time), with NULL mean and zero cells."""
+    with a value. Every region has a row for every (variable, time) of the
+    cube, with NULL mean and zero cells where it has no value."""
     joined = cube.join(membership.select("geoid", "name", "lat", "lon"), ["lat", "lon"])
     means = area_mean(joined, keys=["geoid", "name"])
-    empty = regions.select("geoid", "name").join(
-        membership.select("geoid").distinct(), "geoid", "left_anti")
-    # The product below is the required output for regions without cells:
-    # (regions lacking cells) x (variable, time steps), both small tables.
+    # The product is the required output: regions x (variable, time steps), both small tables.
     steps = cube.select("variable", "time").distinct()
-    filler = empty.crossJoin(steps).select(
-        "geoid", "name", "variable", "time", F.lit(None).cast("double").alias("mean_value"),
-        F.lit(0).cast("bigint").alias("n_cells"))
-    return means.unionByName(filler)
+    every = regions.select("geoid", "name").crossJoin(steps)
+    return every.join(means.drop("name"), ["geoid", "variable", "time"], "left").select(
+        "geoid", "name", "variable", "time", "mean_value",
+        F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"))

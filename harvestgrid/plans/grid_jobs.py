@@ -34,7 +34,7 @@ def grid_ingest_wide(spark: SparkSession, root: str) -> DataFrame:
     store = StageStore(spark, "grid_wide", [t.path("indicator_values"), t.path("indicator_catalog")])
     cube_path = store.path("cube")
     wide = grid.ingest_wide(t.indicators(), t.catalog())
-    (wide.withColumn("year", F.year("time")).write.mode("overwrite")
+    (wide.withColumn("year", F.year("time")).hint("rebalance", "year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(cube_path))
     t.catalog().write.mode("overwrite").parquet(store.path("catalog"))
     return spark.read.parquet(cube_path).drop("year")

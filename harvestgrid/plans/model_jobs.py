@@ -21,6 +21,7 @@ ENET_ALPHAS = models.grid(1.0, 2.0, 0.1)
 ENET_RATIOS = [1.8e-15, 1.9e-15, 2e-15]
 SVR_COSTS = models.grid(0.001, 1.0, 0.01)
 CV_FOLDS = 3
+LINEAR_MODELS = ["lasso_full", "lasso_reduced", "ridge", "elastic_net", "linear_svr"]
 
 
 def level_column(level: str) -> str:
@@ -84,9 +85,14 @@ class PanelModels:
                 "reduced": [pos[f] for f in self.reduced_features]}
 
     # -- sufficient statistics ---------------------------------------------
+    @cached_property
+    def train_rows(self) -> DataFrame:
+        return self.design.filter(F.col("split") == "train")
+
     @cached_property
     def grams(self) -> DataFrame:
-        return models.period_grams(self.design, self.features, panel.TARGET).persist()
+        """Per training year; held-out rows of that year in other states stay out."""
+        return models.period_grams(self.train_rows, self.features, panel.TARGET).persist()
 
     @cached_property
     def folds(self) -> DataFrame:
@@ -96,19 +102,18 @@ class PanelModels:
     def fold_table(self) -> DataFrame:
         return models.fold_grams(self.grams, self.folds, lin.tri_size(self.dim)).persist()
 
-    def split_gram(self, split: str) -> np.ndarray | None:
-        times = self.study.split.filter(F.col("split") == split).select("time").distinct()
-        g = self.grams.join(times, "time", "left_semi")
-        vec = models.total_gram(g, lin.tri_size(self.dim))
-        return None if vec is None else lin.unpack(vec, self.dim)
+    @cached_property
+    def split_grams(self) -> dict[str, np.ndarray]:
+        grams = models.period_grams(self.design, self.features, panel.TARGET, "split")
+        return {r["split"]: lin.unpack(r["gram"], self.dim) for r in grams.collect()}
 
     @cached_property
     def train_gram(self) -> np.ndarray | None:
-        return self.split_gram("train")
+        return self.split_grams.get("train")
 
     @cached_property
     def test_gram(self) -> np.ndarray | None:
-        return self.split_gram("test")
+        return self.split_grams.get("test")
 
     # -- searches ----------------------------------------------------------
     def lasso_search(self) -> DataFrame:
@@ -138,18 +143,16 @@ class PanelModels:
 
     def svr_search(self) -> DataFrame:
         def build():
-            train_rows = self.design.join(self.folds.filter(F.col("role") == "train")
-                                          .select("fold", "time"), "time")
-            fold_ids = [r[0] for r in self.folds.select("fold").distinct().collect()]
-            cands = [(str(f), c) for f in fold_ids for c in SVR_COSTS]
-            theta = models.svr_fit(train_rows, self.features, panel.TARGET, cands, "fold")
-            tests = {int(r["fold"]): lin.unpack(r["test_gram"], self.dim)
+            train_rows = self.train_rows.join(self.folds.filter(F.col("role") == "train")
+                                              .select("fold", "time"), "time")
+            fits = models.svr_fits(train_rows, self.features, panel.TARGET, SVR_COSTS, "fold")
+            tests = {str(r["fold"]): lin.unpack(r["test_gram"], self.dim)
                      for r in self.fold_table.select("fold", "test_gram").collect()}
-            rows = [(c, float(np.mean([lin.rmse(tests[f], theta[(str(f), c)][0], theta[(str(f), c)][1:])
-                                       for f in fold_ids])))
-                    for c in SVR_COSTS] if fold_ids else []
-            s = self.spark.createDataFrame(rows, "c double, cv_rmse double")
-            return models.mark_best(s, [], ["c"])
+            errors = {}
+            for r in fits.collect():  # folds x costs, both fixed by the search
+                errors.setdefault(r["c"], []).append(lin.rmse(tests[r["grp"]], r["theta"][0], np.array(r["theta"][1:])))
+            rows = [(c, float(np.mean(e))) for c, e in errors.items()]
+            return models.mark_best(self.spark.createDataFrame(rows, "c double, cv_rmse double"), [], ["c"])
         return self.store.stage("svr_search", build)
 
     @staticmethod
@@ -158,36 +161,34 @@ class PanelModels:
         return None if row is None else tuple(row[c] for c in cols)
 
     # -- refits ------------------------------------------------------------
+    def refit(self, name: str) -> tuple[float, float, np.ndarray, list[str]] | None:
+        """(parameter, intercept, coefficients, feature names) of one model on
+        all training rows; only this model's search runs."""
+        if self.train_gram is None:
+            return None
+        reduced = name == "lasso_reduced"
+        features = self.reduced_features if reduced else self.features
+        s = lin.select(self.train_gram, self.feature_sets["reduced" if reduced else "full"])
+        if name.startswith("lasso"):
+            search = self.lasso_search().filter(F.col("feature_set") == name.removeprefix("lasso_"))
+            best = self.best(search, ["alpha"])
+            fit = best and lin.elastic_net(s, best[0], 1.0)
+        elif name == "ridge":
+            best = self.best(self.ridge_search(), ["alpha"])
+            fit = best and lin.ridge(s, best[0])
+        elif name == "elastic_net":
+            best = self.best(self.elastic_net_search(), ["alpha", "l1_ratio"])
+            fit = best and lin.elastic_net(s, *best)
+        else:
+            best = self.best(self.svr_search(), ["c"])
+            theta = best and models.svr_fits(self.train_rows, features, panel.TARGET, [best[0]], "split").first()["theta"]
+            fit = theta and (theta[0], np.array(theta[1:]))
+        return (best[0], float(fit[0]), fit[1], features) if best else None
+
     @cached_property
-    def refits(self) -> dict[str, tuple[float | None, float, np.ndarray, list[str]]]:
-        """model -> (parameter, intercept, coefficients, feature names)."""
-        out = {}
-        s = self.train_gram
-        if s is None:
-            return out
-        full, red = self.feature_sets["full"], self.feature_sets["reduced"]
-        lasso = self.lasso_search()
-        for name, fs, idx, feats in (("lasso_full", "full", full, self.features),
-                                     ("lasso_reduced", "reduced", red, self.reduced_features)):
-            b = self.best(lasso.filter(F.col("feature_set") == fs), ["alpha"])
-            if b:
-                b0, beta = lin.elastic_net(lin.select(s, idx), b[0], 1.0)
-                out[name] = (b[0], b0, beta, feats)
-        b = self.best(self.ridge_search(), ["alpha"])
-        if b:
-            b0, beta = lin.ridge(lin.select(s, full), b[0])
-            out["ridge"] = (b[0], b0, beta, self.features)
-        b = self.best(self.elastic_net_search(), ["alpha", "l1_ratio"])
-        if b:
-            b0, beta = lin.elastic_net(lin.select(s, full), b[0], b[1])
-            out["elastic_net"] = (b[0], b0, beta, self.features)
-        b = self.best(self.svr_search(), ["c"])
-        if b:
-            train_rows = self.design.filter(F.col("split") == "train")
-            theta = models.svr_fit(train_rows, self.features, panel.TARGET, [("all", b[0])])
-            th = theta[("all", b[0])]
-            out["linear_svr"] = (b[0], float(th[0]), th[1:], self.features)
-        return out
+    def refits(self) -> dict[str, tuple[float, float, np.ndarray, list[str]]]:
+        fits = {name: self.refit(name) for name in LINEAR_MODELS}
+        return {name: fit for name, fit in fits.items() if fit}
 
     def leaderboard(self) -> DataFrame:
         def build():
@@ -221,7 +222,7 @@ class PanelModels:
         return out.withColumn("residual", F.col("actual") - F.col("prediction"))
 
     def selected_features(self) -> DataFrame:
-        fit = self.refits.get("lasso_full")
+        fit = self.refit("lasso_full")
         rows = [] if fit is None else [
             (f, float(b) if abs(b) >= 1e-10 else 0.0, bool(abs(b) >= 1e-10)) for f, b in zip(fit[3], fit[2])]
         return self.spark.createDataFrame(rows, "feature string, coefficient double, kept boolean")

@@ -6,10 +6,13 @@ workspace, in a folder named by the input fingerprint.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestgrid.operators import profile, survey
+from harvestgrid.session import workspace
 from harvestgrid.sources.merge import merge_latest
 from harvestgrid.sources.store import StageStore
 from harvestgrid.sources.tables import StudyTables
@@ -102,8 +105,9 @@ def survey_clean(spark: SparkSession, root: str) -> DataFrame:
 def survey_latest_revision(spark: SparkSession, root: str) -> DataFrame:
     """Latest published version of every record, merged into a table."""
     t = StudyTables(spark, root)
-    store = StageStore(spark, "survey_latest", [t.path("crop_survey")])
-    return merge_latest(spark, t.survey(), store.path("latest"))
+    # Named by where the publications arrive, so that each one merges into the same table.
+    source = hashlib.sha1(t.path("crop_survey").encode()).hexdigest()[:16]
+    return merge_latest(spark, t.survey(), f"{workspace(spark)}/survey_latest/{source}")
 
 
 def survey_value_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,8 @@ def workspace(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         folder = jdir.get() if jdir.isDefined() else None
     if folder:
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(f"{folder.rstrip('/')}/checkpoints")
         return folder.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

@@ -3,8 +3,9 @@
 A multi-stage job writes each stage as a Parquet table under one run folder
 and reads it back, which cuts the lineage (a lost executor recomputes from
 the last written stage, not from the raw scan) and lets a stopped run resume.
-A run folder is named by a fingerprint of the input files and parameters, so
-a changed input never reuses stale stages.
+A run folder is named by a fingerprint of the input files, the parameters and
+the package's source, so neither a changed input nor changed code reuses stale
+stages.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import harvestgrid
 from harvestgrid.session import workspace
 
 
@@ -29,9 +33,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+@cache
+def code_version() -> str:
+    """Hash of the package's source, so that changed code rebuilds its stages."""
+    package = Path(harvestgrid.__file__).parent
+    digest = hashlib.sha1()
+    for folder in ("functions", "operators", "plans", "sources"):
+        for source in sorted((package / folder).glob("*.py")):
+            digest.update(source.name.encode() + source.read_bytes())
+    return digest.hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None = None) -> str:
     """Hash of file names, sizes and modification times under ``paths``."""
-    digest = hashlib.sha1()
+    digest = hashlib.sha1(code_version().encode())
     for p in sorted(paths):
         fs, hpath = _fs(spark, p)
         digest.update(p.encode())
@@ -48,21 +63,15 @@ def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None
     return digest.hexdigest()[:16]
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet. Overwrite replaces the table; with
-    ``partition_by`` and dynamic overwrite it replaces only the partitions
-    present in ``df``, so a rerun after a stop never appends duplicates."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the Parquet table at ``path``. The overwrite is static, which
+    leaves a success marker with partitions too."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 class StageStore:
     """Resumable stage tables under ``<workspace>/<job>/<fingerprint>``."""
 
@@ -84,7 +93,7 @@ class StageStore:
         copy (one with a success marker) is already there."""
         target = self.path(name)
         if not self.done(name):
-            write_table(build(), target, partition_by, mode="overwrite")
+            write_table(build(), target, partition_by)
         df = self.spark.read.parquet(target)
         if partition_by:
             df = df.select(*[c for c in df.columns if c not in partition_by],

@@ -1,63 +1,19 @@
-"""Shared fixtures: one local Spark session and the test table folders.
-
-TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
-"""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import math
-import os
-
-import duckdb
-import pandas as pd
 import pytest
 
 from harvestgrid import build_session
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-SMALL = os.path.join(DATA_DIR, "sf0.001")
-ODD = os.path.join(DATA_DIR, "odd")
-TABLES = ["crop_survey", "indicator_values", "indicator_catalog", "region_bounds"]
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[4]", 8, "harvestgrid-tests")
     session.sparkContext.setLogLevel("ERROR")
+    # a fresh folder, so that no table of an earlier run is read
+    session.conf.set("harvestgrid.workspace", str(tmp_path_factory.mktemp("workspace")))
     if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, bool) or v is None or isinstance(v, str):
-        return v
-    if isinstance(v, (int, float)) or hasattr(v, "dtype"):
-        f = float(v)
-        return None if math.isnan(f) else round(f, 6)
-    if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S")
-    return v
-
-
-def rows_of(records, cols):
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in records),
-                  key=lambda t: tuple((x is None, str(x)) for x in t))
-
-
-def assert_same_rows(spark_df, con, sql):
-    cols = spark_df.columns
-    got = rows_of([r.asDict() for r in spark_df.collect()], cols)
-    ref = con.execute(sql).fetchdf()
-    want = rows_of(ref[cols].astype(object).where(ref[cols].notna(), None).to_dict("records"), cols)
-    assert got == want

@@ -10,7 +10,7 @@ import os
 
 import numpy as np
 
-from conftest import DATA_DIR
+from table_checks import DATA_DIR
 from harvestgrid.operators import boosting, panel
 from harvestgrid.plans import boosting_jobs
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import ODD, SMALL, assert_same_rows, duck
+from table_checks import ODD, SMALL, assert_same_rows, duck
 from harvestgrid.plans import grid_jobs
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, SMALL, assert_same_rows, duck
+from table_checks import ODD, SMALL, assert_same_rows, duck
 from harvestgrid.operators import survey
 from harvestgrid.plans import survey_jobs
 
