@@ -4,32 +4,60 @@ from __future__ import annotations
 
 import numpy as np
 
-TOLERANCE = 1e-12
+TOLERANCE = 1e-11
+#: Gap from which the exactly fitted rows are worth trying.
+NEAR = 1e-4
 STEPS = 200
 
 
+def duality_gap(x: np.ndarray, y: np.ndarray, cost: float, a: np.ndarray) -> float:
+    """Distance of the dual numbers' coefficients x'a from the minimum, as a
+    share of the objective."""
+    b = x.T @ a
+    objective = 0.5 * b @ b + cost * np.abs(y - x @ b).sum()
+    return (objective - (y @ a - 0.5 * b @ b)) / (1 + objective)
+
+
+def on_fitted_rows(x: np.ndarray, y: np.ndarray, cost: float, a: np.ndarray) -> np.ndarray:
+    """Dual numbers with those near a bound put on it and the others, whose
+    rows are fitted exactly, solved for."""
+    free = np.abs(a) < cost * (1 - 1e-4)
+    out = np.where(free, 0.0, np.sign(a) * cost)
+    rows = x[free]
+    out[free] = np.linalg.lstsq(rows @ rows.T, y[free] - rows @ (x.T @ out), rcond=None)[0]
+    return np.clip(out, -cost, cost)
+
+
 def least_absolute(x: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
     """Coefficients b that minimise 0.5 |b|^2 + cost * sum |y - x b|.
 
     The dual is a quadratic program over one bounded number for each row,
     solved by an interior-point method: each step takes one system of the size
-    of b. It ends when the duality gap, which bounds the distance from the
-    minimum, is ``TOLERANCE`` of the objective, and raises if it can't get there.
+    of b. Once near the solution, the rows that it fits exactly are known and
+    give the solution itself as a linear system. The search ends when the
+    duality gap, which bounds the distance from the minimum, is ``TOLERANCE`` of
+    the objective, and raises if it can't get there.
     """
     n = len(y)
     if n == 0:
         return np.zeros(x.shape[1])
-    a = np.zeros(n)
+    # the dual numbers lie between -cost and cost; their distances from both
+    # bounds are kept, as differences would lose the smallest ones
+    s, t = np.full(n, float(cost)), np.full(n, float(cost))
     low = np.full(n, max(1.0, float(np.abs(y).mean())))
     high = low.copy()
     for _ in range(STEPS):
+        a = (s - t) / 2
         b = x.T @ a
         residual = y - x @ b
-        objective = 0.5 * b @ b + cost * np.abs(residual).sum()
-        if objective - (y @ a - 0.5 * b @ b) <= TOLERANCE * (1 + objective):
+        gap = duality_gap(x, y, cost, a)
+        if gap <= NEAR:
+            exact = on_fitted_rows(x, y, cost, a)
+            if duality_gap(x, y, cost, exact) <= TOLERANCE:
+                return x.T @ exact
+        if gap <= TOLERANCE:
             return b
-        s, t = a + cost, cost - a
-        weight = low / s + high / t
+        weight = np.maximum(low / s + high / t, 1e-12)
         scaled = x / weight[:, None]
         inner = np.eye(x.shape[1]) + x.T @ scaled
 
@@ -51,8 +79,8 @@ def least_absolute(x: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
         k = longest(da, dl, dh)
         centre = (low @ s + high @ t) / (2 * n)
         ahead = ((low + k * dl) @ (s + k * da) + (high + k * dh) @ (t - k * da)) / (2 * n)
-        aim = centre * (ahead / centre) ** 3
+        aim = centre * max(ahead / centre, 1e-2) ** 3
         da, dl, dh = newton(aim - low * s - da * dl, aim - high * t + da * dh)
         k = 0.995 * longest(da, dl, dh)
-        a, low, high = a + k * da, low + k * dl, high + k * dh
+        s, t, low, high = s + k * da, t - k * da, low + k * dl, high + k * dh
     raise ArithmeticError(f"absolute-error regression didn't converge for cost {cost}")
