@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import product
 
 import numpy as np
 
@@ -110,6 +112,58 @@ def concentrated_loglik(w: np.ndarray, phi, theta, mu) -> tuple[float, float]:
     return ll, sigma2
 
 
+def grid_logliks(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Concentrated log-likelihood of a zero-mean series under many ARMA
+    models at once; ``phi`` and ``theta`` have a row for each model."""
+    models, p = phi.shape
+    q = theta.shape[1]
+    r = max(p, q + 1)
+    t = np.zeros((models, r, r))
+    t[:, :p, 0] = phi
+    t[:, np.arange(r - 1), np.arange(1, r)] = 1.0
+    shock = np.zeros((models, r))
+    shock[:, 0], shock[:, 1:q + 1] = 1.0, theta
+    noise = shock[:, :, None] * shock[:, None, :]
+    # the stationary covariance P = T P T' + noise, as a linear system
+    system = np.eye(r * r) - np.einsum("mij,mkl->mikjl", t, t).reshape(models, r * r, r * r)
+    cov = np.linalg.solve(system, noise.reshape(models, r * r, 1)).reshape(models, r, r)
+    state = np.zeros((models, r))
+    squares, logs = np.zeros(models), np.zeros(models)
+    for value in w:
+        f = np.maximum(cov[:, 0, 0], 1e-12)
+        error = value - state[:, 0]
+        squares += error * error / f
+        logs += np.log(f)
+        gain = cov[:, :, 0] / f[:, None]
+        state = np.einsum("mij,mj->mi", t, state + gain * error[:, None])
+        cov = t @ (cov - gain[:, :, None] * cov[:, None, 0, :]) @ t.transpose(0, 2, 1) + noise
+    n = len(w)
+    return -0.5 * n * (LOG2PI + np.log(squares / n) + 1) - 0.5 * logs
+
+
+@cache
+def model_grid(p: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(points, ar, ma) of a coarse grid over all stationary, invertible models."""
+    grid = np.array(list(product((-2.5, -1.0, -0.3, 0.3, 1.0, 2.5), repeat=p + q)))
+    pairs = [_transform(z, p, q) for z in grid]
+    return grid, np.array([a for a, _ in pairs]), np.array([b for _, b in pairs])
+
+
+def likely_starts(w: np.ndarray, p: int, q: int) -> list[tuple[np.ndarray, float]]:
+    """Starting points in separate regions of the grid with their
+    log-likelihoods, the likeliest first; twice as many for each coefficient more."""
+    number = 3 * 2 ** (p + q - 2)
+    grid, phi, theta = model_grid(p, q)
+    logliks = np.nan_to_num(grid_logliks(w, phi, theta), nan=-np.inf)
+    out: list[tuple[np.ndarray, float]] = []
+    for i in np.argsort(-logliks, kind="stable"):
+        if all(np.abs(grid[i] - z).max() > 1.0 for z, _ in out):
+            out.append((grid[i], float(logliks[i])))
+            if len(out) == number:
+                break
+    return out
+
+
 def bfgs(f, x0: np.ndarray, max_iter: int = 200, gtol: float = 1e-8, h: float = 1e-6):
     """Minimise f from x0 (central-difference gradients)."""
     x = np.array(x0, dtype=float)
@@ -220,22 +274,27 @@ def fit_arima(x: np.ndarray, p: int, d: int, q: int, drift: bool = False,
         ll, _ = concentrated_loglik(w, phi, theta, mu)
         return -ll / n if math.isfinite(ll) else math.inf
 
-    starts = []
+    tail = [mean0] if drift else []
+    starts = [np.r_[np.zeros(p + q), tail]]
     if start is not None and len(start) == p + q + (1 if drift else 0):
-        starts.append(np.array(start, dtype=float))
-    starts.append(np.r_[np.zeros(p + q), [mean0] if drift else []])
-    if p + q >= 1:
-        starts.append(np.r_[np.full(p, 0.3), np.full(q, -0.3), [mean0] if drift else []])
+        starts = [np.array(start, dtype=float)]
+    elif p + q >= 1:
+        starts.append(np.r_[np.full(p, 0.3), np.full(q, -0.3), tail])
+    # With several coefficients the likelihood has several maxima. A first fit
+    # tries the likeliest regions; a refit only those already likelier than it.
+    regions = likely_starts(w - mean0, p, q) if p + q > 1 else []
+    starts += [np.r_[z, tail] for z, _ in regions]
+    known = len(starts) - len(regions)
     best = None
-    for s0 in starts:
+    for i, s0 in enumerate(starts):
+        if start is not None and i >= known and best is not None and regions[i - known][1] <= -best[1] * n:
+            break
         try:
             z, fz = bfgs(objective, s0)
         except (FloatingPointError, np.linalg.LinAlgError, ValueError):
             continue
         if math.isfinite(fz) and (best is None or fz < best[1] - 1e-12):
             best = (z, fz)
-        if start is not None and best is not None:
-            break
     if best is None:
         return fit
     z = best[0]
@@ -246,6 +305,32 @@ def fit_arima(x: np.ndarray, p: int, d: int, q: int, drift: bool = False,
     return ArimaFit(p, d, q, drift, True, phi, theta, float(mu), sigma2, ll, n, z)
 
 
+def standard_errors(x: np.ndarray, fit: ArimaFit, step: float = 1e-4) -> np.ndarray:
+    """Standard errors of the AR, MA and drift coefficients, from the second
+    derivatives of the exact log-likelihood by all coefficients and sigma2.
+    NaN where the curvature gives none, as on the edge of the stationary region."""
+    w = difference(np.asarray(x, dtype=float), fit.d)
+    at = np.r_[fit.ar, fit.ma, [fit.const] if fit.drift else [], fit.sigma2]
+    steps = step * np.maximum(np.abs(at), [*np.full(fit.p + fit.q, 0.1), *np.full(len(at) - fit.p - fit.q, 1e-6)])
+
+    def loglik(values: np.ndarray) -> float:
+        p, q = fit.p, fit.q
+        v, f, *_ = kalman(w, values[:p], values[p:p + q], values[p + q] if fit.drift else 0.0)
+        return -0.5 * float(np.sum(LOG2PI + np.log(values[-1] * f) + v * v / (values[-1] * f)))
+
+    moves = np.diag(steps)
+    curvature = np.empty((len(at), len(at)))
+    try:
+        with np.errstate(all="ignore"):
+            for i, a in enumerate(moves):
+                for j, b in enumerate(moves):
+                    curvature[i, j] = (loglik(at + a + b) - loglik(at + a - b) - loglik(at - a + b)
+                                       + loglik(at - a - b)) / (4 * steps[i] * steps[j])
+            return np.sqrt(np.diag(np.linalg.inv(-curvature)))[:-1]
+    except np.linalg.LinAlgError:
+        return np.full(len(at) - 1, np.nan)
+
+
 def _integration_weights(d: int) -> list[float]:
     """x_t = w_t + sum_j c_j x_{t-j}: c_j = -(-1)^j C(d, j)."""
     return [-((-1) ** j) * math.comb(d, j) for j in range(1, d + 1)]

@@ -155,3 +155,18 @@ def column_profile(df: DataFrame) -> DataFrame:
             for i, c in enumerate(names)]
     return df.sparkSession.createDataFrame(
         rows, "column_name string, n_non_null bigint, min_value string, max_value string")
+
+
+def sensitivities(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
+    """Per group: ``n`` rows with both values, their correlation, and the
+    least-squares change of ``y`` per unit of ``x``. Both are NULL for fewer
+    than three rows or where either side hardly varies."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    a, b = F.when(both, F.col(x)), F.when(both, F.col(y))
+    varied = (F.col("n") >= 3) & (F.col("__x") >= 1e-9) & (F.col("__y") >= 1e-9)
+    return df.groupBy(*keys).agg(
+        F.count(a).alias("n"), (F.max(a) - F.min(a)).alias("__x"), (F.max(b) - F.min(b)).alias("__y"),
+        F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)).alias("__corr"),
+        F.try_divide(F.covar_pop(a, b), F.var_pop(a)).alias("__slope")).select(
+        *keys, "n", F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "__corr"))).alias("corr"),
+        F.when(varied, F.col("__slope")).alias("slope"))

@@ -185,6 +185,34 @@ def arima_parameters(series: DataFrame, keys: list[str], order=(0, 1, 1),
     return _grouped(series, keys).groupBy(*keys).applyInPandas(per_series, schema)
 
 
+def coefficient_tests(series: DataFrame, keys: list[str], order=(0, 1, 1), drift: bool = False) -> DataFrame:
+    """Per series and coefficient: estimate, standard error, two-sided normal
+    test against zero and 95% interval. A failed fit gives one 'status' row."""
+    p, d, q = order
+    columns = ["coef", "std_err", "z", "p_value", "lower", "upper"]
+    schema = T.StructType([*_key_fields(series, keys), T.StructField("term", T.StringType()),
+                           *[T.StructField(c, T.DoubleType()) for c in columns]])
+
+    def per_series(pdf):
+        _, x = _series_arrays(pdf)
+        fit = ar.fit_arima(x, p, d, q, drift)
+        rows = [["status"] + [None] * 6]
+        if fit.ok:
+            coefficients = fit.terms()[:p + q + int(drift)]
+            rows = []
+            for (term, coef), se in zip(coefficients, ar.standard_errors(x, fit)):
+                known = math.isfinite(se) and se > 0
+                z = coef / se if known else None
+                rows.append([term, coef, *([se, z, math.erfc(abs(z) / math.sqrt(2)), coef - Z95 * se, coef + Z95 * se]
+                                           if known else [None] * 5)])
+        out = pd.DataFrame(rows, columns=["term", *columns])
+        for k in keys:
+            out[k] = pdf[k].iloc[0]
+        return out[schema.fieldNames()]
+
+    return _grouped(series, keys).groupBy(*keys).applyInPandas(per_series, schema)
+
+
 def arima_forecast(series: DataFrame, keys: list[str], order=(0, 1, 1), drift: bool = False,
                    steps: int = 25) -> DataFrame:
     """Forecasts h = 1..steps after the last point, dated 1 January of the

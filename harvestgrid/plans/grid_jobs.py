@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestgrid.operators import grid, series, zones
+from harvestgrid.functions.parsing import name_key
+from harvestgrid.operators import grid, panel, series, zones
 from harvestgrid.plans.study import DEFAULT_ITEM, ClimateYieldStudy
 from harvestgrid.plans.survey_jobs import survey_clean
 from harvestgrid.sources.store import StageStore
@@ -142,3 +143,16 @@ def yield_lag_differences(spark: SparkSession, root: str, item: str = DEFAULT_IT
     from harvestgrid.plans.survey_jobs import yield_series
 
     return series.lag_differences(yield_series(spark, root, item), ["state"], "time")
+
+
+def crop_climate_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each crop's detrended yield moves with each indicator, per state."""
+    study = ClimateYieldStudy(spark, root)
+    measures = study.clean.filter((F.col("geo_level") == "STATE") & (F.col("program") == "SURVEY")
+                                  & F.contains("data_item", F.lit(" - YIELD, MEASURED IN ")))
+    yields = series.restrict_years(measures.select(
+        "data_item", "state", F.make_date("year", F.lit(1), F.lit(1)).alias("time"), "value"), "time", *study.grid_years)
+    yields = series.detrend_series(yields, ["data_item", "state"], "time")
+    climate = study.region_climate.filter(F.col("variable").isin(panel.STUDY_INDICATORS))
+    joined = yields.join(climate, (name_key(yields["state"]) == name_key(climate["name"])) & (yields["time"] == climate["time"]))
+    return panel.sensitivities(joined, ["data_item", "state", "geoid", "variable"], "mean_value", "detrended")

@@ -54,6 +54,12 @@ def arima_fit(spark: SparkSession, root: str, item: str = DEFAULT_ITEM, order=DE
         state_series(spark, root, item, log), KEYS, order, drift))
 
 
+def arima_coefficient_tests(spark: SparkSession, root: str, item: str = DEFAULT_ITEM, order=DEFAULT_ORDER,
+                            drift: bool = False, log: bool = True) -> DataFrame:
+    """Standard errors, significance and intervals of each state's coefficients."""
+    return ts.coefficient_tests(state_series(spark, root, item, log), KEYS, order, drift)
+
+
 def arima_forecast(spark: SparkSession, root: str, item: str = DEFAULT_ITEM, order=DEFAULT_ORDER,
                    drift: bool = False, log: bool = True, steps: int = 25) -> DataFrame:
     return ts.arima_forecast(state_series(spark, root, item, log), KEYS, order, drift, steps)
