@@ -47,6 +47,8 @@ def coordinate_descent(g: np.ndarray, c: np.ndarray, l1: float, l2: float,
     """Minimises 0.5 b'Gb - c'b + l1 |b|_1 + 0.5 l2 |b|^2 (the centred
     least-squares objective scaled by n) by cyclic coordinate descent."""
     p = len(c)
+    if p == 0:
+        return np.zeros(0)
     beta = np.zeros(p) if beta0 is None else beta0.copy()
     diag = np.diag(g) + l2
     grad = c - g @ beta
@@ -62,9 +64,9 @@ def coordinate_descent(g: np.ndarray, c: np.ndarray, l1: float, l2: float,
                 grad -= g[:, j] * delta
                 beta[j] = new
                 biggest = max(biggest, abs(delta))
-        if biggest < tol:
-            break
-    return beta
+        if biggest <= tol * max(1.0, float(np.abs(beta).max())):
+            return beta
+    raise ArithmeticError(f"coordinate descent didn't converge in {max_sweeps} sweeps")
 
 
 def elastic_net(s: np.ndarray, alpha: float, l1_ratio: float,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LAMBDA_LOW, LAMBDA_HIGH = -5.0, 5.0
+FARTHEST = 100.0
 
 
 def psi(x: Column, lam: Column) -> Column:
@@ -32,10 +33,11 @@ def long_form(df: DataFrame, cols: list[str]) -> DataFrame:
             .unpivot([], cols, "column_name", "x").filter(F.col("x").isNotNull() & ~F.isnan("x")))
 
 
-def fit_power(train: DataFrame, cols: list[str], points: int = 21,
-              tol: float = 1e-10, max_rounds: int = 40) -> DataFrame:
+def fit_power(train: DataFrame, cols: list[str], points: int = 21, tol: float = 1e-10) -> DataFrame:
     """(column_name, n, lambda, mean, sd) for each column over its non-null
-    training values; mean and sd (population) are of psi at lambda."""
+    training values; mean and sd (population) are of psi at lambda. All three
+    are NULL where the values don't vary or the likelihood has no maximum
+    within ``FARTHEST``."""
     spark = train.sparkSession
     long = long_form(train, cols).persist()
     try:
@@ -43,39 +45,37 @@ def fit_power(train: DataFrame, cols: list[str], points: int = 21,
             F.count(F.lit(1)).alias("n"),
             F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s"))
         base_rows = {r["column_name"]: (r["n"], r["s"]) for r in base.collect()}
-        step = (LAMBDA_HIGH - LAMBDA_LOW) / (points - 1)
-        centres = {c: (LAMBDA_LOW + LAMBDA_HIGH) / 2 for c in base_rows}
         half = (points - 1) // 2
+        centres = {c: (LAMBDA_LOW + LAMBDA_HIGH) / 2 for c in base_rows}
+        steps = {c: (LAMBDA_HIGH - LAMBDA_LOW) / (points - 1) for c in base_rows}
         best: dict[str, tuple[float, float, float, float]] = {}
-        for _ in range(max_rounds):
-            cand = [(c, centres[c] + (k - half) * step) for c in base_rows for k in range(points)]
+        while steps:  # the columns still being narrowed
+            cand = [(c, centres[c] + (k - half) * steps[c]) for c in steps for k in range(points)]
             cdf = spark.createDataFrame(cand, "column_name string, lam double")
             j = long.join(F.broadcast(cdf), "column_name")
             scored = j.groupBy("column_name", "lam").agg(
                 F.var_pop(psi(F.col("x"), F.col("lam"))).alias("v"),
                 F.avg(psi(F.col("x"), F.col("lam"))).alias("m"))
-            rows = scored.collect()
-            per: dict[str, list] = {}
-            for r in rows:
+            per: dict[str, list] = {c: [] for c in steps}
+            for r in scored.collect():
                 n, s = base_rows[r["column_name"]]
                 v = r["v"]
-                if v is None or not v > 0 or v == float("inf"):
+                if v is None or not 0 < v < math.inf:
                     continue
                 llf = -(n / 2.0) * math.log(v) + (r["lam"] - 1) * s
-                per.setdefault(r["column_name"], []).append((llf, r["lam"], r["m"], math.sqrt(v)))
-            at_edge = False
-            for c, lst in per.items():
-                top = max(lst, key=lambda t: (t[0], -abs(t[1])))
-                best[c] = top
-                lo = centres[c] - half * step
-                hi = centres[c] + half * step
-                if abs(top[1] - lo) < 1e-15 or abs(top[1] - hi) < 1e-15:
-                    at_edge = True
-                centres[c] = top[1]
-            if not at_edge:
-                step = step / ((points - 1) / 4)
-            if step < tol:
-                break
+                per[r["column_name"]].append((llf, r["lam"], r["m"], math.sqrt(v)))
+            for c, scores in per.items():
+                top = max(scores, key=lambda t: (t[0], -abs(t[1])), default=None)
+                if top is None or abs(top[1]) > FARTHEST:
+                    best.pop(c, None)
+                    del steps[c]
+                    continue
+                at_edge = abs(top[1] - centres[c]) > (half - 0.5) * steps[c]
+                best[c], centres[c] = top, top[1]
+                if not at_edge:  # the maximum lies within a step of the best candidate
+                    steps[c] /= half - 1
+                    if steps[c] < tol:
+                        del steps[c]
         out = [(c, int(base_rows[c][0]), best[c][1], best[c][2], best[c][3]) if c in best
                else (c, int(base_rows[c][0]), None, None, None) for c in base_rows]
         missing = [(c, 0, None, None, None) for c in cols if c not in base_rows]
