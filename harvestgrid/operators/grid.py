@@ -173,6 +173,14 @@ def time_slice(indicators: DataFrame, variable: str, index: int) -> DataFrame:
     return at.groupBy("lat", "lon").agg(F.max("value").alias("value"))
 
 
+def random_time(cube: DataFrame, variable: str, seed: int) -> DataFrame:
+    """The field of one variable at a time drawn at random from its distinct
+    times. The draw is the least seeded hash, so row order doesn't matter."""
+    field = cube.filter(F.col("variable") == variable)
+    drawn = field.agg(F.min_by("time", F.xxhash64(F.lit(seed), "time")).alias("time"))
+    return field.join(F.broadcast(drawn), "time")  # one row
+
+
 def describe_grid(indicators: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog variable: labels, and the size and range of its axes,
     with the number of missing (time, lat, lon) positions."""

@@ -42,23 +42,24 @@ def null_counts(df: DataFrame, nonzero_only: bool = True) -> DataFrame:
     return out.filter(F.col("n_null") > 0) if nonzero_only else out
 
 
+def _column_values(df: DataFrame) -> DataFrame:
+    """Every cell as a narrow row (column_name, v), its value as text."""
+    names = df.columns
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in names]).unpivot(
+        [], [f"`{c}`" for c in names], "column_name", "v")
+
+
 def distinct_counts(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Distinct non-null values per column, exact or HyperLogLog++."""
-    names = df.columns
+    cells = _column_values(df)
     if approx:
-        # One sketch per column over a long (column, text) form keeps the
-        # aggregate buffer to one sketch per group instead of one per column.
-        text = [F.col(f"`{c}`").cast("string").alias(c) for c in names]
-        long = df.select(*text).unpivot([], names, "column_name", "v")
-        est = long.groupBy("column_name").agg(
-            F.approx_count_distinct("v", rsd).cast("double").alias("n_distinct"))
-        full = df.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
-        return full.join(est, "column_name", "left").select(
-            "column_name", F.coalesce("n_distinct", F.lit(0.0)).alias("n_distinct"))
-    exprs = [F.count_distinct(F.col(f"`{c}`")).alias(c) for c in names]
-    agg = df.agg(*exprs)
-    return _unpivot_one_row(agg, names, "n_distinct").select(
-        "column_name", F.col("n_distinct").cast("bigint").alias("n_distinct"))
+        counts, zero = cells.groupBy("column_name").agg(
+            F.approx_count_distinct("v", rsd).cast("double").alias("n_distinct")), 0.0
+    else:
+        counts, zero = cells.distinct().groupBy("column_name").agg(F.count("v").alias("n_distinct")), 0
+    full = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return full.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce("n_distinct", F.lit(zero)).alias("n_distinct"))
 
 
 def value_counts(df: DataFrame, col: str, name: str = "n_rows") -> DataFrame:
@@ -70,24 +71,16 @@ def value_counts(df: DataFrame, col: str, name: str = "n_rows") -> DataFrame:
 def column_verdicts(df: DataFrame) -> DataFrame:
     """Per column: distinct non-null values and a verdict -- 'empty' (all
     NULL), 'any_null' (some NULL), 'constant' (one value, no NULL) or
-    'keep'. One aggregate pass; exact distinct counts."""
-    names = df.columns
-    exprs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(names):
-        exprs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}"))
-        exprs.append(F.count(F.col(f"`{c}`")).alias(f"k{i}"))
-    agg = df.agg(*exprs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("d"),
-                 F.col(f"k{i}").alias("k"))
-        for i, c in enumerate(names)]))
-    long = agg.select("__n", rows.alias("r")).select("__n", "r.*")
-    verdict = (F.when(F.col("k") == 0, "empty")
-               .when(F.col("k") < F.col("__n"), "any_null")
-               .when(F.col("d") == 1, "constant")
-               .otherwise("keep"))
-    return long.select("column_name", F.col("d").cast("bigint").alias("n_distinct"),
-                       verdict.alias("verdict"))
+    'keep'. Rows are reduced to distinct values before they are counted."""
+    values = _column_values(df).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("column_name").agg(
+        F.count("v").alias("n_distinct"), F.count_if(F.col("v").isNull()).alias("nulls"))
+    full = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    d = F.coalesce("n_distinct", F.lit(0))
+    verdict = (F.when(d == 0, "empty").when(F.col("nulls") > 0, "any_null")
+               .when(d == 1, "constant").otherwise("keep"))
+    return full.join(counts, "column_name", "left").select(
+        "column_name", d.alias("n_distinct"), verdict.alias("verdict"))
 
 
 def drop_null_columns(df: DataFrame) -> DataFrame:

@@ -28,6 +28,17 @@ def psi(x: Column, lam: Column) -> Column:
             .otherwise(-(F.pow(1 - x, 2 - lam) - 1) / (2 - lam)))
 
 
+def psi_inverse(z: Column, lam: Column) -> Column:
+    """The x whose Yeo-Johnson transform at lambda is z; NULL if there is none."""
+    near0 = F.abs(lam) < 1e-12
+    near2 = F.abs(lam - 2) < 1e-12
+    up, down = z * lam + 1, 1 - (2 - lam) * z
+    return (F.when((z >= 0) & near0, F.expm1(z))
+            .when(z >= 0, F.when(up > 0, F.pow(up, 1 / lam) - 1))
+            .when(near2, -F.expm1(-z))
+            .otherwise(F.when(down > 0, 1 - F.pow(down, 1 / (2 - lam)))))
+
+
 def long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     return (df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in cols])
             .unpivot([], cols, "column_name", "x").filter(F.col("x").isNotNull() & ~F.isnan("x")))

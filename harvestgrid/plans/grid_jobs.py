@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from harvestgrid.functions.parsing import name_key
 from harvestgrid.operators import grid, panel, series, zones
 from harvestgrid.plans.study import DEFAULT_ITEM, ClimateYieldStudy
-from harvestgrid.plans.survey_jobs import survey_clean
+from harvestgrid.plans.survey_jobs import regions_in_survey, survey_clean
 from harvestgrid.sources.store import StageStore
 from harvestgrid.sources.tables import StudyTables
 
@@ -118,16 +118,58 @@ def climate_yield_panel(spark: SparkSession, root: str, item: str = DEFAULT_ITEM
     return ClimateYieldStudy(spark, root, item).panel
 
 
+COUNTY = ["state", "ag_district_code", "county", "county_ansi"]
+
+
+def county_yields(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
+    """Annual yields of every county, as published."""
+    return survey_clean(spark, root).filter(
+        (F.col("geo_level") == "COUNTY") & (F.col("program") == "SURVEY")
+        & (F.col("data_item") == item)).select(*COUNTY, "year", "value")
+
+
 def county_yield_detrended(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
     """Per county (state, district code, county, county code) detrended
     annual yield; windows are partitioned by county, so a state with many
     counties spreads over many tasks."""
-    keys = ["state", "ag_district_code", "county", "county_ansi"]
-    rows = survey_clean(spark, root).filter(
-        (F.col("geo_level") == "COUNTY") & (F.col("program") == "SURVEY")
-        & (F.col("data_item") == item))
-    out = series.detrend_series(rows.select(*keys, "year", "value"), keys, "year")
-    return out.select(*keys, "year", "value", "trend", "detrended")
+    out = series.detrend_series(county_yields(spark, root, item), COUNTY, "year")
+    return out.select(*COUNTY, "year", "value", "trend", "detrended")
+
+
+def placed_county_yields(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
+    """Yields of counties with a code, in the years that the climate grid covers."""
+    lo, hi = ClimateYieldStudy(spark, root, item).grid_years
+    rows = county_yields(spark, root, item).filter(F.col("county_ansi").isNotNull())
+    return rows.filter(F.col("year").between(F.lit(lo), F.lit(hi)))
+
+
+def county_climate_panel(spark: SparkSession, root: str, places: DataFrame, item: str = DEFAULT_ITEM) -> DataFrame:
+    """Detrended county yields beside the detrended climate of each county's
+    grid cell. ``places`` gives the region (geoid) and cell (lat, lon) of every
+    county; counties that it lacks are left out."""
+    study = ClimateYieldStudy(spark, root, item)
+
+    def build() -> DataFrame:
+        yields = series.detrend_series(placed_county_yields(spark, root, item), COUNTY, "year")
+        wide = study.detrended.groupBy("lat", "lon", F.year("time").alias("year")).agg(*[
+            F.max(F.when(F.col("variable") == v, F.col("value"))).alias(v) for v in panel.STUDY_INDICATORS])
+        same = [yields[c].eqNullSafe(places[c]) for c in COUNTY]
+        placed = yields.join(places, same).select(
+            "geoid", *[yields[c] for c in COUNTY], "year", "lat", "lon", F.col("detrended").alias("yield"))
+        return placed.join(wide, ["lat", "lon", "year"], "left").select(
+            "geoid", *COUNTY, "year", "lat", "lon", *panel.STUDY_INDICATORS, "yield")
+
+    return study.store.stage("county_panel", build)
+
+
+def crop_region_field(spark: SparkSession, root: str, commodity: str = "SOYBEANS", variable: str = "TG",
+                      seed: int = 0) -> DataFrame:
+    """Map of one detrended indicator over the regions that grow a crop, at a random year."""
+    study = ClimateYieldStudy(spark, root)
+    growing = zones.mainland_regions(regions_in_survey(spark, root, commodity)).select("geoid").distinct()
+    cells = study.membership.join(growing, "geoid", "left_semi")
+    return grid.random_time(study.detrended, variable, seed).join(cells, ["lat", "lon"]).select(
+        "geoid", "name", "time", "lat", "lon", "value")
 
 
 def yield_detrended_postwar(spark: SparkSession, root: str, item: str = DEFAULT_ITEM,

@@ -327,6 +327,24 @@ def model_predictions(spark: SparkSession, root: str) -> DataFrame:
     return PanelModels(spark, root).predictions()
 
 
+def yield_prediction_in_units(spark: SparkSession, root: str, model: str = "lasso_full") -> DataFrame:
+    """Predicted yields in the survey's own unit, with their errors and those of the trend alone."""
+    fits = PanelModels(spark, root)
+
+    def build() -> DataFrame:
+        made = fits.predictions().filter(F.col("model") == model)
+        scale = fits.power_params.filter(F.col("column_name") == panel.TARGET).select("lambda", "mean", "sd")
+        anomaly = transforms.psi_inverse(F.col("prediction") * F.col("sd") + F.col("mean"), F.col("lambda"))
+        made = made.join(F.broadcast(scale)).select("state", "time", "split", anomaly.alias("anomaly"))  # one row
+        known = fits.study.yields_detrended.select("state", "time", F.col("value").alias("actual"), "trend")
+        return made.join(known, ["state", "time"]).select(
+            "state", "time", "split", "actual", "trend", (F.col("trend") + F.col("anomaly")).alias("predicted"),
+            (F.col("actual") - F.col("trend") - F.col("anomaly")).alias("error"),
+            (F.col("actual") - F.col("trend")).alias("trend_error"))
+
+    return fits.store.stage(f"prediction_in_units_{model}", build)
+
+
 def lasso_selected_features(spark: SparkSession, root: str) -> DataFrame:
     return PanelModels(spark, root).selected_features()
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from harvestgrid.operators import profile, survey
 from harvestgrid.session import workspace
 from harvestgrid.sources.merge import merge_latest
-from harvestgrid.sources.store import StageStore
-from harvestgrid.sources.tables import StudyTables
+from harvestgrid.sources.store import StageStore, write_table
+from harvestgrid.sources.tables import StudyTables, read_survey_csv
 
 DEFAULT_ITEM = "SOYBEANS - YIELD, MEASURED IN BU / ACRE"
 
@@ -154,3 +154,20 @@ def regions_in_survey(spark: SparkSession, root: str, commodity: str = "SOYBEANS
     t = StudyTables(spark, root)
     clean = survey_clean(spark, root).filter(F.col("commodity") == commodity)
     return regions_named_by(t.regions(), clean, "state")
+
+
+def load_extracts(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
+    """Load delivered CSV extracts, one path per crop, and return every row.
+
+    Leaves three tables in ``folder``: ``loaded`` (all rows, typed), ``pruned``
+    (final annual figures, without the columns that say nothing about them)
+    and ``constant_columns`` (what the pruning dropped for having one value).
+    """
+    write_table(read_survey_csv(spark, paths), f"{folder}/loaded")
+    loaded = spark.read.parquet(f"{folder}/loaded")
+    numeric = survey.with_parsed_value(loaded).filter(F.col("value").isNotNull())
+    complete = profile.drop_null_columns(numeric).columns
+    pruned, constant = profile.drop_constant_columns(survey.final_rows(numeric).select(complete))
+    write_table(pruned, f"{folder}/pruned")
+    write_table(spark.createDataFrame([(c,) for c in constant], "column_name string"), f"{folder}/constant_columns")
+    return loaded

@@ -7,6 +7,8 @@ columns and row groups a plan needs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,16 +38,15 @@ SURVEY_SCHEMA = T.StructType([
     T.StructField("load_time", T.TimestampType()),
 ])
 
-# Column names used by survey CSV extracts, in file order, mapped to ours.
+# Headers of delivered survey files that differ from our column names.
 SURVEY_CSV_HEADERS = {
     "Program": "program", "Year": "year", "Period": "period",
     "Week Ending": "week_ending", "Geo Level": "geo_level", "State": "state",
     "State ANSI": "state_ansi", "Ag District": "ag_district",
     "Ag District Code": "ag_district_code", "County": "county",
     "County ANSI": "county_ansi", "Zip Code": "zip_code", "Region": "region",
-    "watershed_code": "watershed_code", "Watershed": "watershed",
-    "Commodity": "commodity", "Data Item": "data_item", "Domain": "domain",
-    "Domain Category": "domain_category", "Value": "value", "CV (%)": "cv_pct",
+    "Watershed": "watershed", "Commodity": "commodity", "Data Item": "data_item",
+    "Domain": "domain", "Domain Category": "domain_category", "Value": "value", "CV (%)": "cv_pct",
 }
 
 INDICATOR_SCHEMA = T.StructType([
@@ -82,27 +83,24 @@ def read_survey(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SURVEY_SCHEMA).parquet(path)
 
 
-def read_survey_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Several headed, quoted CSV extracts read as one survey table.
+def read_survey_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Headed CSV extracts, one path per crop, as one survey table.
 
-    Empty fields are missing. Headers are mapped to the Parquet column names,
-    and ``load_time`` (absent from CSV extracts) is NULL.
+    Columns are matched by header, so their order may differ between paths;
+    all files under one path must share a header, or reading fails. A column
+    that a delivery lacks is NULL, and so is an empty field.
     """
-    names = list(SURVEY_CSV_HEADERS)
-    csv_schema = T.StructType([T.StructField(h, T.StringType()) for h in names])
-    raw = (spark.read.option("header", True).option("quote", '"')
-           .option("escape", '"').schema(csv_schema).csv(paths))
-    cols = []
-    for field in SURVEY_SCHEMA.fields:
-        if field.name == "load_time":
-            cols.append(F.lit(None).cast(T.TimestampType()).alias("load_time"))
-            continue
-        header = next(h for h, n in SURVEY_CSV_HEADERS.items() if n == field.name)
-        c = F.col(f"`{header}`")
-        if field.name == "year":
-            c = F.expr(f"try_cast(`{header}` as int)")
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("multiLine", True).option("lineSep", "\n").option("recursiveFileLookup", True))
+    parts = []
+    for path in paths:
+        headers = reader.csv(path).columns
+        schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
+        raw = reader.option("enforceSchema", False).schema(schema).csv(path)
+        named = {SURVEY_CSV_HEADERS.get(h, h): F.nullif(F.col(f"`{h}`"), F.lit("")) for h in headers}
+        parts.append(raw.select(*[
+            named.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in SURVEY_SCHEMA.fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_indicators(spark: SparkSession, path: str) -> DataFrame:
