@@ -14,11 +14,9 @@ node adds its gradient and Hessian to a (candidate, node, feature, bin)
 histogram, partially aggregated on each executor, so the shuffle carries
 histogram entries, not rows. A running sum over each (candidate, node,
 feature) histogram gives every split's left and right sums, and the best
-split per node is the one with the largest gain. Those tables grow with
-candidates x nodes x features x bins, never with the data: up to a checked
-size the histogram is searched in the driver, beyond it by windows in Spark.
-Chosen splits and leaf weights are applied to the rows as literal map
-lookups, whose size is checked.
+split per node is the one with the largest gain. Only the chosen splits, one
+for each open node, reach the driver. Rows find their node in a table of one
+row for each candidate, which holds its current tree as arrays.
 
 Several parameter candidates are fitted at once: each row is repeated once
 per candidate (a bounded fan-out set by the parameter grid), and per-
@@ -31,19 +29,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LOSSES = ("squared", "logistic")
-MAX_SPLIT_ROWS = 1 << 20
-# Bound on the nodes of one tree over all candidates fitted together; the
-# tree is applied to rows as a literal map of this size.
-MAX_LITERAL_ENTRIES = 8192
-NODE_SPAN = 1 << 22
-# Histograms up to this many (candidate, node, feature, bin) entries are
-# searched for splits in the driver; larger ones by a window in Spark.
-MAX_HIST_ENTRIES = 2_000_000
 EPS = 1e-12
 
 
@@ -136,8 +126,6 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
     spark = design.sparkSession
     k = len(candidates)
     max_depth = max(c.depth for c in candidates)
-    if k * (1 << max_depth) > MAX_SPLIT_ROWS:
-        raise ValueError("candidates x 2^depth exceeds the bound of the split table")
     fitting = F.col(fit_col) == F.lit(fit_value)
     train = design.filter(fitting)
     edges = bin_edges(train, features, bins)
@@ -157,55 +145,43 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
     ).withColumn("margin", F.lit(base)).checkpoint()
 
     g_expr, h_expr = _grad_hess(loss)
-    params = {name: np.array([getattr(c, name) for c in candidates], dtype=float)
-              for name in ("reg_alpha", "reg_lambda", "gamma", "min_child_weight", "depth")}
-    n_feat = len(features)
-    n_bins = max((len(e) for e in edges.values()), default=0) + 1
     node_tables = []
-    max_trees = max(c.trees for c in candidates)
-    for tree in range(max_trees):
-        live = [i for i, c in enumerate(candidates) if c.trees > tree]
+    live = set(range(k))
+    for tree in range(max(c.trees for c in candidates)):
+        live = {i for i in live if candidates[i].trees > tree}
+        if not live:
+            break
         base_state = rows.withColumn("g", g_expr).withColumn("h", h_expr)
-        splits: dict[int, tuple[int, int]] = {}
-        leaves: dict[int, float] = {}
-        open_nodes = len(live)
+        grown = GrowingTrees(k)
+        settled = set()
         for level in range(max_depth + 1):
-            state = base_state.withColumn("node", _node_path(splits, level))
-            first_open = (1 << level) - 1
-            hist_rows = state.filter((F.col("node") >= first_open) & F.col("cand").isin(live)
+            state = grown.place(base_state, level)
+            open_rows = state.filter((F.col("node") >= (1 << level) - 1) & F.col("cand").isin(*live)
                                      & (F.col("part") == F.lit(fit_value)))
-            if open_nodes * n_feat * n_bins <= MAX_HIST_ENTRIES:
-                best = best_splits_local(histogram(hist_rows).toPandas(), params, level)
-            else:
-                best = _best_splits(hist_rows, alpha, lam, gamma, mcw, depth, level).toPandas()
-            n_split = 0
+            best = _best_splits(open_rows, alpha, lam, gamma, mcw, depth, level).toPandas()
             for r in best.itertuples(index=False):
                 cand, node, c = int(r.cand), int(r.node), candidates[int(r.cand)]
                 if r.valid:
-                    n_split += 1
-                    splits[cand * NODE_SPAN + node] = (int(r.f), int(r.bin))
+                    grown.split(cand, node, int(r.f), int(r.bin))
                     node_tables.append((cand, tree, node, False, features[int(r.f)],
                                         edges[features[int(r.f)]][int(r.bin)], float(r.gain),
                                         float(r.H), None))
                 else:
-                    t = float(r.G)
-                    t = (1 if t > 0 else -1) * max(abs(t) - c.reg_alpha, 0.0)
+                    t = float(np.sign(r.G)) * max(abs(float(r.G)) - c.reg_alpha, 0.0)
                     w = -c.rate * t / (float(r.H) + c.reg_lambda)
-                    leaves[cand * NODE_SPAN + node] = w
-                    node_tables.append((cand, tree, node, True, None, None, None,
-                                        float(r.H), float(w)))
-            if n_split == 0:
+                    grown.leaf(cand, node, w)
+                    node_tables.append((cand, tree, node, True, None, None, None, float(r.H), w))
+                    if node == 0 and abs(w) < EPS:
+                        settled.add(cand)
+            if not best["valid"].any():
                 break
-            open_nodes = 2 * n_split
-        if len(splits) + len(leaves) > MAX_LITERAL_ENTRIES:
-            raise ValueError("a tree's split table exceeds the literal bound; fit fewer "
-                             "candidates at once or shallower trees")
-        final = base_state.withColumn("node", _node_path(splits, max_depth + 1))
-        w = F.element_at(_literal_map(leaves, "double"), _node_key())
-        # Candidates past their tree count have no splits or leaves in the
-        # maps, so their rows stay at the root and keep their margin.
+        # A candidate whose tree changes nothing would repeat it for ever.
+        live -= settled
+        final = grown.place(base_state, max_depth + 1)
+        # Candidates past their tree count have no nodes, so their rows stay
+        # at the root and keep their margin.
         rows = final.select(*[F.col(f"`{c}`") for c in keys], "part", "y", "b", "cand",
-                            (F.col("margin") + F.coalesce(w, F.lit(0.0))).alias("margin")
+                            (F.col("margin") + F.coalesce(F.get("weights", "node"), F.lit(0.0))).alias("margin")
                             ).checkpoint()
 
     trees = spark.createDataFrame(
@@ -214,36 +190,37 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
     return BoostFit(trees=trees, rows=rows.drop("b"), loss=loss)
 
 
-def _node_key(node: Column | None = None) -> Column:
-    return F.col("cand").cast("long") * NODE_SPAN + (F.col("node") if node is None else node)
+class GrowingTrees:
+    """The tree that each candidate is growing, as arrays over heap indices
+    (root 0, children 2n+1 and 2n+2)."""
 
+    def __init__(self, candidates: int):
+        self.nodes: list[dict[int, tuple]] = [{} for _ in range(candidates)]
 
-def _literal_map(entries: dict, kind: str) -> Column:
-    if not entries:
-        return F.create_map().cast(f"map<bigint,{kind}>")
-    pairs = []
-    for k, v in entries.items():
-        pairs += [F.lit(k).cast("long"), F.lit(v)]
-    return F.create_map(*pairs)
+    def split(self, cand: int, node: int, feature: int, cut: int) -> None:
+        self.nodes[cand][node] = (feature, cut, None)
 
+    def leaf(self, cand: int, node: int, weight: float) -> None:
+        self.nodes[cand][node] = (None, None, weight)
 
-def _node_path(splits: dict[int, tuple[int, int]], levels: int) -> Column:
-    """Heap index (root 0, children 2n+1 and 2n+2) of the node each row
-    reaches after ``levels`` descents through the tree's splits so far; a
-    node without a split keeps its rows. One higher-order expression per
-    row, so the plan stays flat however deep the tree grows."""
-    if levels == 0 or not splits:
-        return F.lit(0)
-    feat = _literal_map({k: v[0] for k, v in splits.items()}, "int")
-    cut = _literal_map({k: v[1] for k, v in splits.items()}, "int")
+    def table(self, spark: SparkSession) -> DataFrame:
+        rows = [[nodes.get(n, (None, None, None)) for n in range(max(nodes, default=-1) + 1)] for nodes in self.nodes]
+        column = lambda i, kind: pa.array([[n[i] for n in row] for row in rows], pa.list_(kind))
+        return spark.createDataFrame(pa.table({
+            "cand": pa.array(range(len(rows)), pa.int32()), "feats": column(0, pa.int32()),
+            "cuts": column(1, pa.int32()), "weights": column(2, pa.float64())}))
 
-    def step(acc, _):
-        key = F.col("cand").cast("long") * NODE_SPAN + acc
-        f, b = F.element_at(feat, key), F.element_at(cut, key)
-        right = (F.element_at(F.col("b"), f + 1) > b).cast("int")
-        return F.when(f.isNull(), acc).otherwise(acc * 2 + 1 + right)
+    def place(self, rows: DataFrame, levels: int) -> DataFrame:
+        """Adds ``node``, which a row reaches after ``levels`` descents, and its
+        candidate's ``weights``. A node without a split keeps its rows. The
+        trees have one row for each candidate, so they are broadcast."""
+        def step(node: Column, _: Column) -> Column:
+            f = F.get("feats", node)
+            right = (F.get("b", f) > F.get("cuts", node)).cast("int")
+            return F.when(f.isNull(), node).otherwise(node * 2 + 1 + right)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(levels)), F.lit(0), step)
+        path = F.aggregate(F.sequence(F.lit(1), F.lit(levels)), F.lit(0), step) if levels else F.lit(0)
+        return rows.join(F.broadcast(self.table(rows.sparkSession)), "cand").withColumn("node", path)
 
 
 def histogram(hist_rows: DataFrame) -> DataFrame:
@@ -253,39 +230,12 @@ def histogram(hist_rows: DataFrame) -> DataFrame:
             .agg(F.sum("g").alias("sg"), F.sum("h").alias("sh"), F.count(F.lit(1)).alias("n")))
 
 
-def _np_score(g: np.ndarray, h: np.ndarray, alpha: np.ndarray, lam: np.ndarray) -> np.ndarray:
-    t = np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
-    return t * t / (h + lam)
-
-
-def best_splits_local(hist: pd.DataFrame, params: dict[str, np.ndarray], level: int) -> pd.DataFrame:
-    """The split search of :func:`_best_splits` over a collected histogram."""
-    cols = ["cand", "node", "f", "bin", "gain", "G", "H", "valid"]
-    if hist.empty:
-        return pd.DataFrame(columns=cols)
-    h = hist.sort_values(["cand", "node", "f", "bin"], kind="mergesort").reset_index(drop=True)
-    grp = h.groupby(["cand", "node", "f"], sort=False)
-    gl, hl, nl = grp["sg"].cumsum(), grp["sh"].cumsum(), grp["n"].cumsum()
-    g, hh, n = grp["sg"].transform("sum"), grp["sh"].transform("sum"), grp["n"].transform("sum")
-    c = h["cand"].to_numpy().astype(int)
-    alpha, lam = params["reg_alpha"][c], params["reg_lambda"][c]
-    gain = 0.5 * (_np_score(gl.to_numpy(), hl.to_numpy(), alpha, lam)
-                  + _np_score((g - gl).to_numpy(), (hh - hl).to_numpy(), alpha, lam)
-                  - _np_score(g.to_numpy(), hh.to_numpy(), alpha, lam)) - params["gamma"][c]
-    mcw = params["min_child_weight"][c]
-    valid = ((hl.to_numpy() >= mcw) & ((hh - hl).to_numpy() >= mcw) & ((n - nl).to_numpy() > 0)
-             & (gain > EPS) & (params["depth"][c] > level))
-    h = h.assign(gain=gain, G=g, H=hh, valid=valid)
-    h = h.sort_values(["cand", "node", "valid", "gain", "f", "bin"],
-                      ascending=[True, True, False, False, True, True], kind="mergesort")
-    return h.drop_duplicates(["cand", "node"], keep="first")[cols].reset_index(drop=True)
-
-
 def _best_splits(hist_rows: DataFrame, alpha: Column, lam: Column, gamma: Column,
                  mcw: Column, depth: Column, level: int) -> DataFrame:
     """One row per open (candidate, node): its sums and its best split, or
     valid = false when no split gains (the node becomes a leaf)."""
-    h = histogram(hist_rows)
+    # Both windows below work on this one distribution of the histograms.
+    h = histogram(hist_rows).repartition("cand", "node")
     part = Window.partitionBy("cand", "node", "f")
     run = part.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     h = (h.withColumn("GL", F.sum("sg").over(run)).withColumn("HL", F.sum("sh").over(run))

@@ -25,18 +25,18 @@ KEYS = ["state", "time"]
 # Regression sweep: start point, then the stages in order.
 REGRESSOR_START = BoostParams(rate=0.3, trees=10, depth=6)
 REGRESSOR_STAGES = [
-    ("rate", [0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9, 1.0]),
-    ("trees", [6, 8, 10, 12, 14, 16, 19]),
-    ("min_child_weight", [1, 3, 5, 7, 9]),
+    ("rate", [i / 100 for i in range(1, 100)] + [i / 10000 for i in range(9000, 10000)]),
+    ("trees", list(range(6, 20))),
+    ("min_child_weight", list(range(1, 10))),
     ("reg_alpha", [0.0, 1e-5, 1e-4, 0.1, 0.5]),
 ]
 
 # Classification sweep on the change label.
 CLASSIFIER_START = BoostParams(rate=0.3, trees=20, depth=6)
 CLASSIFIER_STAGES = [
-    ("rate", [0.2, 0.42, 0.7, 0.805, 0.9]),
-    ("depth", [2, 3, 4, 6]),
-    ("trees", [10, 20, 30, 50]),
+    ("rate", [i / 100 for i in range(20, 100)] + [i / 1000 for i in range(700, 1000)]),
+    ("depth", [2, 3, 4, 5, 6, 10]),
+    ("trees", [50, 100, 200, 500, 1000]),
     ("min_child_weight", [1, 3, 6, 8]),
     ("gamma", [0.0, 0.1, 0.2, 0.3, 0.4]),
     ("reg_alpha", [1e-5, 0.01, 0.1, 1.0, 100.0]),

@@ -90,13 +90,12 @@ def read_survey_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     all files under one path must share a header, or reading fails. A column
     that a delivery lacks is NULL, and so is an empty field.
     """
-    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", True).option("lineSep", "\n").option("recursiveFileLookup", True))
+    options = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "recursiveFileLookup": True}
     parts = []
     for path in paths:
-        headers = reader.csv(path).columns
+        headers = spark.read.options(**options).csv(path).columns
         schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
-        raw = reader.option("enforceSchema", False).schema(schema).csv(path)
+        raw = spark.read.options(**options, enforceSchema=False).schema(schema).csv(path)
         named = {SURVEY_CSV_HEADERS.get(h, h): F.nullif(F.col(f"`{h}`"), F.lit("")) for h in headers}
         parts.append(raw.select(*[
             named.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in SURVEY_SCHEMA.fields]))
