@@ -9,7 +9,8 @@
 3. Members unlike their centre may still be like each other. They are compared
    within the band by short parity sketches, whose difference never exceeds
    that of the sets, so no similar pair is ruled out. Of what is left, the
-   closest pairs that tie the members together are verified.
+   closest pairs that tie the members together are verified. Where one proves
+   unlike, the next closest take its place, until no possible pair is left.
 4. Every link rests on the full shingle sets. Linked sets form components.
 """
 
@@ -32,6 +33,7 @@ RING_BITS = 20
 BAND_ROWS = 8
 #: Chance that a pair just at the threshold shares no band.
 MISS = 1e-6
+#: Cells of the sketch of a small set.
 SKETCH_BITS = 2048
 #: Members of a band that are compared in one piece.
 BLOCK = 1024
@@ -65,9 +67,42 @@ class Signer:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the number of shingles in each of SKETCH_BITS cells."""
-    cells = (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    return np.packbits(np.bincount(cells, minlength=SKETCH_BITS) & 1).tobytes()
+    """Parity of the number of shingles in each cell.
+
+    There are as many cells as shingles at least: in a fuller sketch half of
+    all bits differ between any two sets, however much they share.
+    """
+    bits = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+    cells = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=bits) & 1).tobytes()
+
+
+class Differences:
+    """In how many bits the sketches of a list differ. They are in order of
+    their lengths, and a longer one is folded to the length of the other."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.lengths = np.array([len(s) for s in sketches])
+        self.levels = []  # first and last place of a length, and all sketches from the first on, folded to it
+        longer = None
+        for length in np.unique(self.lengths)[::-1]:
+            first, end = np.searchsorted(self.lengths, [length, length + 1])
+            rows = np.frombuffer(b"".join(sketches[first:end]), np.uint64).reshape(end - first, -1)
+            if longer is not None:
+                while longer.shape[1] > rows.shape[1]:
+                    half = longer.shape[1] // 2
+                    longer = longer[:, :half] ^ longer[:, half:]
+                rows = np.concatenate((rows, longer))
+            self.levels.append((length, first, end, rows))
+            longer = rows
+
+    def of(self, i: int) -> np.ndarray:
+        out = np.empty(len(self.lengths), np.int64)
+        for length, first, end, rows in self.levels:
+            if length <= self.lengths[i]:
+                others = rows if length == self.lengths[i] else rows[:end - first]
+                out[first:first + len(others)] = np.bitwise_count(others ^ rows[i - first]).sum(axis=1)
+        return out
 
 
 def profiles(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
@@ -111,76 +146,135 @@ def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", both.alias("shared"), (F.size("sa") + F.size("sb") - both).alias("either")))
 
 
-def closest_ties(members: list, percent: int) -> list[tuple[int, int]]:
+def closest_ties(members: list, percent: int, verified: list = (), forests: int = 1) -> list[tuple[int, int]]:
     """Pairs that tie together all members whose sketches allow a link.
 
-    A spanning forest of least differences, grown member by member. Pairs of
-    members that both resemble the centre are left out: it already ties them.
+    Each of the ``forests`` is a spanning forest of least differences, grown
+    member by member, without the pairs of those before it. Members that
+    resemble the centre, or that ``verified`` pairs (a, b, linked) link, are
+    tied already. Pairs that proved unlike are left out.
     """
+    members = sorted(members, key=lambda m: len(m["sketch"]))
     ids = np.array([m["id"] for m in members])
     sizes = np.array([m["n"] for m in members], np.int64)
-    tied = np.array([m["tied"] for m in members])
-    bits = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint64).reshape(len(members), -1)
+    part = np.array([-1 if m["tied"] else i for i, m in enumerate(members)])
+    place = {m["id"]: i for i, m in enumerate(members)}
+    settled: list[list[int]] = [[] for _ in members]
+    for pair in verified:
+        i, j = place[pair["a"]], place[pair["b"]]
+        if pair["linked"]:
+            part[part == part[j]] = part[i]
+        settled[i].append(j)
+        settled[j].append(i)
+    differences = Differences([m["sketch"] for m in members])
     t = percent / 100
-    best = np.full(len(ids), np.inf)
-    parent = np.full(len(ids), -1)
-    left = np.ones(len(ids), bool)
     out = []
-    for _ in range(len(ids)):
-        i = int(np.argmin(np.where(left, best, np.inf)))
-        if not left[i] or best[i] == np.inf:
-            i = int(np.argmax(left))
-        elif parent[i] >= 0:
-            out.append((int(ids[parent[i]]), int(ids[i])))
-        left[i] = False
-        apart = np.bitwise_count(bits ^ bits[i]).sum(axis=1)
-        both = sizes + sizes[i]
-        near = (apart <= (1 - t) / (1 + t) * both + 1e-9) & (np.minimum(sizes, sizes[i]) >= t * np.maximum(sizes, sizes[i]) - 1e-9)
-        gain = np.where(near & left & ~(tied & tied[i]), apart / both, np.inf)
-        nearer = gain < best
-        best[nearer], parent[nearer] = gain[nearer], i
+    for _ in range(forests):
+        best = np.full(len(ids), np.inf)
+        parent = np.full(len(ids), -1)
+        left = np.ones(len(ids), bool)
+        found = []
+        for _ in range(len(ids)):
+            i = int(np.argmin(np.where(left, best, np.inf)))
+            if not left[i] or best[i] == np.inf:
+                i = int(np.argmax(left))
+            elif parent[i] >= 0:
+                found.append((int(parent[i]), i))
+            left[i] = False
+            fellows = left & (part == part[i])
+            best[fellows], parent[fellows] = -1, -1  # they come next, without a pair
+            apart = differences.of(i)
+            both = sizes + sizes[i]
+            near = (apart <= (1 - t) / (1 + t) * both + 1e-9) & (np.minimum(sizes, sizes[i]) >= t * np.maximum(sizes, sizes[i]) - 1e-9)
+            gain = np.where(near & left & ~fellows, apart / both, np.inf)
+            gain[settled[i]] = np.inf
+            nearer = gain < best
+            best[nearer], parent[nearer] = gain[nearer], i
+        if not found:
+            break
+        for i, j in found:
+            settled[i].append(j)
+            settled[j].append(i)
+            out.append((int(ids[i]), int(ids[j])))
     return out
 
 
-def ties_within(groups: DataFrame, percent: int) -> DataFrame:
+GROUP = ["band", "lo", "hi"]
+
+
+def ties_within(groups: DataFrame, percent: int, forests: int) -> DataFrame:
+    """Pairs (a, b) to verify in each group of ``members``, given its ``verified`` ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members in batch.column(0):
-                pairs = closest_ties(members.as_py(), percent)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([min(p) for p in pairs], pa.int64()), pa.array([max(p) for p in pairs], pa.int64())],
-                    names=["a", "b"])
-
-    return groups.select("members").mapInArrow(run, "a long, b long")
+            for band, lo, hi, members, verified in zip(*batch.columns):
+                pairs = closest_ties(members.as_py(), percent, verified.as_py() or (), forests)
+                if pairs:
+                    n = len(pairs)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([band.as_py()] * n, pa.int64()), pa.array([lo.as_py()] * n, pa.int32()),
+                         pa.array([hi.as_py()] * n, pa.int32()), pa.array([min(p) for p in pairs], pa.int64()),
+                         pa.array([max(p) for p in pairs], pa.int64())], names=[*GROUP, "a", "b"])
+
+    return groups.select(*GROUP, "members", "verified").mapInArrow(run, "band long, lo int, hi int, a long, b long")
+
+
+def grouped_members(placed: DataFrame, open_bands: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of each open band that may have a link besides their centre.
+    A large band is cut into blocks, and each pair of blocks is one group."""
+    members = placed.join(open_bands, "band").where(~F.col("tied") | (F.col("away") >= F.col("limit")))
+    members = members.join(sketches.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch"), "id")
+    blocks = F.ceil((F.col("n") + F.col("n_tied")) / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    members = members.select("band", "id", "size", "tied", "sketch", own.alias("own"),
+                             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    return members.groupBy("band", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi")).agg(
+        F.collect_list(F.struct("id", F.col("size").alias("n"), "tied", "sketch")).alias("members"))
 
 
-def unlike_centre(bands: DataFrame, pairs: DataFrame, sketches: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Pairs still to verify among members of a band that its centre doesn't tie.
+def unlike_centre(bands: DataFrame, pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int,
+                  folder: str) -> DataFrame:
+    """Verified pairs among members of a band that its centre doesn't tie.
 
     Jaccard distance is a metric. A tied member can only be like an untied one
     if their distances from the centre differ by no more than the threshold
-    allows, so all others leave the band here.
+    allows, so all others leave the band here. Groups in which a pair proved
+    unlike are searched again, each time for eight times the forests, until
+    links join all members that their sketches allow to be alike.
     """
     reach = 1 - percent / 100
     away = 1 - F.col("shared") / F.col("either")
     placed = stage(bands.join(pairs, ["a", "b"]).select(
         "band", F.col("b").alias("id"), away.alias("away"), (away <= reach + 1e-9).alias("tied")), f"{folder}/placed")
     untied = placed.where("not tied").groupBy("band").agg(F.min("away").alias("nearest"), F.count(F.lit(1)).alias("n"))
-    limit = F.col("nearest") - reach - 1e-9
-    some = placed.where("tied").join(untied, "band").where(F.col("away") >= limit).groupBy("band").agg(
+    untied = untied.withColumn("limit", F.col("nearest") - reach - 1e-9)
+    some = placed.where("tied").join(untied, "band").where(F.col("away") >= F.col("limit")).groupBy("band").agg(
         F.count(F.lit(1)).alias("n_tied"))
     open_bands = stage(untied.join(some, "band", "left").withColumn("n_tied", F.coalesce("n_tied", F.lit(0)))
                        .where("n + n_tied > 1"), f"{folder}/open")
-    members = placed.join(open_bands, "band").where(~F.col("tied") | (F.col("away") >= limit))
-    members = members.join(sketches.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch"), "id")
-    # A large band is cut into blocks, and each pair of blocks is one group.
-    blocks = F.ceil((F.col("n") + F.col("n_tied")) / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    members = members.select("band", "id", "size", "tied", "sketch", own.alias("own"),
-                             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    return ties_within(members.groupBy("band", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"))
-                       .agg(F.collect_list(F.struct("id", F.col("size").alias("n"), "tied", "sketch")).alias("members")),
-                       percent).distinct()
+
+    groups = grouped_members(placed, open_bands, sketches).withColumn(
+        "verified", F.lit(None).cast("array<struct<a:bigint,b:bigint,linked:boolean>>"))
+    found = answers = None
+    forests = 1
+    while True:
+        ties = stage(ties_within(groups, percent, forests), f"{folder}/ties-{forests}")
+        if found is not None and ties.isEmpty():
+            return found
+        asked = ties.select("a", "b").distinct()
+        needed = asked.select(F.col("a").alias("doc_id")).union(asked.select("b")).distinct()
+        sized = stage(measured(asked, sets.join(needed, "doc_id", "left_semi")), f"{folder}/more-{forests}")
+        found = sized if found is None else found.union(sized)
+        latest = stage(ties.join(sized, ["a", "b"]).select(
+            *GROUP, "a", "b", (F.col("shared") * 100 >= F.col("either") * percent).alias("linked")), f"{folder}/answers-{forests}")
+        answers = latest if answers is None else answers.union(latest)
+        again = latest.where("not linked").select(GROUP).distinct()
+        if again.isEmpty():
+            return found
+        verified = answers.join(again, GROUP, "left_semi").groupBy(GROUP).agg(
+            F.collect_list(F.struct("a", "b", "linked")).alias("verified"))
+        still = open_bands.join(again.select("band").distinct(), "band", "left_semi")
+        groups = grouped_members(placed, still, sketches).join(verified, GROUP)
+        forests *= 8
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,7 +306,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     sets = stage(full_sets(docs.select(id_col, text_col).join(members.hint("merge"), id_col, "left_semi"), id_col, text_col)
                  .dropDuplicates(["doc_id"]), f"{folder}/sets")
     sized = stage(measured(pairs, sets), f"{folder}/measured")
-    more = stage(measured(unlike_centre(bands, sized, found, percent, folder), sets), f"{folder}/more")
+    more = unlike_centre(bands, sized, found, sets, percent, folder)
 
     links = sized.union(more).where(F.col("shared") * 100 >= F.col("either") * percent).select("a", "b")
     groups = connected_components(links, f"{folder}/components")
