@@ -25,7 +25,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
-SECRET = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,128}(?![A-Za-z0-9+/_-])"
+SECRET = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+"
 
 #: Lower-case words that make a candidate likelier within CONTEXT code points before it.
 CONTEXT_WORDS = {
@@ -33,6 +33,9 @@ CONTEXT_WORDS = {
     "secret": "key|token|secret|password|passwd|pwd|credential|bearer|auth",
 }
 CONTEXT = 40
+#: Text between two matches of one chain, such as the parts of a token or the
+#: items of a list: no letter or digit, or a short part of a token between dots.
+JOINT = r"^(?:[^\p{L}\p{N}]*+|\.[A-Za-z0-9+/_-]{1,31}\.)$"
 
 
 @dataclass(frozen=True)
@@ -98,10 +101,11 @@ def confirmed(kind: str, value: Column) -> Column:
 
 def score(kind: Kind, before: Column) -> Column:
     """0.9 for a kind whose form or checksum is telling by itself; others
-    start at 0.5 and gain 0.3 from a context word just before the match."""
+    start at 0.5 and gain 0.3 from a context word just before the match, or
+    before the chain of matches that it continues."""
     if kind.base:
         return F.lit(0.9)
-    near = F.lower(F.right(before, F.lit(CONTEXT))).rlike(f"(?:{CONTEXT_WORDS[kind.name]})")
+    near = F.lower(before).rlike(f"(?:{CONTEXT_WORDS[kind.name]})")
     start = 0.7 if kind.name == "iban" else 0.5
     return F.lit(start) + F.when(near, 0.3).otherwise(0.0)
 
@@ -113,14 +117,16 @@ def spans_of(text: Column, kind: Kind) -> Column:
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     # between[i] is the text before match i
     placed = F.arrays_zip(found.alias("value"), F.split(text, kind.pattern, -1).alias("before"))
-    state = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("context"), empty.alias("spans"))
 
     def step(acc: Column, x: Column) -> Column:
         start = acc["at"] + F.length(x["before"])
         end = start + F.coalesce(F.length(x["value"]), F.lit(0))
+        context = acc["context"] if kind.base else F.when(
+            (acc["at"] > 0) & x["before"].rlike(JOINT), acc["context"]).otherwise(F.right(x["before"], F.lit(CONTEXT)))
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
-                        score(kind, x["before"]).alias("score"))
-        return F.struct(end.alias("at"), F.when(
+                        score(kind, context).alias("score"))
+        return F.struct(end.alias("at"), context.alias("context"), F.when(
             x["value"].isNotNull() & confirmed(kind.name, x["value"]),
             F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
