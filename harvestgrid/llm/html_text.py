@@ -45,6 +45,16 @@ FRAME_WORDS = frozenset(
     "pagination popup promo promoted recommended related replies reply respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe subscription tags toolbar widget".split())
 ARTICLE_WORDS = frozenset("article content entry main post story text".split())
+#: Words for an article's container. It counts even in an element that looks like page frame, but not in one set apart.
+CONTAINER_WORDS = ARTICLE_WORDS - {"content", "text"}
+#: What is set apart, such as adverts, sidebars and comments, may hold teasers or comments marked up as articles.
+APART = frozenset("aside footer nav".split())
+APART_WORDS = FRAME_WORDS - frozenset(
+    "dialog form header login menu modal nav navbar navigation search toolbar widget".split())
+#: A name that starts so tells what an element holds or lacks, not what it is: has-sidebar.
+HOLDS = frozenset("has no with without".split())
+#: A name of these words alone is that of a wrapper around the page. Its other names tell of the layout.
+PAGE_WORDS, WRAPPER_WORDS = frozenset("layout page site".split()), frozenset("container outer wrap wrapper".split())
 SPACE = re.compile(r"\s+")
 #: context: -1 in the page's frame, 1 in its article, 0 where no element tells.
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
@@ -65,27 +75,38 @@ class Block:
         return self.linked / self.words if self.words else 0.0
 
 
-def attitude(name: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element presents itself as page frame, and as article."""
-    says = {word for groups in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", "".join(groups).lower())}
-    header_of_article = {"header"} if says & ARTICLE_WORDS else set()
-    frame = bool(says & FRAME_WORDS - header_of_article) and name not in ("body", "html", "article", "main")
-    return frame or name in FRAME, name in ARTICLE or bool(says & ARTICLE_WORDS)
+def attitude(name: str, attributes: str, outermost: bool) -> tuple[bool, bool, bool, bool]:
+    """Whether an element presents itself as page frame, as set apart, as
+    article, and as an article's container."""
+    names = [[word for word in re.split(r"[^a-z]+", one) if word]
+             for groups in NAMED.findall(attributes) for one in "".join(groups).lower().split()]
+    says = {word for words in names if words and words[0] not in HOLDS for word in words}
+    wraps_page = any(PAGE_WORDS & set(words) and set(words) <= PAGE_WORDS | WRAPPER_WORDS for words in names)
+    wraps_page = wraps_page or name in ("body", "html", "article", "main")
+    harmless = {"header"} if says & ARTICLE_WORDS else set()
+    is_frame = name in FRAME
+    if name == "form" and outermost:  # some sites put the whole page into one form
+        is_frame = False
+        harmless.add("form")
+    named_frame = not wraps_page and bool(says & FRAME_WORDS - harmless)
+    apart = name in APART or named_frame and bool(says & APART_WORDS)
+    container = name in ARTICLE or bool(says & CONTAINER_WORDS) and not named_frame and not is_frame
+    return named_frame or is_frame, apart, name in ARTICLE or bool(says & ARTICLE_WORDS), container
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks of text in order. Tags may be unclosed or misnested."""
     blocks: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    # name, frame, article and label of the open elements; a header inside an article belongs to it
-    open_elements: list[tuple[str, bool, bool, str | None]] = [("", False, False, None)]
+    # name, frame, set apart, article and label of the open elements; a header inside an article belongs to it
+    open_elements: list[tuple[str, bool, bool, bool, str | None]] = [("", False, False, False, None)]
     depth: dict[str, int] = {}
 
     def end_block() -> None:
         text = SPACE.sub(" ", html.unescape("".join(t for t, _ in parts))).strip()
         if text:
             linked = sum(len(html.unescape(t).split()) for t, in_link in parts if in_link)
-            _, frame, article, label = open_elements[-1]
+            _, frame, _, article, label = open_elements[-1]
             blocks.append(Block(text, len(text.split()), linked, frame, article, label))
         parts.clear()
 
@@ -116,14 +137,14 @@ def blocks_of(page: str) -> list[Block]:
         ends = SELF_ENDING.get(name, ())
         while len(open_elements) > 1 and (open_elements[-1][0] in ends or name not in INLINE and open_elements[-1][0] in INLINE):
             leave(len(open_elements) - 1)
-        _, frame, article, label = open_elements[-1]
-        is_frame, is_article = attitude(name, token["rest"])
+        outer, frame, apart, article, label = open_elements[-1]
+        is_frame, is_apart, is_article, container = attitude(name, token["rest"], outer in ("", "body", "html"))
         if name == "header" and article and not frame:
             is_frame = False
-        if name == "main":
-            frame = False  # wrappers around it may be named after what else they hold
+        if name == "main" or container and not apart:
+            frame = apart = False  # wrappers around it may be named after what else they hold
         given = LABELLED.search(token["rest"])
-        open_elements.append((name, frame or is_frame, article or is_article, given[1] if given else label))
+        open_elements.append((name, frame or is_frame, apart or is_apart, article or is_article, given[1] if given else label))
         depth[name] = depth.get(name, 0) + 1
     end_block()
     return blocks

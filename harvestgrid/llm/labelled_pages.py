@@ -69,4 +69,9 @@ PAGES = [
     # inside an article, blocks of any length and with any share of links are its text
     f"""<article data-label=text><h1>Index</h1>{"".join(f"<p>{' '.join(_LONG.split()[:n])}</p><p>Ah.</p>" for n in (1, 1, 2, 3, 5, 8, 13))}
     {"".join(f"<p><a href=/{n}>{' '.join(_MORE.split()[:n])}</a></p>" for n in (1, 1, 2, 3, 5, 8, 13))}</article>""",
+    # wrappers named after what else they hold
+    f"""<body><div class="page has-sidebar"><article data-label=text><h1>High water</h1><p>{_LONG}</p><p>Then it rained.</p></article>
+    <div class=sidebar data-label=frame><article><h2>Popular</h2><p>{_MORE}</p></article></div></div></body>""",
+    f"""<body><form id=form1><div class=menu data-label=frame><ul>{_LINKS}</ul></div><div class="post-content" data-label=text><p>{_MORE}</p>
+    <p>We shall see.</p></div><div class=comments data-label=frame><article><p>{_LONG}</p></article></div></form></body>""",
 ]
