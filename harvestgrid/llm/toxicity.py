@@ -29,10 +29,8 @@ DICTIONARY_BYTES = 4096
 #: Stretches of ordinary text that the ordinary dictionary is trained on at most.
 WINDOWS = 20_000
 WORD = re.compile(r"[^\W\d_]+")
-#: A start of words is telling if it stands in so many different contexts of
-#: toxic texts, and so many times as often there as in ordinary ones. Copies of
-#: a text repeat its contexts and add nothing.
-CONTEXTS, LIFT = 20, 10
+#: A telling start of words is in so many times as large a share of the toxic texts as of the ordinary ones.
+LIFT = 10
 #: Marks where a word starts. Ordinary text lacks it, so only a telling start can match across it.
 START = "\x01\x02"
 #: An easily compressed tail, without which short windows are stored as they are.
@@ -44,17 +42,33 @@ TABLE_SIZE = 400_000
 
 def telling_starts(sample: DataFrame) -> list[str]:
     """Starts of words that mark the toxic texts of a table of (text, label),
-    the most frequent last."""
-    words = sample.select("label", F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), F.lit(0)).alias("w"))
-    pairs = words.select("label", F.explode(F.arrays_zip(
-        F.slice("w", F.lit(1), F.greatest(F.size("w") - 1, F.lit(0))).alias("before"),
-        F.slice("w", F.lit(2), F.size("w")).alias("word"))).alias("pair")).select("label", "pair.*").distinct()
-    total = {row["label"]: row["count"] for row in pairs.groupBy("label").count().collect()}
-    starts = pairs.where(F.length("word") >= 3).select("label", F.explode(F.transform(
-        F.sequence(F.lit(3), F.least(F.length("word"), F.lit(10))), lambda k: F.substr("word", F.lit(1), k))).alias("start"))
-    found = (starts.groupBy("start").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
-             .where(F.col("toxic") >= CONTEXTS)
-             .where(F.col("toxic") / (total.get(1, 0) + 1) >= LIFT * (F.col("ordinary") + 1) / (total.get(0, 0) + 1)))
+    the most frequent last.
+
+    A start counts if it is in more toxic texts than chance explains, at a
+    level where less than one of all starts would pass by chance. If none
+    does, as in a small table, the likeliest are taken. Copies of a text repeat
+    its words in the same contexts and add nothing.
+    """
+    words = sample.select("label", F.xxhash64("text").alias("doc"), F.regexp_extract_all(
+        F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), F.lit(0)).alias("w"))
+    total = {row["label"]: row["n"] for row in words.groupBy("label").agg(F.count_distinct("doc").alias("n")).collect()}
+    toxic_texts, ordinary_texts = total.get(1, 0), total.get(0, 0)
+    pairs = words.select("label", "doc", F.explode(F.arrays_zip(
+        F.concat(F.array(F.lit("")), F.slice("w", F.lit(1), F.greatest(F.size("w") - 1, F.lit(0)))).alias("before"),
+        F.col("w").alias("word"))).alias("pair")).select("label", "doc", "pair.*").where(F.length("word") >= 3)
+    pairs = pairs.groupBy("label", "before", "word").agg(F.min("doc").alias("doc")).select("label", "doc", "word").distinct()
+    starts = pairs.select("label", "doc", F.explode(F.transform(
+        F.sequence(F.lit(3), F.least(F.length("word"), F.lit(10))), lambda k: F.substr("word", F.lit(1), k))).alias("start")).distinct()
+    counts = starts.groupBy("start").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+    # Chernoff's bound on the chance of so many toxic texts, as a negative logarithm
+    expected = toxic_texts * (F.col("ordinary") + 1) / (ordinary_texts + 1)
+    evidence = F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected
+    counts = stage(counts.where("toxic > 0").withColumn("evidence", F.when(F.col("toxic") > expected, evidence).otherwise(0.0))
+                   .withColumn("lift", F.col("toxic") / expected), run_folder(sample.sparkSession, "toxicity-starts"))
+    tests, most = counts.agg(F.count(F.lit(1)), F.max("evidence")).first()
+    found = counts.where((F.col("evidence") > 0) & (F.col("evidence") >= min(np.log(max(tests, 1)), most or 0.0)))
+    if tests and most >= np.log(tests):
+        found = found.where(F.col("lift") >= LIFT)
     telling = {row["start"]: row["toxic"] for row in found.collect()}
     chosen = {}
     for start in telling:
