@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestgrid.llm import (exact_dedup, fingerprint, html_text, near_dedup, neighbours, packing, pieces, pii, quality,
-                             toxicity, warc)
+from harvestgrid.llm import (byte_pairs, collocations, exact_dedup, filter_audit, fingerprint, html_text, near_dedup,
+                             neighbours, packing, pieces, pii, quality, toxicity, warc)
 from harvestgrid.llm.labels import held_out
 
 
@@ -99,3 +99,27 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     return warc.archive_round_trip(pages, shuffle_partitions(spark)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "timestamp")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order, and the
+    good and toxic documents that each step loses."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(
+        F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return filter_audit.audit(
+        filter_audit.with_failures(docs).join(labels, "doc_id", "left"), "ABCDE", F.coalesce("lang", F.lit("")),
+        {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return byte_pairs.decode(byte_pairs.encode(docs)).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together best, for each language."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text")
+    return collocations.collocations(docs)
