@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -38,15 +39,18 @@ SLICE = re.compile(f"(?s).{{1,1000000}}[{SPACE}]*[^{SPACE}]*")
 #: Characters of text in a block, its last text aside.
 BLOCK = 32_000_000
 ROWS = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int32()),
-                  ("numbers", pa.binary()), ("words", pa.list_(pa.string()))])
+                  ("numbers", pa.binary()), ("words", pa.binary())])
+#: Between the words of a packed list; no UTF-8 text holds this byte.
+GAP = b"\xff"
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.astype("<u4").tobytes())
+    """Compressed 32-bit numbers: first the low bytes of all, then the higher ones, mostly zeros."""
+    return zstandard.compress(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), "<u4")
+    return np.frombuffer(zstandard.decompress(data), "u1").reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def read_ranks(path: str | None) -> dict[bytes, int]:
@@ -80,14 +84,15 @@ class WordCoder:
 
 def blocks(docs: DataFrame, parts: int) -> DataFrame:
     """A row for each text (``doc_id`` and the numbers of its words) and up to
-    ``parts`` rows for each block (distinct words and their numbers)."""
+    ``parts`` rows for each block (distinct words, and the steps between their numbers)."""
     def word_rows(block: int, numbers: WordNumbers) -> Iterator[dict]:
-        words = np.array(list(numbers), object)
-        part = np.fromiter((zlib.crc32(w.encode()) % parts for w in words), np.int64, len(words))
+        words = np.array([w.encode() for w in numbers], object)
+        part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts
         order = np.argsort(part, kind="stable")
         for chosen in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
             if len(chosen):
-                yield {"block": block, "part": part[chosen[0]], "numbers": packed(chosen), "words": words[chosen]}
+                yield {"block": block, "part": part[chosen[0]], "numbers": packed(np.diff(chosen, prepend=0)),
+                       "words": zstandard.compress(GAP.join(words[chosen]))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, numbers = TaskContext.get().partitionId() << 32, 0, WordNumbers()
@@ -105,35 +110,39 @@ def blocks(docs: DataFrame, parts: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, ROWS)
         yield pa.RecordBatch.from_pylist(list(word_rows(block, numbers)), ROWS)
 
-    return docs.mapInArrow(run, "block long, doc_id long, part int, numbers binary, words array<string>")
+    return docs.mapInArrow(run, "block long, doc_id long, part int, numbers binary, words binary")
 
 
 def encode_words(words: DataFrame, ranks_path: str | None) -> DataFrame:
-    """Ids of the distinct words: for each input row, ``sizes`` (ids of each
+    """Ids of the distinct words: for each block and part, ``sizes`` (ids of each
     word) and ``ids``. Rows of one part must lie in one partition."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, table = WordCoder(ranks_path), {}
         for batch in batches:
             sizes, ids = [], []
             for row in batch.column(2).to_pylist():
-                for word in row:
+                words = zstandard.decompress(row).split(GAP)
+                for word in words:
                     if word not in table:
-                        table[word] = np.array(coder.encode(word), "<u4").tobytes()
-                found = [table[word] for word in row]
+                        table[word] = np.array(coder.encode(word.decode()), "<u4").tobytes()
+                found = [table[word] for word in words]
                 sizes.append(packed(np.fromiter(map(len, found), np.int64, len(found)) // 4))
-                ids.append(zstandard.compress(b"".join(found)))
+                ids.append(packed(np.frombuffer(b"".join(found), "<u4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())],
-                                             names=["block", "numbers", "sizes", "ids"])
+                                             names=["block", "part", "sizes", "ids"])
 
-    return words.select("block", "numbers", "words").mapInArrow(run, "block long, numbers binary, sizes binary, ids binary")
+    return words.select("block", "part", "words").mapInArrow(run, "block long, part int, sizes binary, ids binary")
 
 
 def join_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Ids of one block's texts, from the numbers and the ids of its words."""
-    def column(name: str) -> np.ndarray:
-        return np.concatenate([np.empty(0, "<u4"), *map(unpacked, words[name].to_pylist())])
+    def column(table: pa.Table, name: str) -> list[np.ndarray]:
+        return [np.empty(0, "<u4"), *map(unpacked, table.sort_by("part")[name].to_pylist())]
 
-    numbers, found, ids = column("numbers"), column("sizes").astype(np.int64), column("ids")
+    listed = pc.is_valid(texts["part"])
+    numbers = np.concatenate([np.cumsum(steps) for steps in column(texts.filter(listed), "numbers")]).astype(np.int64)
+    found, ids = np.concatenate(column(words, "sizes")).astype(np.int64), np.concatenate(column(words, "ids"))
+    texts = texts.filter(pc.invert(listed))
     size, start = np.zeros((2, len(numbers)), np.int64)
     size[numbers], start[numbers] = found, np.cumsum(found) - found
     counts, joined = [], []
@@ -162,9 +171,9 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
     # Stored by block, the texts needn't be shuffled to meet their words' ids.
     (blocks(docs.select(F.col(id_col).cast("long"), F.col(text_col)), parts)
      .write.bucketBy(parts, "block").option("path", path).saveAsTable(name))
-    texts, words = (spark.table(name).where(rule) for rule in ("part IS NULL", "part IS NOT NULL"))
-    ids = encode_words(words.repartition(parts, "part"), ranks_path)
-    return (texts.select("block", "doc_id", "numbers").groupBy("block").cogroup(ids.groupBy("block"))
+    stored = spark.table(name)
+    ids = encode_words(stored.where("part IS NOT NULL").repartition(parts, "part"), ranks_path)
+    return (stored.select("block", "doc_id", "part", "numbers").groupBy("block").cogroup(ids.groupBy("block"))
             .applyInArrow(join_ids, "doc_id long, n_tokens long, ids binary").withColumnRenamed("doc_id", id_col))
 
 
