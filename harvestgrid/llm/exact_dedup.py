@@ -76,7 +76,8 @@ def distinct_texts(docs: DataFrame, index: str, buckets: int,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is new to the index, one for each text,
     with their own columns. Rows without an id stay, one for each text."""
-    gone = deduplicate(docs, index, buckets, id_col, text_col).where("not kept").select(id_col).distinct()
     digest = free_name(docs, "digest")
-    return (docs.withColumn(digest, F.sha2(normalized(text_col), 256)).join(gone.hint("merge"), id_col, "left_anti")
+    gone = (deduplicate(docs, index, buckets, id_col, text_col).where("not kept")
+            .select(id_col, F.col("text_sha256").alias(digest)).distinct())
+    return (docs.withColumn(digest, F.sha2(normalized(text_col), 256)).join(gone.hint("merge"), [id_col, digest], "left_anti")
             .dropDuplicates([id_col, digest]).select(docs.columns))

@@ -13,11 +13,10 @@ places, and every document finds its place in it by its rank, in parallel.
 
 from __future__ import annotations
 
-import base64
 import bisect
-import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,31 +24,46 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestgrid.llm.byte_pairs import SPACE, SPLIT, read_ranks
 from harvestgrid.llm.stages import run_folder, stage
 from harvestgrid.session import ship_package
 
-#: How the vocabulary splits text before merging bytes.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TEXT_END = "<|endoftext|>"
+LONG_BLANK = re.compile(f"[{SPACE}]{{10000,}}")
 SEPARATOR_ID = 2
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
 
 
-def byte_encoder(ranks_path: str):
-    """An encoder for a byte-level vocabulary of ranks, one base64 token a line."""
+def byte_encoder(ranks_path: str | None) -> Callable[[str], list[int]]:
+    """An encoder for a byte-level vocabulary of ranks, one base64 token a line.
+
+    White space before a word, but for its last character, is one match of the
+    split pattern. The pattern's search fails on very long runs, so these are
+    encoded by themselves.
+    """
     import tiktoken
 
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = read_ranks(ranks_path)
     coder = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
-    return lambda text: coder.encode(text, allowed_special="all")
+    whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, start = [], 0
+        for run in LONG_BLANK.finditer(text):
+            word_follows = run.end() < len(text) and not text.startswith(TEXT_END, run.end())
+            ids += coder.encode(text[start:run.start()], allowed_special="all")
+            start = run.end() - word_follows
+            ids += whole.encode_ordinary(text[run.start():start])
+        return ids + coder.encode(text[start:], allowed_special="all")
+
+    return encode
 
 
 def tokenized_pieces(docs: DataFrame, ranks_path: str | None, capacity: int, id_col: str, text_col: str) -> DataFrame:
     """One row per piece; ``task`` and ``place`` number the pieces of a length
     within the task that made them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_encoder(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        encode = byte_encoder(ranks_path)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from harvestgrid.llm import exact_dedup, packing
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, kept boolean, quality_score double, "
           "digest string, spans string, component_id long")
@@ -55,3 +57,18 @@ def test_run_equals_its_stages_and_takes_an_empty_table(spark, folder, tmp_path)
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    docs = spark.createDataFrame([(1, "A"), (2, "A"), (2, "B"), (2, "B"), (None, "C")], "doc_id long, text string")
+    kept = exact_dedup.distinct_texts(docs, exact_dedup.new_index(spark, 2), 2)
+    assert sorted(r["text"] for r in kept.collect()) == ["A", "B", "C"]
+
+
+def test_very_long_white_space_is_encoded_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.byte_encoder(None)
+    for text in (f"a{' ' * 2_000_000}b", f"a{chr(10) * 20_001}b {' ' * 20_000}", f"{' ' * 20_000}<|endoftext|> c"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
