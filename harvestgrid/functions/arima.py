@@ -5,13 +5,14 @@ series and candidate orders. The likelihood of the d-times differenced
 series comes from a Kalman filter with the stationary initial covariance;
 sigma^2 is concentrated out. AR and MA polynomials are parameterised by
 partial autocorrelations (Jones 1980), so every candidate is stationary and
-invertible. No SciPy is needed: the optimiser is BFGS with central
-differences and a backtracking line search.
+invertible. The fits of all prefixes and starting points of a series are
+optimised together, as rows of NumPy arrays.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cache
 from itertools import product
@@ -19,6 +20,8 @@ from itertools import product
 import numpy as np
 
 LOG2PI = math.log(2 * math.pi)
+#: Beyond it tanh is so close to 1 that a model counts as outside the stationary region.
+EDGE = 9.0
 
 
 def difference(x: np.ndarray, d: int) -> np.ndarray:
@@ -30,10 +33,11 @@ def difference(x: np.ndarray, d: int) -> np.ndarray:
 
 def pacf_to_poly(r: np.ndarray) -> np.ndarray:
     """AR coefficients phi (x_t = sum phi_i x_{t-i} + e_t) from partial
-    autocorrelations in (-1, 1), by the Durbin-Levinson recursion."""
-    phi = np.zeros(0)
+    autocorrelations in (-1, 1), by the Durbin-Levinson recursion. Further
+    axes of ``r`` hold separate models."""
+    phi = np.zeros((0, *r.shape[1:]))
     for k, rk in enumerate(r):
-        new = np.empty(k + 1)
+        new = np.empty((k + 1, *r.shape[1:]))
         new[:k] = phi - rk * phi[::-1]
         new[k] = rk
         phi = new
@@ -41,9 +45,8 @@ def pacf_to_poly(r: np.ndarray) -> np.ndarray:
 
 
 def _transform(u: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    phi = pacf_to_poly(np.tanh(u[:p]))
-    theta = -pacf_to_poly(np.tanh(u[p:p + q]))
-    return phi, theta
+    """AR and MA coefficients of many models, a row of ``u`` for each."""
+    return pacf_to_poly(np.tanh(u.T[:p])).T, -pacf_to_poly(np.tanh(u.T[p:p + q])).T
 
 
 def _state_space(phi: np.ndarray, theta: np.ndarray):
@@ -112,9 +115,9 @@ def concentrated_loglik(w: np.ndarray, phi, theta, mu) -> tuple[float, float]:
     return ll, sigma2
 
 
-def grid_logliks(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Concentrated log-likelihood of a zero-mean series under many ARMA
-    models at once; ``phi`` and ``theta`` have a row for each model."""
+def prefix_logliks(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, mu: np.ndarray | float = 0.0) -> np.ndarray:
+    """Concentrated log-likelihoods of many ARMA models (``phi`` and ``theta``
+    have a row for each) on every prefix of a series: row i is for i + 1 values."""
     models, p = phi.shape
     q = theta.shape[1]
     r = max(p, q + 1)
@@ -127,90 +130,96 @@ def grid_logliks(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarra
     # the stationary covariance P = T P T' + noise, as a linear system
     system = np.eye(r * r) - np.einsum("mij,mkl->mikjl", t, t).reshape(models, r * r, r * r)
     cov = np.linalg.solve(system, noise.reshape(models, r * r, 1)).reshape(models, r, r)
-    state = np.zeros((models, r))
-    squares, logs = np.zeros(models), np.zeros(models)
-    for value in w:
-        f = np.maximum(cov[:, 0, 0], 1e-12)
-        error = value - state[:, 0]
-        squares += error * error / f
-        logs += np.log(f)
-        gain = cov[:, :, 0] / f[:, None]
-        state = np.einsum("mij,mj->mi", t, state + gain * error[:, None])
-        cov = t @ (cov - gain[:, :, None] * cov[:, None, 0, :]) @ t.transpose(0, 2, 1) + noise
-    n = len(w)
-    return -0.5 * n * (LOG2PI + np.log(squares / n) + 1) - 0.5 * logs
+    # From here on the models are the last axis. An observation leaves no doubt about
+    # the first component of the state, so the next covariance is that of the others, moved up.
+    cov, noise, state = (np.ascontiguousarray(np.moveaxis(x, 0, -1)) for x in (cov, noise, np.zeros((models, r))))
+    lags = np.ascontiguousarray(t[:, :, 0].T)
+    errors, spreads = np.empty((2, len(w), models))
+    for i, value in enumerate(w):
+        spreads[i] = f = np.maximum(cov[0, 0], 1e-12)
+        errors[i] = error = value - mu - state[0]
+        gain = cov[1:, 0] / f
+        moved = state[1:] + gain * error
+        state = lags * (state[0] + error)
+        state[:-1] += moved
+        rest = cov[1:, 1:] - gain[:, None] * cov[0, 1:]
+        cov = noise.copy()
+        cov[:-1, :-1] += rest
+    n = np.arange(1, len(w) + 1)[:, None]
+    with np.errstate(divide="ignore"):
+        scale = np.log(np.cumsum(errors**2 / spreads, axis=0) / n)
+    return -0.5 * n * (LOG2PI + scale + 1) - 0.5 * np.cumsum(np.log(spreads), axis=0)
 
 
 @cache
-def model_grid(p: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(points, ar, ma) of a coarse grid over all stationary, invertible models."""
-    grid = np.array(list(product((-2.5, -1.0, -0.3, 0.3, 1.0, 2.5), repeat=p + q)))
-    pairs = [_transform(z, p, q) for z in grid]
-    return grid, np.array([a for a, _ in pairs]), np.array([b for _, b in pairs])
-
-
-def likely_starts(w: np.ndarray, p: int, q: int) -> list[tuple[np.ndarray, float]]:
-    """Starting points in separate regions of the grid with their
-    log-likelihoods, the likeliest first; twice as many for each coefficient more."""
-    number = 3 * 2 ** (p + q - 2)
-    grid, phi, theta = model_grid(p, q)
-    logliks = np.nan_to_num(grid_logliks(w, phi, theta), nan=-np.inf)
-    out: list[tuple[np.ndarray, float]] = []
-    for i in np.argsort(-logliks, kind="stable"):
-        if all(np.abs(grid[i] - z).max() > 1.0 for z, _ in out):
-            out.append((grid[i], float(logliks[i])))
+def model_grid(p: int, q: int) -> np.ndarray:
+    """A coarse grid of points over all stationary, invertible models."""
+    return np.array(list(product((-2.5, -1.0, -0.3, 0.3, 1.0, 2.5), repeat=p + q)))
+
+
+def likely_starts(logliks: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """The likeliest points of the grid in separate regions; twice as many for
+    each coefficient more."""
+    number = 3 * 2 ** (grid.shape[1] - 2)
+    out: list[np.ndarray] = []
+    for i in np.argsort(-np.nan_to_num(logliks, nan=-np.inf), kind="stable"):
+        if all(np.abs(grid[i] - z).max() > 1.0 for z in out):
+            out.append(grid[i])
             if len(out) == number:
                 break
-    return out
-
-
-def bfgs(f, x0: np.ndarray, max_iter: int = 200, gtol: float = 1e-8, h: float = 1e-6):
-    """Minimise f from x0 (central-difference gradients)."""
-    x = np.array(x0, dtype=float)
-    k = len(x)
-
-    def grad(z):
-        g = np.empty(k)
-        for i in range(k):
-            e = np.zeros(k)
-            e[i] = h * max(1.0, abs(z[i]))
-            g[i] = (f(z + e) - f(z - e)) / (2 * e[i])
-        return g
-
-    fx = f(x)
-    if k == 0 or not math.isfinite(fx):
-        return x, fx
-    g = grad(x)
-    hinv = np.eye(k)
-    for _ in range(max_iter):
-        d = -hinv @ g
-        slope = float(g @ d)
-        if slope >= 0:
-            hinv = np.eye(k)
-            d = -g
-            slope = float(g @ d)
-        step = 1.0
-        while True:
-            xn = x + step * d
-            fn = f(xn)
-            if math.isfinite(fn) and fn <= fx + 1e-4 * step * slope:
-                break
-            step *= 0.5
-            if step < 1e-12:
-                return x, fx
-        gn = grad(xn)
-        s = xn - x
-        y = gn - g
-        sy = float(s @ y)
-        if sy > 1e-16:
-            rho = 1.0 / sy
-            i_m = np.eye(k)
-            hinv = (i_m - rho * np.outer(s, y)) @ hinv @ (i_m - rho * np.outer(y, s)) + rho * np.outer(s, s)
-        done = abs(fx - fn) <= 1e-14 * (1 + abs(fx)) or np.max(np.abs(gn)) < gtol
-        x, fx, g = xn, fn, gn
-        if done:
-            break
-    return x, fx
+    return np.array(out)
+
+
+def minimise(f: Callable[[np.ndarray, np.ndarray], np.ndarray], points: np.ndarray,
+             tolerance: float = 1e-12, h: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
+    """Minima near many ``points`` at once (BFGS), and the values there.
+
+    ``f(points, which)`` gives a value for each point; ``which`` says which of
+    the starting points it descends from. A search ends when a step improves
+    the value by less than ``tolerance``, however many steps that takes."""
+    z = np.array(points, dtype=float)
+    number, k = z.shape
+    value = f(z, np.arange(number))
+    if k == 0:
+        return z, value
+
+    def gradient(at: np.ndarray, which: np.ndarray) -> np.ndarray:
+        move = h * np.maximum(1.0, np.abs(at))
+        shift = move[:, :, None] * np.eye(k)
+        both = np.concatenate([at[:, None] + shift, at[:, None] - shift], axis=1).reshape(-1, k)
+        found = f(both, np.repeat(which, 2 * k)).reshape(-1, 2, k)
+        return np.nan_to_num((found[:, 0] - found[:, 1]) / (2 * move), nan=0.0, posinf=0.0, neginf=0.0)
+
+    live = np.flatnonzero(np.isfinite(value))
+    slope, inverse = np.zeros((number, k)), np.tile(np.eye(k), (number, 1, 1))
+    with np.errstate(invalid="ignore"):
+        slope[live] = gradient(z[live], live)
+        while len(live):
+            way = -(inverse[live] @ slope[live][:, :, None])[:, :, 0]
+            uphill = (way * slope[live]).sum(axis=1) >= 0
+            inverse[live[uphill]], way[uphill] = np.eye(k), -slope[live[uphill]]
+            gain = 1e-4 * (way * slope[live]).sum(axis=1)
+            step, trial, reached = 1.0, z[live], value[live]
+            left = np.arange(len(live))
+            while len(left) and step > 1e-12:
+                tried = z[live[left]] + step * way[left]
+                found = f(tried, live[left])
+                good = found <= value[live[left]] + step * gain[left]
+                trial[left[good]], reached[left[good]] = tried[good], found[good]
+                left, step = left[~good], step / 2
+            moved = np.setdiff1d(np.arange(len(live)), left)
+            live, trial, reached = live[moved], trial[moved], reached[moved]
+            after = gradient(trial, live)
+            s, y = trial - z[live], after - slope[live]
+            sy = (s * y).sum(axis=1)
+            curved = sy > 1e-16
+            s, y, rho = s[curved], y[curved], 1 / sy[curved, None, None]
+            turn = np.eye(k) - rho * s[:, :, None] * y[:, None, :]
+            inverse[live[curved]] = turn @ inverse[live[curved]] @ turn.transpose(0, 2, 1) + rho * s[:, :, None] * s[:, None, :]
+            done = value[live] - reached <= tolerance * (1 + np.abs(reached))
+            z[live], value[live], slope[live] = trial, reached, after
+            live = live[~done]
+    return z, value
 
 
 @dataclass
@@ -226,7 +235,6 @@ class ArimaFit:
     sigma2: float = math.nan
     loglik: float = math.nan
     nobs: int = 0
-    u: np.ndarray | None = None
 
     @property
     def n_params(self) -> int:
@@ -252,57 +260,60 @@ class ArimaFit:
         return out
 
 
-def fit_arima(x: np.ndarray, p: int, d: int, q: int, drift: bool = False,
-              start: np.ndarray | None = None) -> ArimaFit:
-    """Exact maximum-likelihood ARIMA fit of one series."""
+def fit_prefixes(x: np.ndarray, lengths: Sequence[int], p: int, d: int, q: int, drift: bool = False) -> list[ArimaFit]:
+    """Exact maximum-likelihood fits of the first ``lengths`` points of a series.
+
+    All fits run at once, each from several starts: with more than one
+    coefficient the likelihood has several maxima."""
     w = difference(np.asarray(x, dtype=float), d)
-    n = len(w)
-    fit = ArimaFit(p, d, q, drift, ok=False, nobs=n)
-    if n < max(2, p + q + (1 if drift else 0) + 1) or not np.all(np.isfinite(w)):
-        return fit
-    mean0 = float(np.mean(w)) if drift else 0.0
-
-    def unpack(z):
-        phi, theta = _transform(z[:p + q], p, q)
-        mu = z[p + q] if drift else 0.0
-        return phi, theta, mu
-
-    def objective(z):
-        if np.any(np.abs(z[:p + q]) > 20):
-            return math.inf
-        phi, theta, mu = unpack(z)
-        ll, _ = concentrated_loglik(w, phi, theta, mu)
-        return -ll / n if math.isfinite(ll) else math.inf
-
-    tail = [mean0] if drift else []
-    starts = [np.r_[np.zeros(p + q), tail]]
-    if start is not None and len(start) == p + q + (1 if drift else 0):
-        starts = [np.array(start, dtype=float)]
-    elif p + q >= 1:
-        starts.append(np.r_[np.full(p, 0.3), np.full(q, -0.3), tail])
-    # With several coefficients the likelihood has several maxima. A first fit
-    # tries the likeliest regions; a refit only those already likelier than it.
-    regions = likely_starts(w - mean0, p, q) if p + q > 1 else []
-    starts += [np.r_[z, tail] for z, _ in regions]
-    known = len(starts) - len(regions)
-    best = None
-    for i, s0 in enumerate(starts):
-        if start is not None and i >= known and best is not None and regions[i - known][1] <= -best[1] * n:
-            break
-        try:
-            z, fz = bfgs(objective, s0)
-        except (FloatingPointError, np.linalg.LinAlgError, ValueError):
-            continue
-        if math.isfinite(fz) and (best is None or fz < best[1] - 1e-12):
-            best = (z, fz)
-    if best is None:
-        return fit
-    z = best[0]
-    phi, theta, mu = unpack(z)
-    ll, sigma2 = concentrated_loglik(w, phi, theta, mu)
-    if not math.isfinite(ll):
-        return fit
-    return ArimaFit(p, d, q, drift, True, phi, theta, float(mu), sigma2, ll, n, z)
+    sizes = [n - d for n in lengths]
+    fits = [ArimaFit(p, d, q, drift, ok=False, nobs=max(0, n)) for n in sizes]
+    usable = [i for i, n in enumerate(sizes) if n >= max(2, p + q + int(drift) + 1) and np.all(np.isfinite(w[:n]))]
+    if not usable:
+        return fits
+    w = w[:max(sizes[i] for i in usable)]
+    starts = [np.zeros(p + q)]
+    if p + q:
+        starts.append(np.r_[np.full(p, 0.3), np.full(q, -0.3)])
+    if p + q > 1:
+        grid = model_grid(p, q)
+        known = prefix_logliks(w - w.mean() * drift, *_transform(grid, p, q))
+    points, size, of = [], [], []
+    for i in usable:
+        regions = list(likely_starts(known[sizes[i] - 1], grid)) if p + q > 1 else []
+        for start in starts + regions:
+            points.append(np.r_[start, [w[:sizes[i]].mean()] * drift])
+            size.append(sizes[i])
+            of.append(i)
+    size, of = np.array(size), np.array(of)
+
+    def objective(z: np.ndarray, which: np.ndarray) -> np.ndarray:
+        out = np.full(len(z), np.inf)
+        inside = np.flatnonzero((np.abs(z[:, :p + q]) <= EDGE).all(axis=1))
+        z, n = z[inside], size[which[inside]]
+        logliks = prefix_logliks(w, *_transform(z, p, q), z[:, p + q] if drift else 0.0)[n - 1, np.arange(len(z))]
+        out[inside] = np.where(np.isfinite(logliks), -logliks / n, np.inf)
+        return out
+
+    # A rough search from every start; only those that may still win are finished.
+    found, value = minimise(objective, np.array(points).reshape(len(points), -1), tolerance=1e-7)
+    lowest = np.full(len(fits), np.inf)
+    np.minimum.at(lowest, of, value)
+    close = np.flatnonzero(value <= lowest[of] + 1e-5)
+    found[close], value[close] = minimise(lambda z, which: objective(z, close[which]), found[close])
+    for i in usable:
+        best = np.flatnonzero(of == i)[np.argmin(value[of == i])]
+        phi, theta = (c[0] for c in _transform(found[best:best + 1], p, q))
+        mu = float(found[best, p + q]) if drift else 0.0
+        loglik, sigma2 = concentrated_loglik(w[:sizes[i]], phi, theta, mu)
+        if math.isfinite(value[best]) and math.isfinite(loglik):
+            fits[i] = ArimaFit(p, d, q, drift, True, phi, theta, mu, sigma2, loglik, sizes[i])
+    return fits
+
+
+def fit_arima(x: np.ndarray, p: int, d: int, q: int, drift: bool = False) -> ArimaFit:
+    """Exact maximum-likelihood ARIMA fit of one series."""
+    return fit_prefixes(x, [len(x)], p, d, q, drift)[0]
 
 
 def standard_errors(x: np.ndarray, fit: ArimaFit, step: float = 1e-4) -> np.ndarray:

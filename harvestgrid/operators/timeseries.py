@@ -325,22 +325,12 @@ def arima_holdout(series: DataFrame, keys: list[str], order=(0, 1, 1), drift: bo
 
 
 def _walk(x: np.ndarray, p: int, d: int, q: int, drift: bool, fraction: float):
-    """One-step forecasts of points floor(fraction*n).. refitted on all
-    earlier points (warm-started from the previous origin's optimum)."""
-    n = len(x)
-    m = int(math.floor(fraction * n))
-    preds, ok, start = [], True, None
-    for i in range(m, n):
-        fit = ar.fit_arima(x[:i], p, d, q, drift, start=start)
-        if not fit.ok:
-            ok = False
-            preds.append(math.nan)
-            start = None
-            continue
-        start = fit.u
-        mean, _ = ar.forecast(x[:i], fit, 1)
-        preds.append(float(mean[0]))
-    return m, np.array(preds), ok
+    """One-step forecasts of points floor(fraction*n).. refitted on all earlier
+    points, and the fit on the whole series."""
+    m = int(math.floor(fraction * len(x)))
+    *fits, full = ar.fit_prefixes(x, range(m, len(x) + 1), p, d, q, drift)
+    preds = [float(ar.forecast(x[:i], fit, 1)[0][0]) if fit.ok else math.nan for i, fit in enumerate(fits, m)]
+    return m, np.array(preds), full
 
 
 def arima_walk_forward(series: DataFrame, keys: list[str], order=(0, 1, 1),
@@ -379,9 +369,8 @@ def arima_order_search(series: DataFrame, keys: list[str], p_values=(0, 1, 2),
     def per_candidate(pdf):
         _, x = _series_arrays(pdf)
         p, d, q = int(pdf["p"].iloc[0]), int(pdf["d"].iloc[0]), int(pdf["q"].iloc[0])
-        full = ar.fit_arima(x, p, d, q, False)
-        m, preds, ok = _walk(x, p, d, q, False, fraction)
-        ok = ok and full.ok and len(preds) > 0 and np.all(np.isfinite(preds))
+        m, preds, full = _walk(x, p, d, q, False, fraction)
+        ok = full.ok and len(preds) > 0 and np.all(np.isfinite(preds))
         row = {**{k: pdf[k].iloc[0] for k in keys}, "p": p, "d": d, "q": q,
                "status": "ok" if ok else "failed",
                "mse": float(np.mean((x[m:] - preds) ** 2)) if ok else None,
