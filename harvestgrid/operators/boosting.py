@@ -96,7 +96,7 @@ def bin_edges(train: DataFrame, features: list[str], bins: int = 64) -> dict[str
             for i, f in enumerate(features)}
 
 
-def _bin(feature: str, edges: list[float]) -> Column:
+def bin_of(feature: str, edges: list[float]) -> Column:
     x = F.col(f"`{feature}`")
     if not edges:
         return F.lit(0)
@@ -152,7 +152,7 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
     rows = design.select(
         *[F.col(f"`{c}`") for c in keys], F.col(fit_col).alias("part"),
         F.col(f"`{target}`").cast("double").alias("y"),
-        F.array(*[_bin(f, edges[f]) for f in features]).alias("b"),
+        F.array(*[bin_of(f, edges[f]) for f in features]).alias("b"),
         F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("cand"),
     ).withColumn("margin", F.lit(base)).checkpoint()
 

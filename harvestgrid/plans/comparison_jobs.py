@@ -1,0 +1,125 @@
+"""Boosted trees tuned over wide grids, beside the linear and logistic models of
+yield, and estimates from the saved model where no yield was published."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from harvestgrid.functions.parsing import name_key
+from harvestgrid.operators import panel, transforms, tree_search
+from harvestgrid.operators.boosting import BoostParams
+from harvestgrid.plans.boosting_jobs import KEYS, with_validation
+from harvestgrid.plans.model_jobs import PanelModels, level_column
+from harvestgrid.plans.study import DEFAULT_ITEM
+
+
+def steps(first: int, last: int, per_unit: int) -> list[float]:
+    """first / per_unit to last / per_unit, both included."""
+    return [i / per_unit for i in range(first, last + 1)]
+
+
+REGRESSOR = (BoostParams(trees=10, depth=6), [
+    ("rate", steps(1, 99, 100) + steps(9000, 9999, 10000)), ("trees", list(range(6, 20))),
+    ("min_child_weight", list(range(1, 10))), ("reg_alpha", [0, 1e-5, 1e-4, 0.1, 0.5])])
+CLASSIFIER = (BoostParams(trees=100, depth=6), [
+    ("rate", steps(20, 99, 100) + steps(700, 999, 1000)), ("depth", [2, 3, 4, 5, 6, 10]),
+    ("trees", [50, 100, 200, 500, 1000]), ("min_child_weight", [1, 3, 6, 8]), ("gamma", steps(0, 4, 10)),
+    ("reg_alpha", [1e-5, 0.01, 0.1, 1, 100])])
+
+
+class ModelComparison:
+    """Searches, saved models and scores over the panel of one measure."""
+
+    def __init__(self, spark: SparkSession, root: str, item: str = DEFAULT_ITEM):
+        self.spark = spark
+        self.models = PanelModels(spark, root, item)
+        self.store = self.models.store
+
+    @cached_property
+    def features(self) -> list[str]:
+        """Those that the L1 model keeps; all if it keeps none."""
+        kept = [r["feature"] for r in self.models.selected_features().where("kept").collect()]
+        return kept or self.models.features
+
+    def design(self, name: str) -> tuple[DataFrame, str, str]:
+        """Rows, target and loss of the regressor or the classifier."""
+        if name == "boosted_regressor":
+            return self.models.design, panel.TARGET, "squared"
+        return self.models.label_design, "label", "logistic"
+
+    def model(self, name: str) -> DataFrame:
+        """The tuned model's nodes. The search never sees the test rows: it picks
+        by each state's last training years. The scores of all values are kept as
+        the table ``<name>_candidates``."""
+        start, stages = REGRESSOR if name == "boosted_regressor" else CLASSIFIER
+        rows, target, loss = self.design(name)
+
+        def build() -> DataFrame:
+            seen = with_validation(rows).where("part <> 'test'")
+            found, scores = tree_search.staged_search(
+                tree_search.TreeData(seen, self.features, target, loss, "fit"), start, stages)
+            self.store.stage(f"{name}_candidates", lambda: scores)
+            return tree_search.TreeData(rows.withColumn("part", F.col("split")), self.features, target, loss, "train").fit(found)
+
+        return self.store.stage(f"{name}_model", build)
+
+    def predictions(self, name: str) -> DataFrame:
+        """Every design row's prediction by the saved model: the transformed
+        yield, or the probability of a rise."""
+        def build() -> DataFrame:
+            rows, target, loss = self.design(name)
+            margin = F.col("margin") if loss == "squared" else 1 / (1 + F.exp(-F.col("margin")))
+            return (tree_search.score_rows(rows, KEYS, self.model(name), self.features)
+                    .join(rows.select(*KEYS, "split", F.col(target).cast("double").alias("actual")), KEYS)
+                    .select(*KEYS, "split", "actual", margin.alias("prediction")))
+
+        return self.store.stage(f"{name}_predictions", build)
+
+    def comparison(self) -> DataFrame:
+        """One row for each model: its error or accuracy on train and test rows."""
+        def scored(made: DataFrame, name: str, metric: str) -> DataFrame:
+            error = (F.sqrt if metric == "rmse" else lambda c: c)
+            value = F.pow(F.col("actual") - F.col("prediction"), 2) if metric == "rmse" else (
+                (F.col("prediction") > 0.5) == (F.col("actual") == 1)).cast("double")
+            split = {s: F.col("split") == s for s in ("train", "test")}
+            return made.agg(*[F.count_if(rule).alias(f"n_{s}") for s, rule in split.items()],
+                            *[error(F.avg(F.when(rule, value))).alias(f"score_{s}") for s, rule in split.items()]
+                            ).select(F.lit(name).alias("model"), F.lit(metric).alias("metric"), "n_train", "n_test", "score_train", "score_test")
+
+        def build() -> DataFrame:
+            counts = self.models.design.agg(*[F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "test")])
+            linear = self.models.leaderboard().join(F.broadcast(counts)).select(  # one row of counts
+                "model", F.lit("rmse").alias("metric"), "n_train", "n_test", F.col("rmse_train").alias("score_train"), F.col("rmse_test").alias("score_test"))
+            logistic = self.models.logistic().select("split", F.col("label").alias("actual"), F.col("probability").alias("prediction"))
+            return (linear.union(scored(self.predictions("boosted_regressor"), "boosted_regressor", "rmse"))
+                    .union(scored(logistic, "logistic", "accuracy"))
+                    .union(scored(self.predictions("boosted_classifier"), "boosted_classifier", "accuracy")))
+
+        return self.store.stage("yield_model_comparison", build)
+
+    def unpublished_estimates(self) -> DataFrame:
+        """Each region's departure from trend, in the survey's unit, for the years
+        without a published yield."""
+        study, params = self.models.study, self.models.power_params
+        regions = study.region_climate.groupBy("geoid", "name", "time").pivot("variable", panel.STUDY_INDICATORS).agg(F.first("mean_value"))
+        published = study.yields.select(name_key(F.col("state")).alias("key"), "time").distinct()
+        open_rows = regions.withColumn("key", name_key(F.col("name"))).join(published, ["key", "time"], "left_anti")
+        rows = transforms.apply_power(open_rows, params, panel.STUDY_INDICATORS).select("*", *[
+            (F.col("key") == name_key(F.lit(v))).cast("double").alias(level_column(v)) for v in self.models.levels])
+        scale = params.where(F.col("column_name") == panel.TARGET).select("lambda", "mean", "sd").first()
+        margins = tree_search.score_rows(rows, ["geoid", "name", "time"], self.model("boosted_regressor"), self.features)
+        if scale is None or scale["lambda"] is None:
+            return margins.select("geoid", "name", "time", F.lit(None).cast("double").alias("departure"))
+        departure = transforms.psi_inverse(F.col("margin") * scale["sd"] + scale["mean"], F.lit(scale["lambda"]))
+        return margins.select("geoid", "name", "time", F.when(~F.isnan(departure), departure).alias("departure"))
+
+
+def yield_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return ModelComparison(spark, root).comparison()
+
+
+def unpublished_yield_estimates(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
+    return ModelComparison(spark, root, item).unpublished_estimates()
