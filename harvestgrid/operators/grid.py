@@ -10,11 +10,14 @@ raw grid crosses the network exactly once.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = ["variable", "lat", "lon"]
 POSITION = ["variable", "time", "lat", "lon"]
+COORDINATES = ["time", "lat", "lon"]
 
 # Aggregate names searched for in cell_methods, in priority order.
 METHOD_ORDER = ["mean", "maximum", "minimum", "sum"]
@@ -260,25 +263,60 @@ def ingest_wide(indicators: DataFrame, catalog: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("variable") == n, F.col("value"))).alias(n) for n in names])
 
 
-def merge_grids(left: DataFrame, right: DataFrame,
-                on: tuple[str, ...] = ("time", "lat", "lon")) -> DataFrame:
-    """Outer combination of two cubes on their coordinates."""
-    return left.join(right, list(on), "full")
-
-
-def align_to_year_start(cube: DataFrame) -> DataFrame:
-    """Restamp every step to 1 January of its year, e.g. July-dated annual
-    values, so that they join with the rest of the annual cube."""
-    return cube.withColumn("time", F.trunc("time", "year"))
-
-
-def flatten_slab(slabs: DataFrame, lat0: float, lon0: float, res: float,
-                 n_lon: int) -> DataFrame:
-    """Rows from dense slabs: input (variable, time, values array) in
-    row-major (lat, lon) order from (lat0, lon0); output long form."""
-    exploded = slabs.select("variable", "time", F.posexplode("values").alias("k", "value"))
-    return exploded.select(
-        "variable", "time",
-        (F.lit(lat0) + F.floor(F.col("k") / n_lon) * res).alias("lat"),
-        (F.lit(lon0) + (F.col("k") % n_lon) * res).alias("lon"),
-        F.nanvl("value", F.lit(None).cast("double")).alias("value"))
+def save_cube(cube: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Write a cube (a row for each time, lat and lon) as the table ``name``,
+    bucketed and sorted by ``place``, its coordinates as text. Spark compares
+    numbers with a fraction by another form than it stores, which would cost a
+    shuffle in every join."""
+    place = F.concat_ws(" ", "time", *[(F.col(c) + 0.0).cast("string") for c in ("lat", "lon")])
+    (cube.withColumn("place", place).repartition(buckets, "place")
+     .write.bucketBy(buckets, "place").sortBy("place").option("path", path).saveAsTable(name))
+    return cube.sparkSession.table(name)
+
+
+def merge_grids(cubes: list[DataFrame]) -> DataFrame:
+    """Outer join of saved cubes on time, lat and lon. The first two, saved with
+    the same number of buckets, are joined as they lie, without a shuffle."""
+    def merge(left: DataFrame, right: DataFrame) -> DataFrame:
+        both = left.alias("l").hint("merge").join(right.alias("r"), "place", "full")
+        values = [F.col(f"{side}.`{c}`") for side, df in (("l", left), ("r", right)) for c in df.columns if c not in ("place", *COORDINATES)]
+        return both.select("place", *[F.coalesce(f"l.{c}", f"r.{c}").alias(c) for c in COORDINATES], *values)
+
+    return functools.reduce(merge, cubes).drop("place")
+
+
+def save_by_cell(cube: DataFrame, path: str) -> DataFrame:
+    """Write a cube so that each file holds one stretch of the grid, sorted by
+    cell. A query for a small box then skips most files and row groups."""
+    cube.repartitionByRange("lat", "lon").sortWithinPartitions("lat", "lon", "time").write.parquet(path)
+    return cube.sparkSession.read.schema(cube.schema).parquet(path)
+
+
+def to_slabs(indicators: DataFrame) -> DataFrame:
+    """One dense record for each variable and time: its axes ``lats`` and
+    ``lons`` (ascending) and ``values`` for every pair of them, by lat, then lon.
+    Positions without a value are NULL; copies count once."""
+    axes = indicators.groupBy("variable").agg(*[F.sort_array(F.collect_set(c)).alias(f"{c}s") for c in ("lat", "lon")])
+    cells = indicators.groupBy(*POSITION).agg(F.max(F.nanvl("value", F.lit(None).cast("double"))).alias("value"))
+    # An axis has at most a few thousand places, whatever the number of rows.
+    place = (F.array_position("lats", F.col("lat")) - 1) * F.size("lons") + F.array_position("lons", F.col("lon")) - 1
+    rows = cells.join(axes, "variable").groupBy("variable", "time", "lats", "lons").agg(
+        F.sort_array(F.collect_list(F.struct(place.alias("place"), "value"))).alias("cells"))
+
+    def after_gap(cell: Column, i: Column) -> Column:
+        before = F.when(i == 0, -1).otherwise(F.get(F.col("cells"), i - 1)["place"])
+        return F.concat(F.array_repeat(F.lit(None).cast("double"), (cell["place"] - before - 1).cast("int")), F.array(cell["value"]))
+
+    rest = F.size("lats") * F.size("lons") - 1 - F.element_at("cells", -1)["place"]
+    return rows.select("variable", "time", "lats", "lons", F.concat(
+        F.flatten(F.transform("cells", after_gap)), F.array_repeat(F.lit(None).cast("double"), rest.cast("int"))).alias("values"))
+
+
+def from_slabs(slabs: DataFrame) -> DataFrame:
+    """Long rows of dense records; coordinates follow from a value's position.
+    Missing values give no row. Other columns are kept."""
+    own = [c for c in slabs.columns if c not in ("lats", "lons", "values")]
+    value = F.nanvl("value", F.lit(None).cast("double"))
+    return (slabs.select(*own, "lats", "lons", F.posexplode("values").alias("place", "value")).where(value.isNotNull())
+            .select(*own, F.get("lats", F.floor(F.col("place") / F.size("lons")).cast("int")).alias("lat"),
+                    F.get("lons", F.col("place") % F.size("lons")).alias("lon"), "value"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +65,11 @@ def workspace(spark: SparkSession) -> str:
     return (jdir.get() if jdir.isDefined() else _LOCAL_DIRS[key]).rstrip("/")
 
 
+def fresh_folder(spark: SparkSession, job: str) -> str:
+    """A new folder name for one run of ``job`` in the shared folder."""
+    return f"{workspace(spark)}/{job}-{uuid.uuid4().hex}"
+
+
 _SHIPPED: set[int] = set()
 
 

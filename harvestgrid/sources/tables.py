@@ -7,6 +7,7 @@ columns and row groups a plan needs.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,29 +119,40 @@ def read_regions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REGION_SCHEMA).parquet(path)
 
 
-def read_regions_geojson(spark: SparkSession, path: str,
-                         id_field: str = "GEOID", code_field: str = "STATEFP",
-                         name_field: str = "NAME") -> DataFrame:
-    """Region outlines from a GeoJSON FeatureCollection (one file per line
-    or multi-line), Polygon and MultiPolygon alike, into the ``rings`` form."""
-    raw = spark.read.option("multiLine", True).json(path)
-    feats = raw.select(F.explode("features").alias("f"))
-    geom = F.col("f.geometry")
-    coords = geom.getField("coordinates").cast("string")
-    poly = F.from_json(coords, "array<array<array<double>>>")
-    multi = F.from_json(coords, "array<array<array<array<double>>>>")
-    rings = F.when(geom.getField("type") == "MultiPolygon", F.flatten(multi)).otherwise(poly)
-    to_points = F.transform(
-        rings, lambda ring: F.transform(
-            ring, lambda p: F.struct(p[0].alias("x"), p[1].alias("y"))))
-    props = F.col("f.properties")
-    return feats.select(
-        props.getField(id_field).cast("string").alias("geoid"),
-        props.getField(code_field).cast("string").alias("statefp"),
-        props.getField(name_field).cast("string").alias("name"),
-        to_points.alias("rings"),
-        F.lit(None).cast("string").alias("crs"),
-    )
+def read_regions_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """Regions of a GeoJSON feature collection, with properties ``geoid``,
+    ``statefp``, ``name`` and ``crs``.
+
+    Returns these, ``n_polygons``, ``n_holes``, ``n_points`` (closing points
+    included) and ``rings``: outlines and holes of all polygons. A feature
+    without a geometry has no rings. Coordinates keep all their digits.
+    """
+    properties = "struct<geoid:string,statefp:string,name:string,crs:string>"
+    raw = spark.read.schema(f"features array<struct<properties:{properties},geometry:struct<type:string,coordinates:string>>>"
+                            ).option("multiLine", True).json(path)
+    feature = raw.select(F.explode("features").alias("f")).select("f.properties.*", "f.geometry.*")
+    # A polygon has one level of lists fewer than a set of polygons, so its text gets another.
+    text = F.when(F.col("type") == "Polygon", F.concat(F.lit("["), "coordinates", F.lit("]"))).otherwise(F.col("coordinates"))
+    polygons = F.coalesce(F.from_json(text, "array<array<array<array<double>>>>"), F.array())
+    rings = F.transform(F.flatten("polygons"), lambda ring: F.transform(
+        ring, lambda p: F.struct(F.get(p, F.lit(0)).alias("x"), F.get(p, F.lit(1)).alias("y"))))
+    return feature.withColumn("polygons", polygons).withColumn("rings", rings).select(
+        "geoid", "statefp", "name", "crs", F.size("polygons").alias("n_polygons"),
+        (F.size("rings") - F.size("polygons")).alias("n_holes"),
+        F.aggregate("rings", F.lit(0), lambda n, ring: n + F.size(ring)).alias("n_points"), "rings")
+
+
+def read_slab_files(spark: SparkSession, folder: str, files: dict[str, str]) -> DataFrame:
+    """Dense grid records (time, lats, lons, values) of the ``files`` in
+    ``folder`` (file name: variable). A row's ``variable`` comes from its file's name."""
+    schema = "time date, lats array<double>, lons array<double>, values array<double>"
+    if not files:
+        return spark.createDataFrame([], f"{schema}, variable string")
+    names = spark.createDataFrame(list(files.items()), "file string, variable string")
+    paths = [f"{folder}/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in files]
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rows = spark.read.schema(schema).parquet(*paths).select("*", F.element_at(F.split(path, "/"), -2).alias("file"))
+    return rows.join(F.broadcast(names), "file").drop("file")  # as many rows as files
 
 
 class StudyTables:
