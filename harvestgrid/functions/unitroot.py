@@ -1,9 +1,7 @@
-"""Unit-root and stationarity tests for one series (run inside a task).
+"""Tables and small solvers for unit-root tests and partial autocorrelations.
 
 ADF: regression with a constant, lag order by AIC on a common sample, and
-MacKinnon's (1994) response-surface p-value. KPSS: level stationarity with
-Bartlett weights, lag order by Hobijn, Franses and Ooms (1998), and the
-p-value interpolated in Kwiatkowski et al. (1992).
+MacKinnon's (1994) response-surface p-value.
 """
 
 from __future__ import annotations
@@ -37,94 +35,44 @@ def mackinnon_p(stat: float) -> float:
     return norm_cdf(sum(c * stat ** i for i, c in enumerate(coef)))
 
 
-def _ols(y: np.ndarray, x: np.ndarray):
-    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-    resid = y - x @ beta
-    ssr = float(resid @ resid)
-    return beta, ssr
+def adf_from_products(samples: dict[int, tuple[int, list[float]]], longest: int,
+                      width: int) -> tuple[int | None, float | None, float | None]:
+    """(used lag, statistic, p-value) of the ADF test from sums of products.
+
+    ``samples[k]`` holds the number of rows without the first k changes, and the
+    upper triangle of the products of 1, the change, the value before it and the
+    changes 1, 2, ... steps back. The lag count has the lowest AIC on the sample
+    common to all; the statistic comes from all rows that it can use.
+    """
+    def regression(sample: int, lag: int) -> tuple[np.ndarray, np.ndarray, float]:
+        gram = np.zeros((width, width))
+        gram[np.triu_indices(width)] = samples[sample][1]
+        gram = np.triu(gram) + np.triu(gram, 1).T
+        inputs = [2, *range(3, 3 + lag), 0]
+        inside, against = gram[np.ix_(inputs, inputs)], gram[inputs, 1]
+        beta = np.linalg.solve(inside, against)
+        return beta, inside, float(gram[1, 1] - beta @ against)
 
-
-def adf(x: np.ndarray, max_lag: int | None = None) -> tuple[int, int, float, float] | None:
-    """(n, used lag, statistic, p-value) of the ADF test with a constant."""
-    x = np.asarray(x, dtype=float)
-    n = len(x)
-    if max_lag is None:
-        max_lag = int(math.ceil(12 * (n / 100.0) ** 0.25))
-        max_lag = min(n // 2 - 2, max_lag)
-    if max_lag < 0 or n < 4:
-        return None
-    dx = np.diff(x)
-
-    def design(lag: int, nobs: int):
-        rows = []
-        for t in range(len(dx) - nobs, len(dx)):
-            rows.append([x[t]] + [dx[t - j] for j in range(1, lag + 1)] + [1.0])
-        return np.array(rows), dx[len(dx) - nobs:]
-
-    nobs_common = len(dx) - max_lag
-    if nobs_common < 3:
-        return None
     best = None
-    for lag in range(0, max_lag + 1):
-        xm, y = design(lag, nobs_common)
-        _, ssr = _ols(y, xm)
-        if ssr <= 0:
+    common = samples[longest][0] if longest in samples else 0
+    for lag in range(longest + 1 if common >= 3 else 0):
+        try:
+            ssr = regression(longest, lag)[2]
+        except np.linalg.LinAlgError:
             continue
-        llf = -nobs_common / 2.0 * (math.log(2 * math.pi) + math.log(ssr / nobs_common) + 1)
-        aic = -2 * llf + 2 * xm.shape[1]
-        if best is None or aic < best[0]:
-            best = (aic, lag)
-    if best is None:
-        return None
+        if ssr > 0:
+            aic = common * (math.log(2 * math.pi) + math.log(ssr / common) + 1) + 2 * (lag + 2)
+            if best is None or aic < best[0]:
+                best = (aic, lag)
+    if best is None or samples[best[1]][0] <= best[1] + 2:
+        return None, None, None
     lag = best[1]
-    nobs = len(dx) - lag
-    xm, y = design(lag, nobs)
-    beta, ssr = _ols(y, xm)
-    dof = nobs - xm.shape[1]
-    if dof <= 0:
-        return None
-    s2 = ssr / dof
-    try:
-        cov = s2 * np.linalg.inv(xm.T @ xm)
-    except np.linalg.LinAlgError:
-        return None
-    se = math.sqrt(cov[0, 0]) if cov[0, 0] > 0 else math.nan
-    stat = float(beta[0] / se) if se and math.isfinite(se) else math.nan
-    p = mackinnon_p(stat) if math.isfinite(stat) else math.nan
-    return n, lag, stat, p
-
-
-def kpss(x: np.ndarray) -> tuple[int, int, float, float] | None:
-    """(n, lags, statistic, p-value) of the KPSS level-stationarity test."""
-    x = np.asarray(x, dtype=float)
-    n = len(x)
-    if n < 3:
-        return None
-    e = x - x.mean()
-    cov_lags = int(n ** (2.0 / 9.0))
-    s0 = float(e @ e) / n
-    s1 = 0.0
-    for i in range(1, cov_lags + 1):
-        prod = float(e[i:] @ e[:n - i]) / (n / 2.0)
-        s0 += prod
-        s1 += i * prod
-    if s0 == 0:
-        lags = 0
-    else:
-        s_hat = s1 / s0
-        gamma = 1.1447 * (s_hat * s_hat) ** (1.0 / 3.0)
-        lags = int(gamma * n ** (1.0 / 3.0))
-    lags = max(0, min(lags, n - 1))
-    eta = float(np.sum(np.cumsum(e) ** 2)) / (n * n)
-    s = float(e @ e)
-    for i in range(1, lags + 1):
-        s += 2 * float(e[i:] @ e[:n - i]) * (1 - i / (lags + 1.0))
-    s /= n
-    if s <= 0:
-        return n, lags, math.nan, math.nan
-    stat = eta / s
-    p = float(np.interp(stat, KPSS_CRITICAL, KPSS_LEVELS))
-    return n, lags, stat, p
+    beta, inside, ssr = regression(lag, lag)
+    variance = ssr / (samples[lag][0] - lag - 2) * np.linalg.inv(inside)[0, 0]
+    if not variance > 0:
+        return lag, None, None
+    statistic = float(beta[0] / math.sqrt(variance))
+    return lag, statistic, mackinnon_p(statistic)
 
 
 def durbin_levinson(acf: np.ndarray, max_lag: int) -> np.ndarray:

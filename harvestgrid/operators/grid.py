@@ -187,20 +187,13 @@ def random_time(cube: DataFrame, variable: str, seed: int) -> DataFrame:
 def describe_grid(indicators: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog variable: labels, and the size and range of its axes,
     with the number of missing (time, lat, lon) positions."""
-    # One pass over the raw rows collapses copies; the axes are then read off
-    # tables of the size of a time step and of an axis.
-    cells = (indicators.groupBy(*POSITION).agg(F.max(F.col("value").isNull().cast("int")).alias("miss"))
-             .groupBy("variable", "lat", "lon").agg(F.collect_set("time").alias("times"), F.sum("miss").alias("miss")))
-    rows = cells.groupBy("variable", "lat").agg(
-        F.array_distinct(F.flatten(F.collect_set("times"))).alias("times"), F.collect_set("lon").alias("lons"),
-        F.sum("miss").alias("miss"))
-    whole = rows.groupBy("variable").agg(
-        F.array_distinct(F.flatten(F.collect_set("times"))).alias("times"), F.collect_set("lat").alias("lats"),
-        F.array_distinct(F.flatten(F.collect_set("lons"))).alias("lons"), F.sum("miss").alias("n_missing"))
-    ends = lambda axis, low, high: [F.array_min(axis).alias(low), F.array_max(axis).alias(high)]
-    stats = whole.select(
-        "variable", "n_missing", F.size("times").alias("n_times"), F.size("lats").alias("n_lat"), F.size("lons").alias("n_lon"),
-        *ends("times", "first_time", "last_time"), *ends("lats", "lat_min", "lat_max"), *ends("lons", "lon_min", "lon_max"))
+    # Copies collapse first. Spark counts distinct axis values as rows of their
+    # own, combined in every task before the shuffle.
+    positions = indicators.groupBy(*POSITION).agg(F.max(F.col("value").isNull().cast("int")).alias("miss"))
+    stats = positions.groupBy("variable").agg(
+        F.count_distinct("time").alias("n_times"), F.count_distinct("lat").alias("n_lat"), F.count_distinct("lon").alias("n_lon"),
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.min("lat").alias("lat_min"),
+        F.max("lat").alias("lat_max"), F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max"), F.sum("miss").alias("n_missing"))
     out = catalog.select("variable", "cadence", "long_name", "units", "cell_methods").join(
         stats, "variable", "left")
     counts = ["n_times", "n_lat", "n_lon", "n_missing"]

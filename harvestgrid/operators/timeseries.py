@@ -115,40 +115,78 @@ def unit_root_variants(series: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, "time", "r.variant", "r.v").filter(F.col("v").isNotNull()))
 
 
-def _test_job(variants: DataFrame, keys: list[str], kind: str) -> DataFrame:
-    lag_name = "used_lag" if kind == "adf" else "lags"
-    schema = T.StructType([*[variants.schema[k] for k in keys],
-                           T.StructField("variant", T.StringType()),
-                           T.StructField("n", T.IntegerType()),
-                           T.StructField(lag_name, T.IntegerType()),
-                           T.StructField("statistic", T.DoubleType()),
-                           T.StructField("p_value", T.DoubleType()),
-                           T.StructField("stationary", T.BooleanType())])
+def lag_products(series: DataFrame, keys: list[str], lags: str) -> DataFrame:
+    """For each series, ``i`` from 1 to its own ``lags`` and the sum of the
+    products of ``e`` at places i apart. ``place`` numbers the points."""
+    later = series.select(*keys, "place", "e", F.explode(F.sequence(F.lit(1), F.greatest(F.col(lags), F.lit(1)))).alias("i"))
+    later = later.where(F.col("i") <= F.col(lags)).withColumn("at", F.col("place") - F.col("i"))
+    return (later.join(series.select(*keys, F.col("place").alias("at"), F.col("e").alias("earlier")), [*keys, "at"])
+            .groupBy(*keys, "i").agg(F.sum(F.col("e") * F.col("earlier")).alias("product")))
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf.sort_values("time")["v"].to_numpy(dtype=float)
-        res = ur.adf(x) if kind == "adf" else ur.kpss(x)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row["variant"] = pdf["variant"].iloc[0]
-        if res is None:
-            row.update({"n": len(x), lag_name: None, "statistic": None, "p_value": None,
-                        "stationary": None})
-        else:
-            n, lag, stat, p = res
-            ok = None if not math.isfinite(p) else (p < 0.05 if kind == "adf" else p > 0.05)
-            row.update({"n": n, lag_name: lag, "statistic": stat, "p_value": p, "stationary": ok})
-        return pd.DataFrame([row])[schema.fieldNames()]
 
-    return _grouped(variants, keys + ["variant"]).groupBy(*keys, "variant").applyInPandas(
-        per_series, schema)
+def kpss_test(series: DataFrame, keys: list[str]) -> DataFrame:
+    """KPSS level-stationarity test of every variant: Bartlett weights, lag count
+    by Hobijn, Franses and Ooms (1998), p-value interpolated in the table of
+    Kwiatkowski et al. (1992). Series of fewer than three points, or without
+    variation, have no statistic."""
+    keys = [*keys, "variant"]
+    whole, order = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("time")
+    points = (unit_root_variants(series, keys[:-1]).select(*keys, "time", (F.col("v") - F.avg("v").over(whole)).alias("e"),
+                                                           F.count("v").over(whole).alias("n"), F.row_number().over(order).alias("place"))
+              .withColumn("cumulated", F.sum("e").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("first_lags", F.when(F.col("n") >= 3, F.floor(F.pow("n", F.lit(2 / 9)))).otherwise(0).cast("int")))
+    n, i = F.col("n"), F.col("i")
+    sums = points.groupBy(*keys, "n").agg(F.sum(F.col("e") ** 2).alias("squares"), F.sum(F.col("cumulated") ** 2).alias("partial"))
+    first = lag_products(points, keys, "first_lags").groupBy(*keys).agg(
+        F.sum("product").alias("s0"), F.sum(i * F.col("product")).alias("s1"))
+    ratio = F.try_divide(F.col("s1") * 2 / n, F.col("squares") / n + F.col("s0") * 2 / n)
+    lags = F.floor(1.1447 * F.pow(ratio * ratio, F.lit(1 / 3)) * F.pow(n, F.lit(1 / 3)))
+    chosen = sums.join(first, keys, "left").withColumn(
+        "lags", F.when(n >= 3, F.least(F.coalesce(lags, F.lit(0)), n - 1)).cast("int"))
+    weighted = lag_products(points.join(chosen.select(*keys, "lags"), keys), keys, "lags").join(chosen.select(*keys, "lags"), keys)
+    weighted = weighted.groupBy(*keys).agg(F.sum(2 * F.col("product") * (1 - i / (F.col("lags") + 1))).alias("weighted"))
+    variance = (F.col("squares") + F.coalesce("weighted", F.lit(0.0))) / n
+    tested = chosen.join(weighted, keys, "left").withColumn("statistic", F.when(
+        F.col("lags").isNotNull() & (variance > 0), F.col("partial") / (n * n) / variance))
+    table = list(zip(ur.KPSS_CRITICAL, ur.KPSS_LEVELS))
+    p = F.when(F.col("statistic") <= table[0][0], table[0][1])
+    for (low, start), (high, end) in zip(table, table[1:]):
+        p = p.when(F.col("statistic") <= high, start + (end - start) * (F.col("statistic") - low) / (high - low))
+    p = p.when(F.col("statistic").isNotNull(), table[-1][1])
+    return tested.select(*keys, n.cast("int").alias("n"), "lags", "statistic", p.alias("p_value"), (p > 0.05).alias("stationary"))
 
 
 def adf_test(series: DataFrame, keys: list[str]) -> DataFrame:
-    return _test_job(unit_root_variants(series, keys), keys, "adf")
-
-
-def kpss_test(series: DataFrame, keys: list[str]) -> DataFrame:
-    return _test_job(unit_root_variants(series, keys), keys, "kpss")
+    """Augmented Dickey-Fuller test of every variant, with a constant. The
+    regressions of all lag counts come from sums of products, added up by Spark
+    for each series and lag count; a task solves only those small systems."""
+    keys = [*keys, "variant"]
+    variants = unit_root_variants(series, keys[:-1])
+    whole, order = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("time")
+    n = F.count("v").over(whole)
+    longest = F.least(F.ceil(12 * F.pow(n / 100, F.lit(0.25))), F.floor(n / 2) - 2)
+    points = variants.select(*keys, "time", (F.col("v") - F.avg("v").over(whole)).alias("v"), n.alias("n"), longest.cast("int").alias("longest"),
+                             F.row_number().over(order).alias("place"))
+    top = points.agg(F.max("longest")).first()[0] or 0
+    change = points.withColumn("change", F.col("v") - F.lag("v", 1).over(order)).withColumn("before", F.lag("v", 1).over(order))
+    z = ["change", "before", *[f"change{k}" for k in range(1, top + 1)]]
+    rows = change.select("*", F.lit(1.0).alias("one"), *[F.lag("change", k).over(order).alias(f"change{k}") for k in range(1, top + 1)])
+    # Sample k leaves out the first k changes; the largest is common to all lag counts.
+    rows = rows.where("place > 1 AND longest >= 0").withColumn("sample", F.explode(F.sequence(F.lit(0), F.least("longest", F.col("place") - 2))))
+    columns = ["one", *z]
+    products = [F.sum(F.col(a) * F.col(b)) for k, a in enumerate(columns) for b in columns[k:]]
+    grams = rows.groupBy(*keys, "n", "longest", "sample").agg(F.count(F.lit(1)).alias("rows"), F.array(*products).alias("gram"))
+    schema = T.StructType([*[variants.schema[k] for k in keys], T.StructField("used_lag", T.IntegerType()),
+                           T.StructField("statistic", T.DoubleType()), T.StructField("p_value", T.DoubleType())])
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        samples = {int(k): (int(m), [math.nan if v is None else v for v in g]) for k, m, g in zip(pdf["sample"], pdf["rows"], pdf["gram"])}
+        found = ur.adf_from_products(samples, int(pdf["longest"].iloc[0]), len(columns))
+        return pd.DataFrame([[*[pdf[k].iloc[0] for k in keys], *found]], columns=schema.fieldNames())
+
+    solved = _grouped(grams, keys).groupBy(*keys).applyInPandas(solve, schema)
+    sizes = variants.groupBy(*keys).agg(F.count("v").cast("int").alias("n"))
+    return sizes.join(solved, keys, "left").select(*keys, "n", "used_lag", "statistic", "p_value", (F.col("p_value") < 0.05).alias("stationary"))
 
 
 # ---------------------------------------------------------------------------

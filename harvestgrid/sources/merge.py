@@ -39,7 +39,11 @@ def merge_latest(spark: SparkSession, updates: DataFrame, target: str) -> DataFr
          .partitionBy(PARTITION).parquet(target))
         return spark.read.parquet(target).select(*cols)
     touched = [r[0] for r in updates.select(PARTITION).distinct().collect()]
-    current = spark.read.parquet(target).filter(F.col(PARTITION).isin(touched))
+    # A list never matches a missing year, which has a partition too.
+    rule = F.col(PARTITION).isin([year for year in touched if year is not None])
+    if None in touched:
+        rule = rule | F.col(PARTITION).isNull()
+    current = spark.read.parquet(target).filter(rule)
     merged = latest_revisions(current.select(*cols).unionByName(updates.select(*cols)))
     staging = f"{target.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staging)

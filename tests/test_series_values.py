@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from statistics import NormalDist
 
+import direct_unit_roots
 import numpy as np
 import pytest
 
@@ -31,7 +33,7 @@ def test_partial_autocorrelation_solves_yule_walker(frame):
 
 
 def test_unit_root_statistic_is_the_regression_t_value():
-    n, lag, stat, p = unitroot.adf(X)
+    n, lag, stat, p = direct_unit_roots.adf(X)
     dx = np.diff(X)
     design = np.column_stack([X[lag:-1], *[dx[lag - j:len(dx) - j] for j in range(1, lag + 1)], np.ones(len(dx) - lag)])
     y = dx[lag:]
@@ -40,15 +42,15 @@ def test_unit_root_statistic_is_the_regression_t_value():
     error = np.sqrt(rest @ rest / (len(y) - design.shape[1]) * np.linalg.inv(design.T @ design)[0, 0])
     assert stat == pytest.approx(beta[0] / error) and n == len(X) and p < 0.05
     assert unitroot.mackinnon_p(-2.86) == pytest.approx(0.05, abs=0.002)  # the tabulated 5% point
-    assert unitroot.adf(np.cumsum(X - X.mean()))[3] > 0.05
+    assert direct_unit_roots.adf(np.cumsum(X - X.mean()))[3] > 0.05
 
 
 def test_stationarity_statistic():
-    n, lags, stat, p = unitroot.kpss(X)
+    n, lags, stat, p = direct_unit_roots.kpss(X)
     e = X - X.mean()
     spread = e @ e + 2 * sum((1 - i / (lags + 1)) * (e[i:] @ e[:-i]) for i in range(1, lags + 1))
     assert stat == pytest.approx(np.sum(np.cumsum(e) ** 2) / n / spread) and p == 0.10
-    assert unitroot.kpss(np.arange(60.0))[3] == 0.01
+    assert direct_unit_roots.kpss(np.arange(60.0))[3] == 0.01
 
 
 def test_normality_statistics(frame):
@@ -101,3 +103,23 @@ def test_moving_average_fit_is_the_exact_likelihood():
     cov = terms["sigma2"] * (np.eye(m) * (1 + theta ** 2) + theta * (np.eye(m, k=1) + np.eye(m, k=-1)))
     loglik = -0.5 * (m * math.log(2 * math.pi) + np.linalg.slogdet(cov)[1] + y @ np.linalg.solve(cov, y))
     assert terms["loglik"] == pytest.approx(loglik, abs=1e-6)
+
+
+def test_unit_root_tests_equal_direct_ones(spark):
+    """Made-up series: a random walk, noise, a constant, and a short one with a repeated value."""
+    rng = np.random.default_rng(3)
+    series = {"walk": np.cumsum(rng.normal(0, 1, 70)) + 50, "noise": rng.normal(9, 1, 40), "flat": np.full(12, 4.0),
+              "short": np.array([3, 3, 5, 4, 6, 5, 7, 6, 9, 8.0])}
+    rows = [(k, dt.date(1950 + i, 1, 1), float(v)) for k, x in series.items() for i, v in enumerate(x)]
+    table = timeseries.prepare_series(spark.createDataFrame(rows, "state string, time date, value double"), ["state"], "time", log=False)
+    variants = timeseries.unit_root_variants(table, ["state"]).toPandas().sort_values("time")
+    values = {k: g["v"].to_numpy() for k, g in variants.groupby(["state", "variant"])}
+    for made, direct in ((timeseries.kpss_test, direct_unit_roots.kpss), (timeseries.adf_test, direct_unit_roots.adf)):
+        got = {(r["state"], r["variant"]): tuple(r)[2:6] for r in made(table, ["state"]).collect()}
+        assert got.keys() == values.keys()
+        for key, x in values.items():
+            want = direct(x)
+            if want is None or not math.isfinite(want[2]) or key[0] == "flat":
+                assert got[key][0] == len(x) and got[key][2] is None
+            else:
+                assert got[key] == pytest.approx(want, rel=1e-6)

@@ -74,3 +74,13 @@ def test_merge_of_two_publications_equals_latest_of_all(spark, tmp_path):
     merge_latest(spark, second, target)
     again = sorted(spark.read.parquet(target).select(*raw.columns).collect(), key=key)
     assert again == want
+
+
+def test_later_publications_keep_records_without_a_year(spark, tmp_path):
+    from harvestgrid.sources.merge import merge_latest
+
+    raw = spark.read.parquet(f"{ODD}/crop_survey.parquet").limit(4).withColumn("year", F.lit(None).cast("int"))
+    first, second = (raw.withColumn("state", F.concat("state", F.lit(f" {i}"))) for i in (1, 2))
+    merge_latest(spark, first, f"{tmp_path}/latest")
+    merged = merge_latest(spark, second, f"{tmp_path}/latest")
+    assert {r["state"][-1] for r in merged.select("state").collect()} == {"1", "2"}
