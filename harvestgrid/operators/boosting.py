@@ -14,10 +14,8 @@ node adds its gradient and Hessian to a (candidate, node, feature, bin)
 histogram, partially aggregated on each executor, so the shuffle carries
 histogram entries, not rows. A running sum over each (candidate, node,
 feature) histogram gives every split's left and right sums, and the best
-split per node is the one with the largest gain. Those tables grow with
-candidates x nodes x features x bins, never with the data: up to a checked
-size the histogram is searched in the driver, beyond it by windows in Spark.
-Chosen splits and leaf weights are applied to the rows as literal map
+split per node is the one with the largest gain. Only these reach the driver,
+one row for each open node. Chosen splits and leaf weights are applied to the rows as literal map
 lookups, whose size is checked.
 
 Several parameter candidates are fitted at once: each row is repeated once
@@ -30,8 +28,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +37,6 @@ MAX_SPLIT_ROWS = 1 << 20
 # tree is applied to rows as a literal map of this size.
 MAX_LITERAL_ENTRIES = 8192
 NODE_SPAN = 1 << 22
-# Histograms up to this many (candidate, node, feature, bin) entries are
-# searched for splits in the driver; larger ones by a window in Spark.
-MAX_HIST_ENTRIES = 2_000_000
 EPS = 1e-12
 
 
@@ -157,10 +150,6 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
     ).withColumn("margin", F.lit(base)).checkpoint()
 
     g_expr, h_expr = _grad_hess(loss)
-    params = {name: np.array([getattr(c, name) for c in candidates], dtype=float)
-              for name in ("reg_alpha", "reg_lambda", "gamma", "min_child_weight", "depth")}
-    n_feat = len(features)
-    n_bins = max((len(e) for e in edges.values()), default=0) + 1
     node_tables = []
     max_trees = max(c.trees for c in candidates)
     for tree in range(max_trees):
@@ -168,16 +157,12 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
         base_state = rows.withColumn("g", g_expr).withColumn("h", h_expr)
         splits: dict[int, tuple[int, int]] = {}
         leaves: dict[int, float] = {}
-        open_nodes = len(live)
         for level in range(max_depth + 1):
             state = base_state.withColumn("node", _node_path(splits, level))
             first_open = (1 << level) - 1
             hist_rows = state.filter((F.col("node") >= first_open) & F.col("cand").isin(live)
                                      & (F.col("part") == F.lit(fit_value)))
-            if open_nodes * n_feat * n_bins <= MAX_HIST_ENTRIES:
-                best = best_splits_local(histogram(hist_rows).toPandas(), params, level)
-            else:
-                best = _best_splits(hist_rows, alpha, lam, gamma, mcw, depth, level).toPandas()
+            best = _best_splits(hist_rows, alpha, lam, gamma, mcw, depth, level).toPandas()  # a row for each open node
             n_split = 0
             for r in best.itertuples(index=False):
                 cand, node, c = int(r.cand), int(r.node), candidates[int(r.cand)]
@@ -196,7 +181,6 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
                                         float(r.H), float(w)))
             if n_split == 0:
                 break
-            open_nodes = 2 * n_split
         if len(splits) + len(leaves) > MAX_LITERAL_ENTRIES:
             raise ValueError("a tree's split table exceeds the literal bound; fit fewer "
                              "candidates at once or shallower trees")
@@ -253,34 +237,6 @@ def histogram(hist_rows: DataFrame) -> DataFrame:
             .agg(F.sum("g").alias("sg"), F.sum("h").alias("sh"), F.count(F.lit(1)).alias("n")))
 
 
-def _np_score(g: np.ndarray, h: np.ndarray, alpha: np.ndarray, lam: np.ndarray) -> np.ndarray:
-    t = np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
-    return t * t / (h + lam)
-
-
-def best_splits_local(hist: pd.DataFrame, params: dict[str, np.ndarray], level: int) -> pd.DataFrame:
-    """The split search of :func:`_best_splits` over a collected histogram."""
-    cols = ["cand", "node", "f", "bin", "gain", "G", "H", "valid"]
-    if hist.empty:
-        return pd.DataFrame(columns=cols)
-    h = hist.sort_values(["cand", "node", "f", "bin"], kind="mergesort").reset_index(drop=True)
-    grp = h.groupby(["cand", "node", "f"], sort=False)
-    gl, hl, nl = grp["sg"].cumsum(), grp["sh"].cumsum(), grp["n"].cumsum()
-    g, hh, n = grp["sg"].transform("sum"), grp["sh"].transform("sum"), grp["n"].transform("sum")
-    c = h["cand"].to_numpy().astype(int)
-    alpha, lam = params["reg_alpha"][c], params["reg_lambda"][c]
-    gain = 0.5 * (_np_score(gl.to_numpy(), hl.to_numpy(), alpha, lam)
-                  + _np_score((g - gl).to_numpy(), (hh - hl).to_numpy(), alpha, lam)
-                  - _np_score(g.to_numpy(), hh.to_numpy(), alpha, lam)) - params["gamma"][c]
-    mcw = params["min_child_weight"][c]
-    valid = ((hl.to_numpy() >= mcw) & ((hh - hl).to_numpy() >= mcw) & ((n - nl).to_numpy() > 0)
-             & (gain > EPS) & (params["depth"][c] > level))
-    h = h.assign(gain=gain, G=g, H=hh, valid=valid)
-    h = h.sort_values(["cand", "node", "valid", "gain", "f", "bin"],
-                      ascending=[True, True, False, False, True, True], kind="mergesort")
-    return h.drop_duplicates(["cand", "node"], keep="first")[cols].reset_index(drop=True)
-
-
 def _best_splits(hist_rows: DataFrame, alpha: Column, lam: Column, gamma: Column,
                  mcw: Column, depth: Column, level: int) -> DataFrame:
     """One row per open (candidate, node): its sums and its best split, or
@@ -324,7 +280,7 @@ def scores(fit: BoostFit) -> DataFrame:
     return p.groupBy("cand", "part").agg(F.count(F.lit(1)).alias("n_rows"), metric)
 
 
-def feature_importance(trees: DataFrame, features: list[str]) -> DataFrame:
+def feature_importance(trees: DataFrame) -> DataFrame:
     """Per candidate and feature: split count, total and mean gain, and the
     mean gain normalised to sum to one over features."""
     splits = trees.filter(~F.col("is_leaf"))

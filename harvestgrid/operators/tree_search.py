@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from harvestgrid.operators.boosting import EPS, BoostParams, base_margin, bin_edges, bin_of
 from harvestgrid.session import ship_package
 
-NODES = "tree int, node long, feature string, threshold double, weight double"
+NODES = "tree int, node long, feature string, threshold double, weight double, gain double, cover double"
+PARTS = ("fit", "valid", "test")
 
 
 def score(g: np.ndarray, h: np.ndarray, p: BoostParams) -> np.ndarray:
@@ -34,7 +35,7 @@ def score(g: np.ndarray, h: np.ndarray, p: BoostParams) -> np.ndarray:
 def boost(bins: np.ndarray, y: np.ndarray, learn: np.ndarray, p: BoostParams, loss: str,
           base: float) -> Iterator[tuple[np.ndarray, list[tuple]]]:
     """After each tree: the margin of every row, and the tree's nodes as (node,
-    feature, bin, weight). ``bins`` are whole numbers, one column for each
+    feature, bin, weight, gain, cover). ``bins`` are whole numbers, one column for each
     feature. Only ``learn`` rows shape the trees; the others follow the splits."""
     n, features = bins.shape
     width = int(bins.max(initial=0)) + 1
@@ -64,9 +65,11 @@ def boost(bins: np.ndarray, y: np.ndarray, learn: np.ndarray, p: BoostParams, lo
                 best = np.argmax(best >= best.max(axis=1, keepdims=True) - EPS, axis=1)
                 split = gain.reshape(len(ids), -1)[np.arange(len(ids)), best] > EPS
                 feature, cut = best // width, best % width
-                nodes += [(int(i), int(f), int(c), None) for i, f, c in zip(ids[split], feature[split], cut[split])]
+                gained = gain.reshape(len(ids), -1)[np.arange(len(ids)), best]
+                nodes += [(int(i), int(f), int(c), None, float(won), float(size)) for i, f, c, won, size in zip(
+                    ids[split], feature[split], cut[split], gained[split], total[1][split])]
             weight = -p.rate * np.sign(total[0]) * np.maximum(np.abs(total[0]) - p.reg_alpha, 0) / (total[1] + p.reg_lambda)
-            nodes += [(int(i), None, None, float(w)) for i, w in zip(ids[~split], weight[~split])]
+            nodes += [(int(i), None, None, float(w), None, float(size)) for i, w, size in zip(ids[~split], weight[~split], total[1][~split])]
             margin[rows[~split[slot]]] += weight[slot[~split[slot]]]
             rows, slot = rows[split[slot]], slot[split[slot]]
             if not len(rows):
@@ -96,7 +99,7 @@ class TreeData:
 
     def try_all(self, candidates: list[BoostParams], tree_counts: list[int]) -> DataFrame:
         """A row for each candidate and each of ``tree_counts`` (by default the
-        candidate's own): its scores on the ``fit`` and ``valid`` rows."""
+        candidate's own): its scores on the rows of each part. Only those of ``learn_from`` are learnt from."""
         loss, learn_from, base = self.loss, self.learn_from, self.base
         spark = self.rows.sparkSession
         table = spark.createDataFrame([(i, json.dumps(asdict(c))) for i, c in enumerate(candidates)], "cand int, params string")
@@ -107,14 +110,14 @@ class TreeData:
             counts, out = set(tree_counts or [p.trees]), []
             for trees, (margin, _) in enumerate(boost(bins, y, part == learn_from, p, loss, base), 1):
                 if trees in counts:
-                    out.append((pdf["cand"].iloc[0], trees, *[metric(margin[part == k], y[part == k], loss) for k in ("fit", "valid")]))
+                    out.append((pdf["cand"].iloc[0], trees, *[metric(margin[part == k], y[part == k], loss) for k in PARTS]))
                 if trees >= max(counts):
-                    return pd.DataFrame(out, columns=["cand", "trees", "fit_score", "valid_score"])
+                    return pd.DataFrame(out, columns=["cand", "trees", *[f"{k}_score" for k in PARTS]])
 
         # The search grid is a parameter, so its table is small whatever the data.
         copies = self.rows.withColumn("cand", F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))))
         return copies.join(F.broadcast(table), "cand").groupBy("cand").applyInPandas(
-            run, "cand int, trees int, fit_score double, valid_score double")
+            run, "cand int, trees int, fit_score double, valid_score double, test_score double")
 
     def fit(self, params: BoostParams) -> DataFrame:
         """The model as a table of nodes. A row with a feature sends values above
@@ -123,31 +126,38 @@ class TreeData:
         loss, base, features, edges = self.loss, self.base, self.features, self.edges
 
         def run(pdf: pd.DataFrame) -> pd.DataFrame:
-            out = [(-1, 0, None, None, base)]
+            out = [(-1, 0, None, None, base, None, None)]
             fitted = boost(np.stack(pdf["bins"]), pdf["y"].to_numpy(), np.ones(len(pdf), bool), params, loss, base)
             for tree, (_, nodes) in zip(range(params.trees), fitted):
-                out += [(tree, n, None, None, w) if f is None else (tree, n, features[f], edges[features[f]][c], None)
-                        for n, f, c, w in nodes]
-            return pd.DataFrame(out, columns=["tree", "node", "feature", "threshold", "weight"])
+                out += [(tree, n, *((None, None) if f is None else (features[f], edges[features[f]][c])), *rest) for n, f, c, *rest in nodes]
+            return pd.DataFrame(out, columns=["tree", "node", "feature", "threshold", "weight", "gain", "cover"])
 
         return self.rows.where(F.col("part") == self.learn_from).groupBy("part").applyInPandas(run, NODES)
 
 
-def staged_search(data: TreeData, start: BoostParams, stages: list[tuple[str, list]]) -> tuple[BoostParams, DataFrame]:
-    """Tune one parameter at a time, carrying the best value on: the parameters
-    found, and the scores of every value. Ties go to the first value."""
+def staged_search(data: TreeData, start: BoostParams, stages: list[tuple[str, list]]) -> DataFrame:
+    """Tune one parameter at a time, carrying the best value on: the scores of
+    every value, ``is_best`` where the ``valid`` rows chose it. Ties go to the
+    first value."""
     spark, sign, best, out = data.rows.sparkSession, 1 if data.loss == "squared" else -1, start, []
     for number, (name, values) in enumerate(stages):
         by_trees = name == "trees"
         tried = data.try_all([best] if by_trees else [best.with_value(name, v) for v in values], values if by_trees else [])
         rows = tried.collect()  # one for each value of the grid
-        found = {(r["trees"] if by_trees else values[r["cand"]]): r for r in rows}
-        scored = [v for v in values if v in found and found[v]["valid_score"] is not None]
-        chosen = min(scored, key=lambda v: sign * found[v]["valid_score"], default=getattr(best, name))
-        out += [(number, name, float(v), found[v]["fit_score"], found[v]["valid_score"], v == chosen) for v in values if v in found]
+        found = {(r["trees"] if by_trees else values[r["cand"]]): [r[f"{k}_score"] for k in PARTS] for r in rows}
+        scored = [v for v in values if v in found and found[v][1] is not None]
+        chosen = min(scored, key=lambda v: sign * found[v][1], default=getattr(best, name))
+        out += [(number, name, float(v), *found[v], v == chosen) for v in values if v in found]
         best = best.with_value(name, chosen)
-    return best, spark.createDataFrame(
-        out, "stage int, parameter string, value double, fit_score double, valid_score double, is_best boolean")
+    return spark.createDataFrame(out, "stage int, parameter string, value double, fit_score double, valid_score double, "
+                                      "test_score double, is_best boolean")
+
+
+def best_params(scores: DataFrame, start: BoostParams) -> BoostParams:
+    """The parameters that a search found."""
+    for row in scores.where("is_best").collect():  # one for each parameter
+        start = start.with_value(row["parameter"], row["value"])
+    return start
 
 
 def score_rows(rows: DataFrame, keys: list[str], model: DataFrame, features: list[str]) -> DataFrame:

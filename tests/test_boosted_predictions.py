@@ -11,26 +11,23 @@ import os
 import numpy as np
 
 from table_checks import DATA_DIR
-from harvestgrid.operators import boosting, panel
+from harvestgrid.operators import boosting, panel, tree_search
 from harvestgrid.plans import boosting_jobs
 
 
 def test_boosted_predictions_cover_panel_and_match_refit(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(boosting_jobs, "REGRESSOR_STAGES",
-                        [("rate", [0.1, 0.3]), ("trees", [3, 5])])
-    monkeypatch.setattr(boosting_jobs, "CLASSIFIER_STAGES",
-                        [("rate", [0.2, 0.7]), ("depth", [2, 3])])
-    monkeypatch.setattr(boosting_jobs, "REGRESSOR_START", boosting.BoostParams(rate=0.3, trees=3, depth=3))
-    monkeypatch.setattr(boosting_jobs, "CLASSIFIER_START", boosting.BoostParams(rate=0.3, trees=3, depth=3))
+    grid = [("rate", [0.1, 0.3]), ("trees", [3, 5])]
+    monkeypatch.setattr(boosting_jobs, "GRIDS", {name: (boosting.BoostParams(trees=3, depth=3), grid) for name in boosting_jobs.GRIDS})
     spark.conf.set("harvestgrid.workspace", str(tmp_path))
     try:
-        job = boosting_jobs.PanelBoosting(spark, os.path.join(DATA_DIR, "sf0.01"))
-        out = job.predictions().toPandas()
-        reg_design = job.regression_design.toPandas()
-        clf_design = job.label_design.toPandas()
-        reg_params = boosting_jobs.final_params(job.regressor_sweep(), boosting_jobs.REGRESSOR_START)
-        refit = boosting.fit_boosted(job.models.design, boosting_jobs.KEYS, job.models.features,
+        job = boosting_jobs.ModelComparison(spark, os.path.join(DATA_DIR, "sf0.01"))
+        out = job.all_predictions().toPandas()
+        reg_design = job.models.design.toPandas()
+        clf_design = job.models.label_design.toPandas()
+        reg_params = tree_search.best_params(job.search("boosted_regressor"), boosting.BoostParams(depth=3))
+        refit = boosting.fit_boosted(job.models.design, boosting_jobs.KEYS, job.features,
                                      panel.TARGET, [reg_params]).rows.toPandas()
+        importance = job.feature_importance().toPandas()
     finally:
         spark.conf.unset("harvestgrid.workspace")
 
@@ -52,3 +49,4 @@ def test_boosted_predictions_cover_panel_and_match_refit(spark, monkeypatch, tmp
     want = refit.set_index(["state", "time"])["margin"]
     got = reg.set_index(["state", "time"])["prediction"]
     assert np.allclose(got.sort_index().to_numpy(), want.sort_index().to_numpy(), atol=1e-9)
+    assert set(importance["model"]) <= {"boosted_regressor", "boosted_classifier"} and len(importance) > 0

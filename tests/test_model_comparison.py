@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from table_checks import DATA_DIR
 
 from harvestgrid.operators.boosting import BoostParams
-from harvestgrid.plans import comparison_jobs
+from harvestgrid.plans import boosting_jobs
 
 
-def test_comparison_and_estimates(spark, monkeypatch):
+def test_comparison_and_estimates(spark, monkeypatch, tmp_path):
     grid = [("rate", [0.1, 0.3]), ("trees", [2, 4])]
-    monkeypatch.setattr(comparison_jobs, "REGRESSOR", (BoostParams(trees=3, depth=3), grid))
-    monkeypatch.setattr(comparison_jobs, "CLASSIFIER", (BoostParams(trees=3, depth=2), grid))
-    jobs = comparison_jobs.ModelComparison(spark, os.path.join(DATA_DIR, "sf0.01"))
+    monkeypatch.setattr(boosting_jobs, "GRIDS", {name: (BoostParams(trees=3, depth=3), grid) for name in boosting_jobs.GRIDS})
+    spark.conf.set("harvestgrid.workspace", str(tmp_path))
+    jobs = boosting_jobs.ModelComparison(spark, os.path.join(DATA_DIR, "sf0.01"))
     scores = {r.model: r for r in jobs.comparison().collect()}
     assert len(scores) == 8 and len({(r.n_train, r.n_test) for r in scores.values()}) <= 2
     made = jobs.predictions("boosted_regressor")

@@ -47,7 +47,8 @@ def test_missing_features_and_the_search(spark):
     rows = spark.createDataFrame([(i, *map(float, r), float(v), str(p)) for i, (r, v, p) in enumerate(zip(x, y, part))],
                                  "id int, a double, b double, c double, y double, part string")
     data = tree_search.TreeData(rows, ["a", "b", "c"], "y", "squared", "fit")
-    best, scores = tree_search.staged_search(data, BoostParams(trees=4, depth=3), [("rate", [0.01, 0.5]), ("trees", [1, 8])])
+    scores = tree_search.staged_search(data, BoostParams(trees=4, depth=3), [("rate", [0.01, 0.5]), ("trees", [1, 8])])
+    best = tree_search.best_params(scores, BoostParams(depth=3))
     assert (best.rate, best.trees) == (0.5, 8)
     assert scores.count() == 4 and scores.where("is_best").count() == 2
     new = spark.createDataFrame([(1, None, 1.0, 1.0), (2, 3.0, 5.0, 1.0), (3, 3.0, 5.0, 1.0)], "id int, a double, b double, c double")
