@@ -37,7 +37,7 @@ MARKED_WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: A slice of a long text that ends where a word ends, so that no marked word is cut.
 SLICE = re.compile(f"(?s).{{1,1000000}}[{SPACE}]*[^{SPACE}]*")
 #: Characters of text in a block, its last text aside.
-BLOCK = 32_000_000
+BLOCK = 16_000_000
 ROWS = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int32()),
                   ("numbers", pa.binary()), ("words", pa.binary())])
 #: Between the words of a packed list; no UTF-8 text holds this byte.
