@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,11 +24,18 @@ from pyspark.sql import functions as F
 from harvestgrid.llm.labelled_pages import PAGES
 from harvestgrid.session import ship_package
 
-#: Comments and declarations, elements whose content isn't markup, tags, text.
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|(?P<text>[^<]+|<)",
-    re.S | re.I)
+def token_pattern(attributes: str) -> re.Pattern:
+    """Comments and declarations, elements whose content isn't markup, tags, text."""
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select|title)\b" + attributes
+        + r">.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*+>|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>" + attributes
+        + r")>|(?P<text>[^<]++|<)", re.S | re.I)
+
+
+#: A quoted value may hold ">". After a quote that never closes, a tag ends at the next ">" instead.
+QUOTED = token_pattern(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""")
+UNQUOTED = token_pattern("[^>]*+")
+MARKUP = re.compile("</?[a-zA-Z]|<[!?]")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 LABELLED = re.compile(r"\bdata-label=\"?(\w+)")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -94,13 +102,30 @@ def attitude(name: str, attributes: str, outermost: bool) -> tuple[bool, bool, b
     return named_frame or is_frame, apart, name in ARTICLE or bool(says & ARTICLE_WORDS), container
 
 
+def tokens_of(page: str) -> Iterator[tuple[str | None, str, str, str]]:
+    """(text, slash, name, attributes) of the page's texts and tags. A tag that
+    has no end is searched once, so the time is linear in the page."""
+    at = 0
+    for pattern in (QUOTED, UNQUOTED):
+        for token in pattern.finditer(page, at):
+            if token["text"] == "<" and MARKUP.match(page, token.start()):
+                at = token.start()
+                break
+            if token["text"] or token["name"]:
+                yield token["text"], token["close"], token["name"], token["rest"]
+        else:
+            return
+    yield page[at:], "", "", ""  # no ">" follows
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks of text in order. Tags may be unclosed or misnested."""
     blocks: list[Block] = []
     parts: list[tuple[str, bool]] = []
     # name, frame, set apart, article and label of the open elements; a header inside an article belongs to it
     open_elements: list[tuple[str, bool, bool, bool, str | None]] = [("", False, False, False, None)]
-    depth: dict[str, int] = {}
+    places: dict[str, list[int]] = defaultdict(list)  # of the open elements, by name
+    solid = [0]  # places of those that aren't inline
 
     def end_block() -> None:
         text = SPACE.sub(" ", html.unescape("".join(t for t, _ in parts))).strip()
@@ -111,41 +136,41 @@ def blocks_of(page: str) -> list[Block]:
         parts.clear()
 
     def leave(at: int) -> None:
-        for name, *_ in open_elements[at:]:
-            depth[name] -= 1
-        del open_elements[at:]
+        while len(open_elements) > at:
+            name = open_elements.pop()[0]
+            places[name].pop()
+            if name not in INLINE:
+                solid.pop()
 
-    for token in TOKEN.finditer(page):
-        if (text := token["text"]) is not None:
-            parts.append((text, depth.get("a", 0) > 0))
-            continue
-        name = (token["name"] or "").lower()
-        if not name:
+    for text, close, name, rest in tokens_of(page):
+        if text:
+            parts.append((text, bool(places["a"])))
             continue
+        name = name.lower()
         if name not in INLINE:
             end_block()
         elif name == "br":
             parts.append((" ", False))
-        if token["close"]:
-            if depth.get(name):
-                at = max(i for i, e in enumerate(open_elements) if e[0] == name)
-                if name not in INLINE or all(e[0] in INLINE for e in open_elements[at:]):
-                    leave(at)
+        if close:
+            if places[name] and (name not in INLINE or solid[-1] < places[name][-1]):
+                leave(places[name][-1])
             continue
-        if name in VOID or token["rest"].endswith("/") and name not in INLINE:
+        if name in VOID or rest.endswith("/") and name not in INLINE:
             continue
         ends = SELF_ENDING.get(name, ())
         while len(open_elements) > 1 and (open_elements[-1][0] in ends or name not in INLINE and open_elements[-1][0] in INLINE):
             leave(len(open_elements) - 1)
         outer, frame, apart, article, label = open_elements[-1]
-        is_frame, is_apart, is_article, container = attitude(name, token["rest"], outer in ("", "body", "html"))
+        is_frame, is_apart, is_article, container = attitude(name, rest, outer in ("", "body", "html"))
         if name == "header" and article and not frame:
             is_frame = False
         if name == "main" or container and not apart:
             frame = apart = False  # wrappers around it may be named after what else they hold
-        given = LABELLED.search(token["rest"])
+        given = LABELLED.search(rest)
         open_elements.append((name, frame or is_frame, apart or is_apart, article or is_article, given[1] if given else label))
-        depth[name] = depth.get(name, 0) + 1
+        places[name].append(len(open_elements) - 1)
+        if name not in INLINE:
+            solid.append(len(open_elements) - 1)
     end_block()
     return blocks
 
@@ -163,7 +188,7 @@ def train_tree(spark: SparkSession) -> tuple | bool:
     for page in PAGES:
         blocks = blocks_of(page)
         rows += [(float(b.label == "text"), Vectors.dense(x)) for b, x in zip(blocks, features_of(blocks)) if b.label]
-    model = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=2, seed=1).fit(
+    model = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=2, seed=1).fit(
         spark.createDataFrame(rows, ["label", "features"]))
     return read_tree(model.toDebugString)
 

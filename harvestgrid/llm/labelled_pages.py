@@ -56,6 +56,19 @@ PAGES = [
     f"""<div data-label=frame><a href="/1">Recipes</a></div><div data-label=frame><a href="/2">Recipes with apples and pears for autumn</a></div>
     <div data-label=text>{_LONG}</div><div data-label=text>Let it rest for an hour before you cut it.</div><div data-label=text>{_LONG} {_MORE}</div>
     <div data-label=text>Serve it warm, with cream if you like.</div><div data-label=frame><a href="/3">Print this recipe or send it to a friend</a></div>""",
+    # lines of one length, without links: text beside long paragraphs, frame beside links
+    f"""<div data-label=frame>Most read in the valley this week</div><div data-label=frame><a href="/1">The bridge is closed again</a></div>
+    <div data-label=frame><a href="/2">Ten herbs for a shady wall</a></div><div data-label=text>{_LONG}</div><div data-label=text>It was late when the water fell.</div><div data-label=text>Nobody spoke for a while.</div><div data-label=text>Then the bells rang.</div>
+    <div data-label=text>{_MORE}</div><div data-label=frame><a href="/3">Go back to the front page of today</a></div><div data-label=frame>All rights stay with the authors</div>
+    <div data-label=frame><a href="/4">Who we are and where to find us</a></div>""",
+    f"""<div data-label=frame><a href="/1">All pages of the paper at a glance</a></div><div data-label=frame>You are reading the evening edition</div><div data-label=frame><a href="/2">Change to the morning edition</a></div>
+    <p data-label=text>{_MORE}</p><p data-label=text>The mayor would not say more.</p><p data-label=text>Nor would the council.</p><p data-label=text>The meeting was over by noon.</p><p data-label=text>{_LONG} {_MORE}</p><p data-label=text>The repairs begin in May.</p>
+    <p data-label=text>{_LONG}</p><div data-label=frame><a href="/3">Letters that reached us in the last week</a></div><div data-label=frame>Found a mistake? Please tell us</div><div data-label=frame><a href="/4">Write a letter to the editor</a></div>""",
+    f"""<td data-label=frame><a href="/1">Recipes for every day of the year</a></td><td data-label=frame>Cooked and tested in our kitchen</td><td data-label=frame><a href="/2">Forty soups for cold days</a></td>
+    <td data-label=text>{_LONG}</td><td data-label=text>Add the salt last.</td><td data-label=text>Stir.</td><td data-label=text>Let it stand for a while.</td><td data-label=text>{_MORE}</td><td data-label=frame><a href="/3">More soups that keep you warm</a></td>
+    <td data-label=frame>Share it with your friends</td><td data-label=frame><a href="/4">Order the book by post</a></td>""",
+    # a word or two alone is no article
+    "<p data-label=frame>Loading</p>", "<div data-label=frame>Not found</div>", "<p data-label=frame>...</p>",
     # pages that start or end with the article; an article that ends in a list of sources
     f"""<article data-label=text><h1>The bridge</h1><p>{_LONG}</p><p>It opens in May.</p></article>""",
     f"""<article data-label=text><p>{_MORE}</p><h2>Sources</h2><ul><li><a href="/1">Report of the water board</a></li>

@@ -32,6 +32,7 @@ TEXT_END = "<|endoftext|>"
 LONG_BLANK = re.compile(f"[{SPACE}]{{10000,}}")
 SEPARATOR_ID = 2
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
+IDS = ", ids array<int>"
 
 
 def byte_encoder(ranks_path: str | None) -> Callable[[str], list[int]]:
@@ -59,9 +60,12 @@ def byte_encoder(ranks_path: str | None) -> Callable[[str], list[int]]:
     return encode
 
 
-def tokenized_pieces(docs: DataFrame, ranks_path: str | None, capacity: int, id_col: str, text_col: str) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, ranks_path: str | None, capacity: int, id_col: str, text_col: str,
+                     with_ids: bool) -> DataFrame:
     """One row per piece; ``task`` and ``place`` number the pieces of a length
     within the task that made them."""
+    kept = [("ids", pa.list_(pa.int32()))] if with_ids else []
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_encoder(ranks_path)
         task = TaskContext.get().partitionId()
@@ -75,15 +79,16 @@ def tokenized_pieces(docs: DataFrame, ranks_path: str | None, capacity: int, id_
                 start, end = 0, len(data) % capacity or capacity
                 for piece in range(-(-len(data) // capacity)):
                     length = end - start
-                    rows.append((doc_id, piece, start, length, zlib.crc32(data[start:end]), task, int(seen[length])))
+                    rows.append((doc_id, piece, start, length, zlib.crc32(data[start:end]), task, int(seen[length]),
+                                 data[start:end].astype(np.int32) if with_ids else None))
                     seen[length] += 1
                     start, end = end, end + capacity
             yield pa.RecordBatch.from_pylist(
-                [dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "task", "place"), r)) for r in rows],
+                [dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "task", "place", "ids"), r)) for r in rows],
                 schema=pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-                                  ("length", pa.int64()), ("ids_crc32", pa.int64()), ("task", pa.int32()), ("place", pa.int64())]))
+                                  ("length", pa.int64()), ("ids_crc32", pa.int64()), ("task", pa.int32()), ("place", pa.int64()), *kept]))
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, PIECE)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, PIECE + IDS * with_ids)
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -131,20 +136,21 @@ def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 
 def pack(docs: DataFrame, capacity: int = 1024, ranks_path: str | None = None,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens.
 
     A document is its token ids and a separator; a null text is an empty one.
     Only longer documents are cut, and the first piece takes the remainder.
     Returns for each piece: the id, ``piece``, ``start`` (its document's ids
     before it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` (its
-    place there, without gaps). A repeated row is packed each time it appears.
+    place there, without gaps). ``with_ids`` adds ``ids``, the token ids of the
+    piece. A repeated row is packed each time it appears.
     An empty table gives no rows. ``ranks_path``: the vocabulary file, by
     default ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR.
     """
     ship_package(docs.sparkSession)
     folder = run_folder(docs.sparkSession, "packing")
-    pieces = stage(tokenized_pieces(docs, ranks_path, capacity, id_col, text_col), f"{folder}/pieces")
+    pieces = stage(tokenized_pieces(docs, ranks_path, capacity, id_col, text_col, with_ids), f"{folder}/pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = stage(by_task.withColumn("before", F.sum("n").over(
         Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))), f"{folder}/runs")
@@ -158,12 +164,14 @@ def pack(docs: DataFrame, capacity: int = 1024, ranks_path: str | None = None,
             row = places[np.searchsorted(keys, (length << 48) | rank, "right") - 1]
             nth = rank - row[:, 1]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(row[:, 2] + nth // row[:, 3]), pa.array(row[:, 4] + nth % row[:, 3] * length)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+                [*batch.columns[:5], pa.array(row[:, 2] + nth // row[:, 3]), pa.array(row[:, 4] + nth % row[:, 3] * length),
+                 *batch.columns[6:]],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids])
 
     order = np.argsort(keys, kind="stable")
     places, keys = places[order], keys[order]
     ranked = pieces.join(before.select("length", "task", "before"), ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("place") + F.coalesce("before", F.lit(0))).alias("rank"))
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("place") + F.coalesce("before", F.lit(0))).alias("rank"),
+        *["ids"] * with_ids)
     return ranked.mapInArrow(place, f"{id_col} long, piece int, start long, length long, ids_crc32 long, "
-                                    "sequence_id long, offset long")
+                                    "sequence_id long, offset long" + IDS * with_ids)

@@ -11,6 +11,7 @@ as the plain forms, in time linear in the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,10 @@ CONTEXT = 40
 JOINT = r"^(?:[^\p{L}\p{N}]*+|\.[A-Za-z0-9+/_-]{1,31}\.)$"
 
 
+#: Code points in a block of text; a span is cut from its block, not from the whole text.
+BLOCK = 1000
+
+
 @dataclass(frozen=True)
 class Kind:
     """``gate``: a pattern without which the text has no match (skips the
@@ -110,6 +115,22 @@ def score(kind: Kind, before: Column) -> Column:
     return F.lit(start) + F.when(near, 0.3).otherwise(0.0)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where a value used many times is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each item merged with all before it. Every pass doubles how far back
+    the items reach, so n of them take log2(n) passes, and none is copied
+    more often than that."""
+    def reach(acc: Column, far: Column) -> Column:
+        return F.when(far < F.size(acc), F.transform(acc, lambda x, i: F.when(
+            i >= far, merge(F.get(acc, i - far), x)).otherwise(x))).otherwise(acc)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(30)]), items, reach)
+
+
 def spans_of(text: Column, kind: Kind) -> Column:
     """array<struct<kind, start, end, score>>: confirmed matches in text order,
     positions in code points, end exclusive."""
@@ -117,21 +138,27 @@ def spans_of(text: Column, kind: Kind) -> Column:
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     # between[i] is the text before match i
     placed = F.arrays_zip(found.alias("value"), F.split(text, kind.pattern, -1).alias("before"))
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("context"), empty.alias("spans"))
-
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["before"])
-        end = start + F.coalesce(F.length(x["value"]), F.lit(0))
-        context = acc["context"] if kind.base else F.when(
-            (acc["at"] > 0) & x["before"].rlike(JOINT), acc["context"]).otherwise(F.right(x["before"], F.lit(CONTEXT)))
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
-                        score(kind, context).alias("score"))
-        return F.struct(end.alias("at"), context.alias("context"), F.when(
-            x["value"].isNotNull() & confirmed(kind.name, x["value"]),
-            F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
-
-    spans = F.aggregate(placed, state, step, lambda acc: acc["spans"])
-    likely = F.filter(spans, lambda s: s["score"] >= LEAST_SCORE)
+    span = "struct<kind:string,start:int,end:int,score:double>"
+
+    def place(x: Column, i: Column) -> Column:
+        """The end of match i if its part of the text came first, and i if a chain starts there."""
+        chained = F.lit(True) if kind.base else (i > 0) & x["before"].rlike(JOINT)
+        return F.struct((F.length(x["before"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("end"),
+                        F.when(chained, 0).otherwise(i).alias("chain"))
+
+    def confirm(parts: Column, places: Column) -> Column:
+        def one(x: Column, i: Column) -> Column:
+            at = F.get(places, i)
+            context = F.right(F.get(parts, at["chain"])["before"], F.lit(CONTEXT))
+            found = F.struct(F.lit(kind.name), at["end"] - F.length(x["value"]), at["end"], score(kind, context)).cast(span)
+            return F.when(x["value"].isNotNull() & confirmed(kind.name, x["value"]), found)
+
+        return F.filter(F.transform(parts, one), lambda s: s["score"] >= LEAST_SCORE)
+
+    likely = bind(placed, lambda parts: bind(
+        running(F.transform(parts, place), lambda a, b: F.struct(
+            (a["end"] + b["end"]).alias("end"), F.greatest(a["chain"], b["chain"]).alias("chain"))),
+        lambda places: confirm(parts, places)))
     gate = F.contains(text, F.lit(kind.gate)) & text.rlike(kind.pattern) if kind.gate else text.rlike(kind.pattern)
     return F.when(gate, likely).otherwise(empty)
 
@@ -161,15 +188,20 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = docs.withColumn(spans, F.array_sort(F.concat(*[
         F.transform(spans_of(F.coalesce(text, F.lit("")), k), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))) for k in KINDS])))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(acc: Column, s: Column) -> Column:
-        mask = F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        gap = F.substr(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(
-            s["start"] >= acc["at"], F.concat(acc["parts"], F.array(gap, mask))
-        ).otherwise(acc["parts"]).alias("parts"))
+    def masked(spans: Column, ends: Column, blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+            return F.substr(F.array_join(near, ""), start % BLOCK + 1, end - start)
+
+        def part(s: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            return F.when(s["start"] >= done, F.concat(between(done, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+
+        return F.concat(F.array_join(F.transform(spans, part), ""), F.substr(text, F.element_at(ends, -1) + 1, F.length(text)))
 
-    clean = F.aggregate(spans, start, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substr(text, acc["at"] + 1, F.length(text))))
+    clean = bind(F.col(spans), lambda spans: bind(
+        running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda ends: bind(
+            F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), lambda blocks: masked(spans, ends, blocks))))
     return found.withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(text)).select(docs.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from harvestgrid.llm import exact_dedup, packing
+from harvestgrid.llm.byte_pairs import read_ranks
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, kept boolean, quality_score double, "
           "digest string, spans string, component_id long")
@@ -50,6 +51,11 @@ def test_stages_keep_columns_and_take_effect(spark, folder, tmp_path):
     assert ids == 1  # a repeated row stays once
     text = spark.read.parquet(f"{tmp_path}/3").where("doc_id = 93").first()
     assert text["text"].endswith("write to <EMAIL>") and text["n_chars"] == len(text["text"])
+    tokens = {i: token for token, i in read_ranks(None).items()}
+    for row in spark.read.parquet(f"{tmp_path}/3").where("doc_id is not null").collect():
+        pieces = docs.where(docs.doc_id == row["doc_id"]).orderBy("piece").collect() if row["doc_id"] in (0, 93, 96) else []
+        ids = [i for piece in pieces for i in piece["ids"]]
+        assert not pieces or ids[-1] == packing.SEPARATOR_ID and b"".join(tokens[i] for i in ids[:-1]).decode() == row["text"]
 
 
 def test_run_equals_its_stages_and_takes_an_empty_table(spark, folder, tmp_path):
