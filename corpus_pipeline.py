@@ -37,8 +37,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 1024 tokens."""
-    return packing.pack(docs, capacity=1024)
+    """Pack the documents into sequences of at most 1024 tokens, with the token ids of every piece."""
+    return packing.pack(docs, capacity=1024, with_ids=True)
 
 
 STAGES = [
