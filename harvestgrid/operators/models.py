@@ -73,8 +73,11 @@ def _sum_grams(grams: DataFrame, keys: list[str], size: int) -> DataFrame:
 def fold_grams(grams: DataFrame, folds: DataFrame, size: int, period: str = "time") -> DataFrame:
     """(fold, train_gram, test_gram) from per-period grams and the fold
     table (fold, period, role)."""
-    j = folds.join(grams, period)
-    s = _sum_grams(j, ["fold", "role"], size)
+    return train_and_test(_sum_grams(folds.join(grams, period), ["fold", "role"], size))
+
+
+def train_and_test(s: DataFrame) -> DataFrame:
+    """(fold, train_gram, test_gram) from one gram for each fold and role."""
     tr = s.filter(F.col("role") == "train").select("fold", F.col("gram").alias("train_gram"))
     te = s.filter(F.col("role") == "test").select("fold", F.col("gram").alias("test_gram"))
     return tr.join(te, "fold")

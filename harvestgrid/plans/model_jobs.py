@@ -4,7 +4,7 @@ logistic classification, and the model leaderboard."""
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,8 @@ def level_column(level: str) -> str:
 class PanelModels:
     """Everything fitted on the panel's training rows."""
 
+    search_prefix = ""  # of the stage tables that hold the searches
+
     def __init__(self, spark: SparkSession, root: str, item: str = DEFAULT_ITEM):
         self.spark = spark
         self.study = ClimateYieldStudy(spark, root, item)
@@ -70,9 +72,11 @@ class PanelModels:
     @cached_property
     def design(self) -> DataFrame:
         """Transformed rows with state indicators; incomplete rows left out."""
+        return self.with_levels(self.transformed).persist()
+
+    def with_levels(self, rows: DataFrame) -> DataFrame:
         enc = [(F.col("state") == F.lit(v)).cast("double").alias(level_column(v)) for v in self.levels]
-        d = self.transformed.select("state", "time", "split", *COLUMNS, *enc)
-        return models.complete_rows(d, self.features + [panel.TARGET]).persist()
+        return models.complete_rows(rows.select("*", *enc), self.features + [panel.TARGET])
 
     @cached_property
     def dim(self) -> int:
@@ -102,6 +106,10 @@ class PanelModels:
     def fold_table(self) -> DataFrame:
         return models.fold_grams(self.grams, self.folds, lin.tri_size(self.dim)).persist()
 
+    @cached_property
+    def fold_train_rows(self) -> DataFrame:
+        return self.train_rows.join(self.folds.filter(F.col("role") == "train").select("fold", "time"), "time")
+
     @cached_property
     def split_grams(self) -> dict[str, np.ndarray]:
         grams = models.period_grams(self.design, self.features, panel.TARGET, "split")
@@ -122,7 +130,7 @@ class PanelModels:
                                  [(a, 1.0) for a in LASSO_ALPHAS], self.feature_sets)
             s = s.select("feature_set", F.col("p0").alias("alpha"), "cv_rmse")
             return models.mark_best(s, ["feature_set"], ["alpha"])
-        return self.store.stage("lasso_search", build)
+        return self.store.stage(self.search_prefix + "lasso_search", build)
 
     def ridge_search(self) -> DataFrame:
         def build():
@@ -130,7 +138,7 @@ class PanelModels:
                                  [(a,) for a in RIDGE_ALPHAS], {"full": self.feature_sets["full"]})
             s = s.select(F.col("p0").alias("alpha"), "cv_rmse")
             return models.mark_best(s, [], ["alpha"])
-        return self.store.stage("ridge_search", build)
+        return self.store.stage(self.search_prefix + "ridge_search", build)
 
     def elastic_net_search(self) -> DataFrame:
         def build():
@@ -139,13 +147,11 @@ class PanelModels:
                                  {"full": self.feature_sets["full"]})
             s = s.select(F.col("p0").alias("alpha"), F.col("p1").alias("l1_ratio"), "cv_rmse")
             return models.mark_best(s, [], ["alpha", "l1_ratio"])
-        return self.store.stage("elastic_net_search", build)
+        return self.store.stage(self.search_prefix + "elastic_net_search", build)
 
     def svr_search(self) -> DataFrame:
         def build():
-            train_rows = self.train_rows.join(self.folds.filter(F.col("role") == "train")
-                                              .select("fold", "time"), "time")
-            fits = models.svr_fits(train_rows, self.features, panel.TARGET, SVR_COSTS, "fold")
+            fits = models.svr_fits(self.fold_train_rows, self.features, panel.TARGET, SVR_COSTS, "fold")
             tests = {str(r["fold"]): lin.unpack(r["test_gram"], self.dim)
                      for r in self.fold_table.select("fold", "test_gram").collect()}
             errors = {}
@@ -153,7 +159,7 @@ class PanelModels:
                 errors.setdefault(r["c"], []).append(lin.rmse(tests[r["grp"]], r["theta"][0], np.array(r["theta"][1:])))
             rows = [(c, float(np.mean(e))) for c, e in errors.items()]
             return models.mark_best(self.spark.createDataFrame(rows, "c double, cv_rmse double"), [], ["c"])
-        return self.store.stage("svr_search", build)
+        return self.store.stage(self.search_prefix + "svr_search", build)
 
     @staticmethod
     def best(search: DataFrame, cols: list[str]) -> tuple | None:
@@ -246,6 +252,38 @@ class PanelModels:
                           "probability", F.col("predicted").cast("int").alias("predicted"))
 
 
+class FoldFittedModels(PanelModels):
+    """The same searches, but each fold's power transform is fitted on that
+    fold's own training rows. Errors are in units of the fold's scaled yield."""
+
+    search_prefix = "fold_fitted_"
+
+    @cached_property
+    def fold_design(self) -> DataFrame:
+        return self.store.stage("fold_design", lambda: self.with_levels(
+            transforms.transform_folds(self.study.train, self.folds, COLUMNS)))
+
+    @cached_property
+    def fold_table(self) -> DataFrame:
+        part = self.fold_design.withColumn("part", F.struct("fold", "role"))
+        grams = models.period_grams(part, self.features, panel.TARGET, "part").select("part.*", "gram")
+        return self.store.stage("fold_fitted_grams", lambda: models.train_and_test(grams))
+
+    @cached_property
+    def fold_train_rows(self) -> DataFrame:
+        return self.fold_design.filter(F.col("role") == "train")
+
+    def all_searches(self) -> DataFrame:
+        """Every candidate of the linear models: (model, param, l1_ratio, cv_rmse, is_best)."""
+        ratio = F.lit(None).cast("double").alias("l1_ratio")
+        found = [self.lasso_search().select(F.concat(F.lit("lasso_"), "feature_set").alias("model"),
+                                            F.col("alpha").alias("param"), ratio, "cv_rmse", "is_best"),
+                 self.ridge_search().select(F.lit("ridge"), "alpha", ratio, "cv_rmse", "is_best"),
+                 self.elastic_net_search().select(F.lit("elastic_net"), "alpha", "l1_ratio", "cv_rmse", "is_best"),
+                 self.svr_search().select(F.lit("linear_svr"), "c", ratio, "cv_rmse", "is_best")]
+        return reduce(DataFrame.union, found)
+
+
 def _study(spark, root) -> ClimateYieldStudy:
     return ClimateYieldStudy(spark, root)
 
@@ -358,3 +396,9 @@ def classifier_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return lg.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"))
+
+
+def fold_fitted_search(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validation scores of every linear model's candidates, with the
+    transform fitted anew inside each fold."""
+    return FoldFittedModels(spark, root).all_searches()
