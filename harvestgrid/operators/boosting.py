@@ -18,6 +18,10 @@ split per node is the one with the largest gain. Only these reach the driver,
 one row for each open node. Chosen splits and leaf weights are applied to the rows as literal map
 lookups, whose size is checked.
 
+A feature that is no column of the table is a value of its text column ``level``:
+1 in the rows that have this value, else 0. A row then adds to the histogram of its
+own level alone, so the work doesn't grow with the number of levels.
+
 Several parameter candidates are fitted at once: each row is repeated once
 per candidate (a bounded fan-out set by the parameter grid), and per-
 candidate parameters are looked up by candidate index inside expressions.
@@ -97,6 +101,18 @@ def bin_of(feature: str, edges: list[float]) -> Column:
     return F.size(F.filter(cuts, lambda e: e < x))
 
 
+def with_level_number(design: DataFrame, features: list[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """The design with ``level_number``, the place of a row's level among the
+    features that are levels (-1: none of them); its column features; and the levels."""
+    columns = [f for f in features if f in design.columns]
+    levels = [f for f in features if f not in design.columns]
+    if not levels:
+        return design.withColumn("level_number", F.lit(-1)), columns, levels
+    places = design.sparkSession.createDataFrame(list(enumerate(levels)), "level_number int, level string")
+    numbered = design.join(F.broadcast(places), "level", "left")  # a row for each level
+    return numbered.withColumn("level_number", F.coalesce("level_number", F.lit(-1))), columns, levels
+
+
 def _grad_hess(loss: str) -> tuple[Column, Column]:
     m, y = F.col("margin"), F.col("y")
     if loss == "squared":
@@ -131,9 +147,11 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
     max_depth = max(c.depth for c in candidates)
     if k * (1 << max_depth) > MAX_SPLIT_ROWS:
         raise ValueError("candidates x 2^depth exceeds the bound of the split table")
+    design, columns, levels = with_level_number(design, features)
+    features, first_level = columns + levels, len(columns)
     fitting = F.col(fit_col) == F.lit(fit_value)
     train = design.filter(fitting)
-    edges = bin_edges(train, features, bins)
+    edges = bin_edges(train, columns, bins) | dict.fromkeys(levels, [0.0])
     base = base_margin(train, target, loss)
 
     alpha = _per_candidate([c.reg_alpha for c in candidates])
@@ -145,7 +163,7 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
     rows = design.select(
         *[F.col(f"`{c}`") for c in keys], F.col(fit_col).alias("part"),
         F.col(f"`{target}`").cast("double").alias("y"),
-        F.array(*[bin_of(f, edges[f]) for f in features]).alias("b"),
+        F.array(*[bin_of(f, edges[f]) for f in columns]).cast("array<int>").alias("b"), "level_number",
         F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("cand"),
     ).withColumn("margin", F.lit(base)).checkpoint()
 
@@ -158,11 +176,11 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
         splits: dict[int, tuple[int, int]] = {}
         leaves: dict[int, float] = {}
         for level in range(max_depth + 1):
-            state = base_state.withColumn("node", _node_path(splits, level))
+            state = base_state.withColumn("node", _node_path(splits, level, first_level))
             first_open = (1 << level) - 1
             hist_rows = state.filter((F.col("node") >= first_open) & F.col("cand").isin(live)
                                      & (F.col("part") == F.lit(fit_value)))
-            best = _best_splits(hist_rows, alpha, lam, gamma, mcw, depth, level).toPandas()  # a row for each open node
+            best = _best_splits(hist_rows, alpha, lam, gamma, mcw, depth, level, first_level).toPandas()  # a row for each open node
             n_split = 0
             for r in best.itertuples(index=False):
                 cand, node, c = int(r.cand), int(r.node), candidates[int(r.cand)]
@@ -184,18 +202,18 @@ def fit_boosted(design: DataFrame, keys: list[str], features: list[str], target:
         if len(splits) + len(leaves) > MAX_LITERAL_ENTRIES:
             raise ValueError("a tree's split table exceeds the literal bound; fit fewer "
                              "candidates at once or shallower trees")
-        final = base_state.withColumn("node", _node_path(splits, max_depth + 1))
+        final = base_state.withColumn("node", _node_path(splits, max_depth + 1, first_level))
         w = F.element_at(_literal_map(leaves, "double"), _node_key())
         # Candidates past their tree count have no splits or leaves in the
         # maps, so their rows stay at the root and keep their margin.
-        rows = final.select(*[F.col(f"`{c}`") for c in keys], "part", "y", "b", "cand",
+        rows = final.select(*[F.col(f"`{c}`") for c in keys], "part", "y", "b", "level_number", "cand",
                             (F.col("margin") + F.coalesce(w, F.lit(0.0))).alias("margin")
                             ).checkpoint()
 
     trees = spark.createDataFrame(
         node_tables, "cand int, tree int, node int, is_leaf boolean, feature string, "
                      "threshold double, gain double, cover double, weight double")
-    return BoostFit(trees=trees, rows=rows.drop("b"), loss=loss)
+    return BoostFit(trees=trees, rows=rows.drop("b", "level_number"), loss=loss)
 
 
 def _node_key(node: Column | None = None) -> Column:
@@ -211,7 +229,7 @@ def _literal_map(entries: dict, kind: str) -> Column:
     return F.create_map(*pairs)
 
 
-def _node_path(splits: dict[int, tuple[int, int]], levels: int) -> Column:
+def _node_path(splits: dict[int, tuple[int, int]], levels: int, first_level: int) -> Column:
     """Heap index (root 0, children 2n+1 and 2n+2) of the node each row
     reaches after ``levels`` descents through the tree's splits so far; a
     node without a split keeps its rows. One higher-order expression per
@@ -224,35 +242,41 @@ def _node_path(splits: dict[int, tuple[int, int]], levels: int) -> Column:
     def step(acc, _):
         key = F.col("cand").cast("long") * NODE_SPAN + acc
         f, b = F.element_at(feat, key), F.element_at(cut, key)
-        right = (F.element_at(F.col("b"), f + 1) > b).cast("int")
+        right = F.when(f < first_level, F.get(F.col("b"), f) > b).otherwise(F.col("level_number") == f - first_level).cast("int")
         return F.when(f.isNull(), acc).otherwise(acc * 2 + 1 + right)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(levels)), F.lit(0), step)
 
 
-def histogram(hist_rows: DataFrame) -> DataFrame:
-    """(cand, node, f, bin) sums of gradient and Hessian, and row counts."""
-    return (hist_rows.select("cand", "node", "g", "h", F.posexplode("b").alias("f", "bin"))
+def histogram(hist_rows: DataFrame, first_level: int) -> DataFrame:
+    """(cand, node, f, bin) sums of gradient and Hessian, and row counts. Features
+    from ``first_level`` on are levels, with an entry for the rows that have them.
+    Feature -1 has all rows in one bin."""
+    entry = lambda f, b: F.struct(f.cast("int").alias("f"), b.cast("int").alias("bin"))
+    own = F.when(F.col("level_number") >= 0, F.array(entry(F.col("level_number") + first_level, F.lit(0)))).otherwise(F.array())
+    entries = F.concat(F.array(entry(F.lit(-1), F.lit(0))), F.transform("b", lambda b, f: entry(f, b)), own)
+    return (hist_rows.select("cand", "node", "g", "h", F.explode(entries).alias("e")).select("*", "e.*")
             .groupBy("cand", "node", "f", "bin")
-            .agg(F.sum("g").alias("sg"), F.sum("h").alias("sh"), F.count(F.lit(1)).alias("n")))
+            .agg(F.sum("g").alias("sg"), F.sum("h").alias("sh"), F.count(F.lit(1)).alias("sn")))
 
 
 def _best_splits(hist_rows: DataFrame, alpha: Column, lam: Column, gamma: Column,
-                 mcw: Column, depth: Column, level: int) -> DataFrame:
+                 mcw: Column, depth: Column, level: int, first_level: int) -> DataFrame:
     """One row per open (candidate, node): its sums and its best split, or
     valid = false when no split gains (the node becomes a leaf)."""
-    h = histogram(hist_rows)
-    part = Window.partitionBy("cand", "node", "f")
-    run = part.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = (h.withColumn("GL", F.sum("sg").over(run)).withColumn("HL", F.sum("sh").over(run))
-         .withColumn("NL", F.sum("n").over(run))
-         .withColumn("G", F.sum("sg").over(part)).withColumn("H", F.sum("sh").over(part))
-         .withColumn("N", F.sum("n").over(part)))
+    h = histogram(hist_rows, first_level)
+    run = Window.partitionBy("cand", "node", "f").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    node = Window.partitionBy("cand", "node")
+    is_level = F.col("f") >= first_level
+    for part, total, below in (("sg", "G", "GL"), ("sh", "H", "HL"), ("sn", "N", "NL")):
+        h = h.withColumn(total, F.sum(F.when(F.col("f") == -1, F.col(part))).over(node))
+        # The rows of a level go right, all others left.
+        h = h.withColumn(below, F.when(is_level, F.col(total) - F.col(part)).otherwise(F.sum(part).over(run)))
     gl, hl, g, hh = F.col("GL"), F.col("HL"), F.col("G"), F.col("H")
     gain = 0.5 * (_score(gl, hl, alpha, lam) + _score(g - gl, hh - hl, alpha, lam)
                   - _score(g, hh, alpha, lam)) - gamma
     valid = ((F.col("HL") >= mcw) & (F.col("H") - F.col("HL") >= mcw)
-             & (F.col("N") - F.col("NL") > 0) & (gain > EPS) & (depth > F.lit(level)))
+             & (F.col("N") - F.col("NL") > 0) & (F.col("NL") > 0) & (gain > EPS) & (depth > F.lit(level)))
     h = h.withColumn("gain", gain).withColumn("valid", valid)
     rank = Window.partitionBy("cand", "node").orderBy(
         F.col("valid").desc(), F.col("gain").desc(), "f", "bin")

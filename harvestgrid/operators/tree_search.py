@@ -2,8 +2,9 @@
 
 A search tries many parameter sets on one small design table: a panel has one
 row for each region and year, whatever the size of the grids behind it. So the
-parameter sets are what is spread over the cluster. Each is a group with its own
-copy of the rows, and one fit scores every number of trees up to the largest.
+parameter sets are what is spread over the cluster. They are dealt over a fixed
+number of groups, each with a copy of the rows, and one fit scores every number of
+trees up to the largest. Features may be levels of a text column; see ``boosting``.
 
 A chosen model is a table with one row for each node of each tree. New rows are
 scored from it by joins, one for each level, so they can be any number of rows.
@@ -12,33 +13,35 @@ The objective is that of :mod:`harvestgrid.operators.boosting`.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from dataclasses import asdict
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestgrid.operators.boosting import EPS, BoostParams, base_margin, bin_edges, bin_of
+from harvestgrid.operators.boosting import EPS, BoostParams, base_margin, bin_edges, bin_of, with_level_number
 from harvestgrid.session import ship_package
 
 NODES = "tree int, node long, feature string, threshold double, weight double, gain double, cover double"
 PARTS = ("fit", "valid", "test")
+#: Groups over which the parameter sets of a search are dealt.
+GROUPS = 64
 
 
 def score(g: np.ndarray, h: np.ndarray, p: BoostParams) -> np.ndarray:
     return np.maximum(np.abs(g) - p.reg_alpha, 0) ** 2 / (h + p.reg_lambda)
 
 
-def boost(bins: np.ndarray, y: np.ndarray, learn: np.ndarray, p: BoostParams, loss: str,
+def boost(bins: np.ndarray, own: np.ndarray, y: np.ndarray, learn: np.ndarray, p: BoostParams, loss: str,
           base: float) -> Iterator[tuple[np.ndarray, list[tuple]]]:
     """After each tree: the margin of every row, and the tree's nodes as (node,
     feature, bin, weight, gain, cover). ``bins`` are whole numbers, one column for each
-    feature. Only ``learn`` rows shape the trees; the others follow the splits."""
+    feature. ``own`` numbers the level of each row, -1 for none; level k is the feature
+    after the columns and k others. Only ``learn`` rows shape the trees; the others follow the splits."""
     n, features = bins.shape
     width = int(bins.max(initial=0)) + 1
+    levels = int(own.max(initial=-1)) + 1
     margin = np.full(n, base)
     while True:
         if loss == "squared":
@@ -60,12 +63,27 @@ def boost(bins: np.ndarray, y: np.ndarray, learn: np.ndarray, p: BoostParams, lo
                 gain = 0.5 * (score(left, below, p) + score(all_g - left, all_h - below, p) - score(all_g, all_h, p)) - p.gamma
                 floor = max(p.min_child_weight, EPS)
                 gain[(below < floor) | (all_h - below < floor)] = -np.inf
-                best = gain.reshape(len(ids), -1)
+                gain = gain.reshape(len(ids), -1)
+                # The rows of a level go right, all others left.
+                held = np.flatnonzero(own[rows] >= 0)
+                pairs, pair = np.unique(slot[held] * levels + own[rows[held]], return_inverse=True)
+                at = pairs // max(levels, 1)
+                right_g, right_h = (np.bincount(pair, x[rows[held]], len(pairs)) for x in (g, h))
+                of_level = 0.5 * (score(total[0][at] - right_g, total[1][at] - right_h, p) + score(right_g, right_h, p)
+                                  - score(total[0][at], total[1][at], p)) - p.gamma
+                of_level[(right_h < floor) | (total[1][at] - right_h < floor)] = -np.inf
+                most = gain.max(axis=1, initial=-np.inf)
+                np.maximum.at(most, at, of_level)
                 # Equal gains go to the first feature and cut, whatever their rounding.
-                best = np.argmax(best >= best.max(axis=1, keepdims=True) - EPS, axis=1)
-                split = gain.reshape(len(ids), -1)[np.arange(len(ids)), best] > EPS
-                feature, cut = best // width, best % width
-                gained = gain.reshape(len(ids), -1)[np.arange(len(ids)), best]
+                among = gain >= most[:, None] - EPS
+                (feature, cut), gained = np.zeros((2, len(ids)), np.int64), np.full(len(ids), -np.inf)
+                by_column = np.flatnonzero(among.any(axis=1))
+                best = np.argmax(among[by_column], axis=1) if len(by_column) else by_column
+                feature[by_column], cut[by_column], gained[by_column] = best // width, best % width, gain[by_column, best]
+                likely = np.flatnonzero((of_level >= most[at] - EPS) & ~among.any(axis=1)[at])
+                by_level, first = np.unique(at[likely], return_index=True)
+                feature[by_level], gained[by_level] = features + pairs[likely[first]] % max(levels, 1), of_level[likely[first]]
+                split = gained > EPS
                 nodes += [(int(i), int(f), int(c), None, float(won), float(size)) for i, f, c, won, size in zip(
                     ids[split], feature[split], cut[split], gained[split], total[1][split])]
             weight = -p.rate * np.sign(total[0]) * np.maximum(np.abs(total[0]) - p.reg_alpha, 0) / (total[1] + p.reg_lambda)
@@ -74,7 +92,11 @@ def boost(bins: np.ndarray, y: np.ndarray, learn: np.ndarray, p: BoostParams, lo
             rows, slot = rows[split[slot]], slot[split[slot]]
             if not len(rows):
                 break
-            node[rows] = 2 * node[rows] + 1 + (bins[rows, feature[slot]] > cut[slot])
+            chosen = feature[slot]
+            right = own[rows] == chosen - features
+            inner = np.flatnonzero(chosen < features)
+            right[inner] = bins[rows[inner], chosen[inner]] > cut[slot[inner]]
+            node[rows] = 2 * node[rows] + 1 + right
         yield margin, nodes
 
 
@@ -90,33 +112,33 @@ class TreeData:
 
     def __init__(self, design: DataFrame, features: list[str], target: str, loss: str, learn_from: str):
         ship_package(design.sparkSession)
+        design, columns, levels = with_level_number(design, features)
         train = design.where(F.col("part") == learn_from)
-        self.features, self.loss, self.learn_from = features, loss, learn_from
-        self.edges = bin_edges(train, features)
+        self.features, self.loss, self.learn_from = columns + levels, loss, learn_from
+        self.edges = bin_edges(train, columns) | dict.fromkeys(levels, [0.0])
         self.base = base_margin(train, target, loss)
         self.rows = design.select("part", F.col(target).cast("double").alias("y"), F.array(
-            *[bin_of(f, self.edges[f]) for f in features]).alias("bins"))
+            *[bin_of(f, self.edges[f]) for f in columns]).cast("array<int>").alias("bins"), "level_number")
 
     def try_all(self, candidates: list[BoostParams], tree_counts: list[int]) -> DataFrame:
         """A row for each candidate and each of ``tree_counts`` (by default the
         candidate's own): its scores on the rows of each part. Only those of ``learn_from`` are learnt from."""
         loss, learn_from, base = self.loss, self.learn_from, self.base
-        spark = self.rows.sparkSession
-        table = spark.createDataFrame([(i, json.dumps(asdict(c))) for i, c in enumerate(candidates)], "cand int, params string")
+        groups = min(len(candidates), GROUPS)
 
         def run(pdf: pd.DataFrame) -> pd.DataFrame:
-            p = BoostParams(**json.loads(pdf["params"].iloc[0]))
-            bins, y, part = np.stack(pdf["bins"]), pdf["y"].to_numpy(), pdf["part"].to_numpy()
-            counts, out = set(tree_counts or [p.trees]), []
-            for trees, (margin, _) in enumerate(boost(bins, y, part == learn_from, p, loss, base), 1):
-                if trees in counts:
-                    out.append((pdf["cand"].iloc[0], trees, *[metric(margin[part == k], y[part == k], loss) for k in PARTS]))
-                if trees >= max(counts):
-                    return pd.DataFrame(out, columns=["cand", "trees", *[f"{k}_score" for k in PARTS]])
-
-        # The search grid is a parameter, so its table is small whatever the data.
-        copies = self.rows.withColumn("cand", F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))))
-        return copies.join(F.broadcast(table), "cand").groupBy("cand").applyInPandas(
+            bins, own, y, part = np.stack(pdf["bins"]), pdf["level_number"].to_numpy(), pdf["y"].to_numpy(), pdf["part"].to_numpy()
+            out = []
+            for cand in range(pdf["group"].iloc[0], len(candidates), groups):
+                p = candidates[cand]
+                counts = set(tree_counts or [p.trees])
+                for trees, (margin, _) in zip(range(1, max(counts) + 1), boost(bins, own, y, part == learn_from, p, loss, base)):
+                    if trees in counts:
+                        out.append((cand, trees, *[metric(margin[part == k], y[part == k], loss) for k in PARTS]))
+            return pd.DataFrame(out, columns=["cand", "trees", *[f"{k}_score" for k in PARTS]])
+
+        copies = self.rows.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        return copies.repartition(groups, "group").groupBy("group").applyInPandas(
             run, "cand int, trees int, fit_score double, valid_score double, test_score double")
 
     def fit(self, params: BoostParams) -> DataFrame:
@@ -127,7 +149,7 @@ class TreeData:
 
         def run(pdf: pd.DataFrame) -> pd.DataFrame:
             out = [(-1, 0, None, None, base, None, None)]
-            fitted = boost(np.stack(pdf["bins"]), pdf["y"].to_numpy(), np.ones(len(pdf), bool), params, loss, base)
+            fitted = boost(np.stack(pdf["bins"]), pdf["level_number"].to_numpy(), pdf["y"].to_numpy(), np.ones(len(pdf), bool), params, loss, base)
             for tree, (_, nodes) in zip(range(params.trees), fitted):
                 out += [(tree, n, *((None, None) if f is None else (features[f], edges[features[f]][c])), *rest) for n, f, c, *rest in nodes]
             return pd.DataFrame(out, columns=["tree", "node", "feature", "threshold", "weight", "gain", "cover"])
@@ -164,19 +186,23 @@ def score_rows(rows: DataFrame, keys: list[str], model: DataFrame, features: lis
     """``keys`` and ``margin`` of every row under a saved model. A row without a
     feature that the model uses has a null margin. The model's size is set by
     its parameters, so it is broadcast; the rows are never shuffled but to add
-    up their trees."""
+    up their trees. ``level`` may list several levels of a row."""
     used = [r["feature"] for r in model.where("feature IS NOT NULL").select("feature").distinct().collect()]
     last, depth = model.agg(F.max("tree"), F.max(F.floor(F.log2(F.col("node") + 1)))).first()
     known = F.lit(True)
-    for f in used:
+    columns = [f for f in features if f in rows.columns]
+    for f in set(used).intersection(columns):
         known = known & F.col(f).isNotNull() & ~F.isnan(f)
-    values = F.create_map(*[c for f in features for c in (F.lit(f), F.col(f).cast("double"))])
-    walk = rows.select(*keys, known.alias("known"), values.alias("x"), F.explode(F.sequence(F.lit(-1), F.lit(last or 0))).alias("tree"),
+    values = F.create_map(*[c for f in columns for c in (F.lit(f), F.col(f).cast("double"))]).cast("map<string,double>")
+    kind = dict(rows.dtypes).get("level")
+    own = F.lit(None).cast("array<string>") if kind is None else F.array("level") if kind == "string" else F.col("level")
+    walk = rows.select(*keys, known.alias("known"), values.alias("x"), own.alias("own"), F.explode(F.sequence(F.lit(-1), F.lit(last or 0))).alias("tree"),
                        F.lit(0).cast("long").alias("node"))
     splits = F.broadcast(model.where("feature IS NOT NULL").drop("weight"))
     for _ in range(int(depth or 0)):
-        step = F.when(F.col("x")[F.col("feature")] > F.col("threshold"), 2).otherwise(1)
+        right = F.coalesce(F.col("x")[F.col("feature")] > F.col("threshold"), F.array_contains("own", F.col("feature")))
+        step = F.when(right, 2).otherwise(1)
         walk = walk.join(splits, ["tree", "node"], "left").select(
-            *keys, "known", "x", "tree", F.when(F.col("feature").isNull(), F.col("node")).otherwise(2 * F.col("node") + step).alias("node"))
+            *keys, "known", "x", "own", "tree", F.when(F.col("feature").isNull(), F.col("node")).otherwise(2 * F.col("node") + step).alias("node"))
     leaves = F.broadcast(model.where("weight IS NOT NULL").select("tree", "node", "weight"))
     return walk.join(leaves, ["tree", "node"]).groupBy(*keys).agg(F.when(F.bool_and("known"), F.sum("weight")).alias("margin"))

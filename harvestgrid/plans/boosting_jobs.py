@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from harvestgrid.functions.parsing import name_key
 from harvestgrid.operators import boosting, panel, transforms, tree_search
 from harvestgrid.operators.boosting import BoostParams
-from harvestgrid.plans.model_jobs import PanelModels, level_column
+from harvestgrid.plans.model_jobs import PanelModels
 from harvestgrid.plans.study import DEFAULT_ITEM
 
 KEYS = ["state", "time"]
@@ -156,8 +156,9 @@ class ModelComparison:
         regions = study.region_climate.groupBy("geoid", "name", "time").pivot("variable", panel.STUDY_INDICATORS).agg(F.first("mean_value"))
         published = study.yields.select(name_key(F.col("state")).alias("key"), "time").distinct()
         open_rows = regions.withColumn("key", name_key(F.col("name"))).join(published, ["key", "time"], "left_anti")
-        rows = transforms.apply_power(open_rows, params, panel.STUDY_INDICATORS).select("*", *[
-            (F.col("key") == name_key(F.lit(v))).cast("double").alias(level_column(v)) for v in self.models.levels])
+        levels = self.spark.createDataFrame(list(zip(self.models.levels, self.models.level_columns)), "state string, level string")
+        levels = levels.groupBy(name_key(F.col("state")).alias("key")).agg(F.collect_list("level").alias("level"))
+        rows = transforms.apply_power(open_rows, params, panel.STUDY_INDICATORS).join(F.broadcast(levels), "key", "left")  # a row for each state
         scale = params.where(F.col("column_name") == panel.TARGET).select("lambda", "mean", "sd").first()
         margins = tree_search.score_rows(rows, ["geoid", "name", "time"], self.model("boosted_regressor"), self.features)
         if scale is None or scale["lambda"] is None:

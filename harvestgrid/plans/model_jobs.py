@@ -71,62 +71,48 @@ class PanelModels:
 
     @cached_property
     def design(self) -> DataFrame:
-        """Transformed rows with state indicators; incomplete rows left out."""
+        """Transformed rows, each with its state's indicator in ``level``; incomplete rows left out."""
         return self.with_levels(self.transformed).persist()
 
     def with_levels(self, rows: DataFrame) -> DataFrame:
-        enc = [(F.col("state") == F.lit(v)).cast("double").alias(level_column(v)) for v in self.levels]
-        return models.complete_rows(rows.select("*", *enc), self.features + [panel.TARGET])
+        """Adds ``level``: the name of the one state indicator that is 1, null if none is."""
+        names = self.spark.createDataFrame(list(zip(self.levels, self.level_columns)), "state string, level string")
+        return models.complete_rows(rows.join(F.broadcast(names), "state", "left"), COLUMNS)  # a row for each state
 
-    @cached_property
-    def dim(self) -> int:
-        return len(self.features) + 2
-
-    @cached_property
-    def feature_sets(self) -> dict[str, list[int]]:
-        pos = {f: i + 1 for i, f in enumerate(self.features)}
-        return {"full": [pos[f] for f in self.features],
-                "reduced": [pos[f] for f in self.reduced_features]}
+    #: Numbers in (1, indicators, yield), the part of a model that all states share.
+    dim = len(COLUMNS) + 1
+    #: Their places in it; the state indicators belong to every set.
+    feature_sets = {"full": list(range(1, len(COLUMNS))),
+                    "reduced": [COLUMNS.index(f) + 1 for f in panel.REDUCED_INDICATORS]}
 
     # -- sufficient statistics ---------------------------------------------
     @cached_property
     def train_rows(self) -> DataFrame:
         return self.design.filter(F.col("split") == "train")
 
-    @cached_property
-    def grams(self) -> DataFrame:
-        """Per training year; held-out rows of that year in other states stay out."""
-        return models.period_grams(self.train_rows, self.features, panel.TARGET).persist()
-
     @cached_property
     def folds(self) -> DataFrame:
         return self.study.folds(CV_FOLDS)
 
     @cached_property
-    def fold_table(self) -> DataFrame:
-        return models.fold_grams(self.grams, self.folds, lin.tri_size(self.dim)).persist()
+    def fold_rows(self) -> DataFrame:
+        """Training rows by fold and role; held-out rows of a training year in other states stay out."""
+        return self.train_rows.join(self.folds, "time")
 
     @cached_property
-    def fold_train_rows(self) -> DataFrame:
-        return self.train_rows.join(self.folds.filter(F.col("role") == "train").select("fold", "time"), "time")
-
-    @cached_property
-    def split_grams(self) -> dict[str, np.ndarray]:
-        grams = models.period_grams(self.design, self.features, panel.TARGET, "split")
-        return {r["split"]: lin.unpack(r["gram"], self.dim) for r in grams.collect()}
-
-    @cached_property
-    def train_gram(self) -> np.ndarray | None:
-        return self.split_grams.get("train")
+    def fold_table(self) -> DataFrame:
+        return models.level_sums(self.fold_rows, panel.STUDY_INDICATORS, panel.TARGET, "fold", "role").persist()
 
     @cached_property
-    def test_gram(self) -> np.ndarray | None:
-        return self.split_grams.get("test")
+    def split_sums(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Of the train and the test rows: as many numbers for each state as a row of the panel has."""
+        found = models.level_sums(self.design, panel.STUDY_INDICATORS, panel.TARGET, "split").toPandas()
+        return {split: models.read_sums(rows, self.dim, self.level_columns) for split, rows in found.groupby("split")}
 
     # -- searches ----------------------------------------------------------
     def lasso_search(self) -> DataFrame:
         def build():
-            s = models.cv_search(self.fold_table, self.dim, "enet",
+            s = models.cv_search(self.fold_table, self.dim, self.level_columns, "enet",
                                  [(a, 1.0) for a in LASSO_ALPHAS], self.feature_sets)
             s = s.select("feature_set", F.col("p0").alias("alpha"), "cv_rmse")
             return models.mark_best(s, ["feature_set"], ["alpha"])
@@ -134,7 +120,7 @@ class PanelModels:
 
     def ridge_search(self) -> DataFrame:
         def build():
-            s = models.cv_search(self.fold_table, self.dim, "ridge",
+            s = models.cv_search(self.fold_table, self.dim, self.level_columns, "ridge",
                                  [(a,) for a in RIDGE_ALPHAS], {"full": self.feature_sets["full"]})
             s = s.select(F.col("p0").alias("alpha"), "cv_rmse")
             return models.mark_best(s, [], ["alpha"])
@@ -142,7 +128,7 @@ class PanelModels:
 
     def elastic_net_search(self) -> DataFrame:
         def build():
-            s = models.cv_search(self.fold_table, self.dim, "enet",
+            s = models.cv_search(self.fold_table, self.dim, self.level_columns, "enet",
                                  [(a, r) for a in ENET_ALPHAS for r in ENET_RATIOS],
                                  {"full": self.feature_sets["full"]})
             s = s.select(F.col("p0").alias("alpha"), F.col("p1").alias("l1_ratio"), "cv_rmse")
@@ -151,14 +137,9 @@ class PanelModels:
 
     def svr_search(self) -> DataFrame:
         def build():
-            fits = models.svr_fits(self.fold_train_rows, self.features, panel.TARGET, SVR_COSTS, "fold")
-            tests = {str(r["fold"]): lin.unpack(r["test_gram"], self.dim)
-                     for r in self.fold_table.select("fold", "test_gram").collect()}
-            errors = {}
-            for r in fits.collect():  # folds x costs, both fixed by the search
-                errors.setdefault(r["c"], []).append(lin.rmse(tests[r["grp"]], r["theta"][0], np.array(r["theta"][1:])))
-            rows = [(c, float(np.mean(e))) for c, e in errors.items()]
-            return models.mark_best(self.spark.createDataFrame(rows, "c double, cv_rmse double"), [], ["c"])
+            fits = models.svr_fits(self.fold_rows.filter(F.col("role") == "train"), panel.STUDY_INDICATORS, panel.TARGET,
+                                   SVR_COSTS, "fold", self.level_columns)
+            return models.mark_best(models.svr_scores(fits, self.fold_table, self.dim, self.level_columns), [], ["c"])
         return self.store.stage(self.search_prefix + "svr_search", build)
 
     @staticmethod
@@ -170,24 +151,25 @@ class PanelModels:
     def refit(self, name: str) -> tuple[float, float, np.ndarray, list[str]] | None:
         """(parameter, intercept, coefficients, feature names) of one model on
         all training rows; only this model's search runs."""
-        if self.train_gram is None:
+        if "train" not in self.split_sums:
             return None
         reduced = name == "lasso_reduced"
         features = self.reduced_features if reduced else self.features
-        s = lin.select(self.train_gram, self.feature_sets["reduced" if reduced else "full"])
+        s, levels = models.select_sums(self.split_sums["train"], self.feature_sets["reduced" if reduced else "full"])
         if name.startswith("lasso"):
             search = self.lasso_search().filter(F.col("feature_set") == name.removeprefix("lasso_"))
             best = self.best(search, ["alpha"])
-            fit = best and lin.elastic_net(s, best[0], 1.0)
+            fit = best and lin.elastic_net(s, best[0], 1.0, levels=levels)
         elif name == "ridge":
             best = self.best(self.ridge_search(), ["alpha"])
-            fit = best and lin.ridge(s, best[0])
+            fit = best and lin.ridge(s, best[0], levels)
         elif name == "elastic_net":
             best = self.best(self.elastic_net_search(), ["alpha", "l1_ratio"])
-            fit = best and lin.elastic_net(s, *best)
+            fit = best and lin.elastic_net(s, *best, levels=levels)
         else:
             best = self.best(self.svr_search(), ["c"])
-            theta = best and models.svr_fits(self.train_rows, features, panel.TARGET, [best[0]], "split").first()["theta"]
+            theta = best and models.svr_fits(self.train_rows, panel.STUDY_INDICATORS, panel.TARGET, [best[0]], "split",
+                                             self.level_columns).first()["theta"]
             fit = theta and (theta[0], np.array(theta[1:]))
         return (best[0], float(fit[0]), fit[1], features) if best else None
 
@@ -199,14 +181,13 @@ class PanelModels:
     def leaderboard(self) -> DataFrame:
         def build():
             rows = []
-            pos = {f: i + 1 for i, f in enumerate(self.features)}
-            for name, (par, b0, beta, feats) in self.refits.items():
-                idx = [pos[f] for f in feats]
-                tr = lin.select(self.train_gram, idx)
-                te = lin.select(self.test_gram, idx) if self.test_gram is not None else None
-                rows.append((name, float(par), float(lin.rmse(tr, b0, beta)),
-                             float(lin.rmse(te, b0, beta)) if te is not None else None,
-                             float(lin.r2(te, b0, beta)) if te is not None else None))
+            for name, (par, b0, beta, _) in self.refits.items():
+                places = self.feature_sets["reduced" if name == "lasso_reduced" else "full"]
+                sums = {split: models.select_sums(found, places) for split, found in self.split_sums.items()}
+                (tr, tr_levels), (te, te_levels) = sums["train"], sums.get("test", (None, None))
+                rows.append((name, float(par), float(lin.rmse(tr, b0, beta, tr_levels)),
+                             float(lin.rmse(te, b0, beta, te_levels)) if te is not None else None,
+                             float(lin.r2(te, b0, beta, te_levels)) if te is not None else None))
             return self.spark.createDataFrame(
                 rows, "model string, param double, rmse_train double, rmse_test double, r2_test double")
         return self.store.stage("leaderboard", build)
@@ -214,8 +195,10 @@ class PanelModels:
     def predictions(self) -> DataFrame:
         parts = []
         for name, (_, b0, beta, feats) in self.refits.items():
-            pred = models.linear_prediction(b0, beta, feats)
-            parts.append(self.design.select(
+            p = len(feats) - len(self.levels)
+            effects = self.spark.createDataFrame([(f, float(b)) for f, b in zip(feats[p:], beta[p:])], "level string, effect double")
+            pred = models.linear_prediction(b0, beta[:p], feats[:p]) + F.coalesce("effect", F.lit(0.0))
+            parts.append(self.design.join(F.broadcast(effects), "level", "left").select(  # a row for each state
                 F.lit(name).alias("model"), "state", "time", "split",
                 F.col(panel.TARGET).alias("actual"), pred.alias("prediction")))
         if not parts:
@@ -246,8 +229,8 @@ class PanelModels:
             return self.spark.createDataFrame(
                 [], "state string, time date, split string, label int, probability double, "
                     "predicted int")
-        va, model = models.logistic_fit(train, self.features, "label")
-        out = models.logistic_predict(va, model, d)
+        vectors, model = models.logistic_fit(train, panel.STUDY_INDICATORS, "label", levels=self.level_columns)
+        out = models.logistic_predict(vectors, model, d)
         return out.select("state", "time", "split", F.col("label").cast("int").alias("label"),
                           "probability", F.col("predicted").cast("int").alias("predicted"))
 
@@ -259,19 +242,14 @@ class FoldFittedModels(PanelModels):
     search_prefix = "fold_fitted_"
 
     @cached_property
-    def fold_design(self) -> DataFrame:
+    def fold_rows(self) -> DataFrame:
         return self.store.stage("fold_design", lambda: self.with_levels(
             transforms.transform_folds(self.study.train, self.folds, COLUMNS)))
 
     @cached_property
     def fold_table(self) -> DataFrame:
-        part = self.fold_design.withColumn("part", F.struct("fold", "role"))
-        grams = models.period_grams(part, self.features, panel.TARGET, "part").select("part.*", "gram")
-        return self.store.stage("fold_fitted_grams", lambda: models.train_and_test(grams))
-
-    @cached_property
-    def fold_train_rows(self) -> DataFrame:
-        return self.fold_design.filter(F.col("role") == "train")
+        return self.store.stage("fold_fitted_sums", lambda: models.level_sums(
+            self.fold_rows, panel.STUDY_INDICATORS, panel.TARGET, "fold", "role"))
 
     def all_searches(self) -> DataFrame:
         """Every candidate of the linear models: (model, param, l1_ratio, cv_rmse, is_best)."""
