@@ -33,6 +33,18 @@ def score(g: np.ndarray, h: np.ndarray, p: BoostParams) -> np.ndarray:
     return np.maximum(np.abs(g) - p.reg_alpha, 0) ** 2 / (h + p.reg_lambda)
 
 
+def sums_by_bin(columns: np.ndarray, rows: np.ndarray, slot: np.ndarray, count: int, width: int, amounts: list[np.ndarray]) -> np.ndarray:
+    """The sum over ``rows`` of each of ``amounts``, for every node (``slot``, below ``count``), feature and bin.
+    One feature at a time, so that its cells stay in the processor's cache."""
+    out, first = np.empty((len(amounts), count, len(columns), width)), slot * width
+    amounts = [amount[rows] for amount in amounts]
+    for feature, column in enumerate(columns):
+        cell = first + column[rows]
+        for sums, amount in zip(out, amounts):
+            sums[:, feature] = np.bincount(cell, amount, count * width).reshape(count, width)
+    return out
+
+
 def boost(bins: np.ndarray, own: np.ndarray, y: np.ndarray, learn: np.ndarray, p: BoostParams, loss: str,
           base: float) -> Iterator[tuple[np.ndarray, list[tuple]]]:
     """After each tree: the margin of every row, and the tree's nodes as (node,
@@ -42,6 +54,8 @@ def boost(bins: np.ndarray, own: np.ndarray, y: np.ndarray, learn: np.ndarray, p
     n, features = bins.shape
     width = int(bins.max(initial=0)) + 1
     levels = int(own.max(initial=-1)) + 1
+    bins = bins.astype(np.min_scalar_type(width))
+    columns = np.ascontiguousarray(bins.T)
     margin = np.full(n, base)
     while True:
         if loss == "squared":
@@ -50,15 +64,14 @@ def boost(bins: np.ndarray, own: np.ndarray, y: np.ndarray, learn: np.ndarray, p
             q = 1 / (1 + np.exp(-margin))
             g, h = q - y, np.maximum(q * (1 - q), 1e-16)
         g, h = np.where(learn, g, 0.0), np.where(learn, h, 0.0)
-        node, rows, nodes = np.zeros(n, np.int64), np.arange(n), []
+        # ``slot`` is the place of a row's node in ``ids``, the open nodes.
+        ids, slot, rows, nodes = np.zeros(min(n, 1), np.int64), np.zeros(n, np.int64), np.arange(n), []
         for level in range(p.depth + 1):
-            ids, slot = np.unique(node[rows], return_inverse=True)
-            total = [np.bincount(slot, x[rows]) for x in (g, h)]
+            total = [np.bincount(slot, x[rows], len(ids)) for x in (g, h)]
             split = np.zeros(len(ids), bool)
             if level < p.depth:
-                cell = ((slot[:, None] * features + np.arange(features)) * width + bins[rows]).ravel()
-                left, below = (np.bincount(cell, np.repeat(x[rows], features), len(ids) * features * width)
-                               .reshape(len(ids), features, width).cumsum(axis=2) for x in (g, h))
+                used = learn[rows]
+                left, below = sums_by_bin(columns, rows[used], slot[used], len(ids), width, [g, h]).cumsum(axis=3)
                 all_g, all_h = (x[:, None, None] for x in total)
                 gain = 0.5 * (score(left, below, p) + score(all_g - left, all_h - below, p) - score(all_g, all_h, p)) - p.gamma
                 floor = max(p.min_child_weight, EPS)
@@ -66,9 +79,10 @@ def boost(bins: np.ndarray, own: np.ndarray, y: np.ndarray, learn: np.ndarray, p
                 gain = gain.reshape(len(ids), -1)
                 # The rows of a level go right, all others left.
                 held = np.flatnonzero(own[rows] >= 0)
-                pairs, pair = np.unique(slot[held] * levels + own[rows[held]], return_inverse=True)
+                pair = slot[held] * levels + own[rows[held]]
+                pairs = np.flatnonzero(np.bincount(pair))
                 at = pairs // max(levels, 1)
-                right_g, right_h = (np.bincount(pair, x[rows[held]], len(pairs)) for x in (g, h))
+                right_g, right_h = (np.bincount(pair, x[rows[held]])[pairs] for x in (g, h))
                 of_level = 0.5 * (score(total[0][at] - right_g, total[1][at] - right_h, p) + score(right_g, right_h, p)
                                   - score(total[0][at], total[1][at], p)) - p.gamma
                 of_level[(right_h < floor) | (total[1][at] - right_h < floor)] = -np.inf
@@ -96,7 +110,10 @@ def boost(bins: np.ndarray, own: np.ndarray, y: np.ndarray, learn: np.ndarray, p
             right = own[rows] == chosen - features
             inner = np.flatnonzero(chosen < features)
             right[inner] = bins[rows[inner], chosen[inner]] > cut[slot[inner]]
-            node[rows] = 2 * node[rows] + 1 + right
+            child = 2 * slot + right
+            filled = np.bincount(child) > 0
+            open_nodes = np.flatnonzero(filled)
+            ids, slot = 2 * ids[open_nodes // 2] + 1 + open_nodes % 2, (np.cumsum(filled) - 1)[child]
         yield margin, nodes
 
 

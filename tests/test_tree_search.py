@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -54,3 +56,15 @@ def test_missing_features_and_the_search(spark):
     new = spark.createDataFrame([(1, None, 1.0, 1.0), (2, 3.0, 5.0, 1.0), (3, 3.0, 5.0, 1.0)], "id int, a double, b double, c double")
     got = {r.id: r.margin for r in tree_search.score_rows(new, ["id"], data.fit(best), ["a", "b", "c"]).collect()}
     assert got[1] is None and got[2] == got[3]
+
+
+def test_a_tree_needs_no_copy_of_the_panel_for_each_level():
+    rng = np.random.default_rng(3)
+    bins, y = rng.integers(0, 64, (20_000, 40)), rng.normal(size=20_000)
+    trees = tree_search.boost(bins, np.full(20_000, -1), y, np.ones(20_000, bool), BoostParams(depth=3), "squared", 0.0)
+    tracemalloc.start()
+    try:
+        next(trees)
+        assert tracemalloc.get_traced_memory()[1] < 2 * bins.nbytes
+    finally:
+        tracemalloc.stop()
