@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
 from table_checks import ODD, SMALL, assert_same_rows, duck
+from harvestgrid.operators import grid
 from harvestgrid.plans import grid_jobs
 
 
@@ -33,3 +36,17 @@ def test_membership_assigns_each_cell_once(spark):
 def test_panel_is_one_row_per_state_and_year(spark):
     p = grid_jobs.climate_yield_panel(spark, SMALL)
     assert p.count() == p.select("state", "time").distinct().count()
+
+
+def made_up_grid(spark):
+    """120 values of one indicator, and its catalog."""
+    rows = [("TG", dt.date(1990 + year, 6, 1), 20.25 + lat, -90.25, float(year * lat)) for year in range(6) for lat in range(20)]
+    return (spark.createDataFrame(rows, "variable string, time date, lat double, lon double, value double"),
+            spark.createDataFrame([("TG", "dekadal", "mean")], "variable string, cadence string, cell_methods string"))
+
+
+def test_growing_season_takes_more_tasks_for_more_values(spark, monkeypatch):
+    monkeypatch.setattr(grid, "TASK_ROWS", 5, raising=False)
+    annual = grid.growing_season_annual(*made_up_grid(spark))
+    assert annual.count() == 120
+    assert annual.rdd.getNumPartitions() >= 120 // 5
