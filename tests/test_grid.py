@@ -50,3 +50,11 @@ def test_growing_season_takes_more_tasks_for_more_values(spark, monkeypatch):
     annual = grid.growing_season_annual(*made_up_grid(spark))
     assert annual.count() == 120
     assert annual.rdd.getNumPartitions() >= 120 // 5
+
+
+def test_wide_cube_takes_one_shuffle_of_the_delivered_rows(spark, capsys):
+    wide = grid.ingest_wide(*made_up_grid(spark))
+    wide.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange rangepartitioning(time") == 1 and "hashpartitioning" not in plan
+    assert wide.count() == 120
