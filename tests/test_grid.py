@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -58,3 +59,11 @@ def test_wide_cube_takes_one_shuffle_of_the_delivered_rows(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange rangepartitioning(time") == 1 and "hashpartitioning" not in plan
     assert wide.count() == 120
+
+
+def test_grid_records_are_not_grouped_by_their_axes(spark, capsys):
+    slabs = grid.to_slabs(made_up_grid(spark)[0])
+    slabs.explain()
+    keys = re.findall(r"keys=\[([^\]]*)\]", capsys.readouterr().out)
+    assert keys and not any("lats" in k for k in keys)
+    assert sorted(len(r["values"]) for r in slabs.collect()) == [20] * 6
