@@ -9,6 +9,7 @@ from harvestgrid.functions.parsing import name_key
 from harvestgrid.operators import grid, panel, series, zones
 from harvestgrid.plans.study import DEFAULT_ITEM, ClimateYieldStudy
 from harvestgrid.plans.survey_jobs import regions_in_survey, survey_clean
+from harvestgrid.session import scan_tasks
 from harvestgrid.sources.store import StageStore
 from harvestgrid.sources.tables import StudyTables
 
@@ -35,8 +36,9 @@ def grid_ingest_wide(spark: SparkSession, root: str) -> DataFrame:
     store = StageStore(spark, "grid_wide", [t.path("indicator_values"), t.path("indicator_catalog")])
     cube_path = store.path("cube")
     wide = grid.ingest_wide(t.indicators(), t.catalog())
-    (wide.withColumn("year", F.year("time")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(cube_path))
+    with scan_tasks(spark, grid.task_count(t.indicators())):
+        (wide.withColumn("year", F.year("time")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(cube_path))
     t.catalog().write.mode("overwrite").parquet(store.path("catalog"))
     return spark.read.parquet(cube_path).drop("year")
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from harvestgrid.functions.parsing import name_key
 from harvestgrid.operators import grid, panel, series, survey, zones
+from harvestgrid.session import scan_tasks
 from harvestgrid.sources.store import StageStore
 from harvestgrid.sources.tables import StudyTables
 
@@ -52,8 +53,11 @@ class ClimateYieldStudy:
     # -- grid side ---------------------------------------------------------
     @cached_property
     def annual(self) -> DataFrame:
-        return self.store.stage("annual_cube", lambda: grid.growing_season_annual(
-            self.tables.indicators(), self.tables.catalog()))
+        if self.store.done("annual_cube"):
+            return self.spark.read.parquet(self.store.path("annual_cube"))
+        with scan_tasks(self.spark, grid.task_count(self.tables.indicators())):
+            return self.store.stage("annual_cube", lambda: grid.growing_season_annual(
+                self.tables.indicators(), self.tables.catalog()))
 
     @cached_property
     def detrended(self) -> DataFrame:

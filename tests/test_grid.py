@@ -11,6 +11,7 @@ import pytest
 from table_checks import ODD, SMALL, assert_same_rows, duck
 from harvestgrid.operators import grid
 from harvestgrid.plans import grid_jobs
+from harvestgrid.plans.study import ClimateYieldStudy
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.001", "odd"])
@@ -53,6 +54,24 @@ def test_growing_season_takes_more_tasks_for_more_values(spark, monkeypatch):
     assert annual.rdd.getNumPartitions() >= 120 // 5
 
 
+def test_growing_season_reads_few_values_in_a_task(spark, tmp_path, monkeypatch):
+    values, catalog = made_up_grid(spark)
+    values.repartition(40).write.parquet(str(tmp_path / "indicator_values.parquet"))
+    catalog.write.parquet(str(tmp_path / "indicator_catalog.parquet"))
+    readers = []
+
+    def growing_season(indicators, catalog):
+        readers.append(indicators.select("*").rdd.getNumPartitions())
+        return indicators
+
+    monkeypatch.setattr(grid, "TASK_ROWS", 3)
+    monkeypatch.setattr(grid, "growing_season_annual", growing_season)
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    assert ClimateYieldStudy(spark, str(tmp_path)).annual.count() == 120
+    assert readers == [40]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == before
+
+
 def test_wide_cube_takes_one_shuffle_of_the_delivered_rows(spark, capsys):
     wide = grid.ingest_wide(*made_up_grid(spark))
     wide.explain()
