@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from harvestgrid.functions.parsing import name_key
 from harvestgrid.operators import grid, panel, series, survey, zones
-from harvestgrid.session import scan_tasks
 from harvestgrid.sources.store import StageStore
 from harvestgrid.sources.tables import StudyTables
 
@@ -44,7 +43,7 @@ class ClimateYieldStudy:
     @cached_property
     def clean(self) -> DataFrame:
         raw = self.tables.survey()
-        return self.store.stage("survey_clean", lambda: survey.clean_survey(raw))
+        return self.store.stage("survey_clean", lambda: survey.clean_survey(raw), delivered=raw)
 
     @cached_property
     def yields(self) -> DataFrame:
@@ -53,11 +52,9 @@ class ClimateYieldStudy:
     # -- grid side ---------------------------------------------------------
     @cached_property
     def annual(self) -> DataFrame:
-        if self.store.done("annual_cube"):
-            return self.spark.read.parquet(self.store.path("annual_cube"))
-        with scan_tasks(self.spark, grid.task_count(self.tables.indicators())):
-            return self.store.stage("annual_cube", lambda: grid.growing_season_annual(
-                self.tables.indicators(), self.tables.catalog()))
+        values = self.tables.indicators()
+        return self.store.stage("annual_cube", lambda: grid.growing_season_annual(
+            values, self.tables.catalog()), delivered=values)
 
     @cached_property
     def detrended(self) -> DataFrame:

@@ -91,7 +91,7 @@ def clean_stages(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     store = StageStore(spark, "survey_clean", [t.path("crop_survey")])
     raw = t.survey()
     return {
-        "clean": store.stage("clean", lambda: survey.clean_survey(raw)),
+        "clean": store.stage("clean", lambda: survey.clean_survey(raw), delivered=raw),
         "census": store.stage("census", lambda: survey.class_rows(raw)),
         "value_tokens": store.stage("value_tokens", lambda: survey.value_tokens(raw)),
     }

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import ODD, SMALL, assert_same_rows, duck
-from harvestgrid.operators import survey
+from harvestgrid.operators import grid, survey
 from harvestgrid.plans import survey_jobs
+from harvestgrid.plans.study import ClimateYieldStudy
 
 CASES = [
     (survey_jobs.survey_period_counts, survey_jobs.PERIOD_COUNTS_SQL),
@@ -54,6 +55,22 @@ def test_clean_keeps_latest_publication(spark):
     assert [(r["year"], r["value"]) for r in out] == [(2001, 1041.5)]
 
 
+def test_cleaning_reads_few_records_in_a_task(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 40, 1, 40).select(F.lit("SURVEY").alias("program"), F.col("id").cast("int").alias("year"))
+    rows.write.parquet(str(tmp_path / "crop_survey.parquet"))
+    readers = []
+
+    def clean(records):
+        readers.append(records.select("*").rdd.getNumPartitions())
+        return records
+
+    monkeypatch.setattr(grid, "TASK_ROWS", 1)
+    monkeypatch.setattr(survey, "clean_survey", clean)
+    assert ClimateYieldStudy(spark, str(tmp_path)).clean.count() == 40
+    assert survey_jobs.survey_clean(spark, str(tmp_path)).count() == 40
+    assert readers == [40, 40]
+
+
 def test_merge_of_two_publications_equals_latest_of_all(spark, tmp_path):
     # The odd survey (nulls, repeated rows, repeated keys) arrives in two
     # publications split at a load time; the second is then delivered again.
