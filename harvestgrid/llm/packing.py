@@ -31,6 +31,8 @@ from harvestgrid.session import ship_package
 TEXT_END = "<|endoftext|>"
 LONG_BLANK = re.compile(f"[{SPACE}]{{10000,}}")
 SEPARATOR_ID = 2
+#: Documents whose pieces are held as Python rows at once.
+BLOCK = 512
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
 IDS = ", ids array<int>"
 
@@ -70,7 +72,7 @@ def tokenized_pieces(docs: DataFrame, ranks_path: str | None, capacity: int, id_
         encode = byte_encoder(ranks_path)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, b.num_rows, BLOCK)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(text.as_py() or "")

@@ -27,6 +27,8 @@ SAMPLE = 4096
 DIMENSIONS = 48
 NEIGHBOURS = 15
 SHARPNESS = 16
+#: Documents scored at once: each takes a number for every term and every labelled vector, however short it is.
+BLOCK = 128
 ACCEPT = 0.3
 
 CLASSES = 40
@@ -49,7 +51,7 @@ _CLASS = _character_classes()
 def term_shares(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each slice of the column a (rows, TERMS) matrix of unit rows, or
     zero rows where a text is null or empty."""
-    for _, data, offsets in text_slices(texts):
+    for _, data, offsets in text_slices(texts, BLOCK):
         rows = len(offsets) - 1
         row = np.repeat(np.arange(rows), np.diff(offsets))
         kind = _CLASS[data]

@@ -42,15 +42,15 @@ def powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n] if n <= SLICE_BYTES else _powers(base, n)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, row offsets) of slices of a string column; null as empty."""
+def text_slices(texts: pa.Array, rows: int = SLICE_ROWS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row offsets) of slices of a string column, at most ``rows`` in each; null as empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
-        last = min(max(last, first + 1), first + SLICE_ROWS, len(texts))
+        last = min(max(last, first + 1), first + rows, len(texts))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
