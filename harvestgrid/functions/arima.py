@@ -1,11 +1,11 @@
-"""ARIMA(p, d, q) by exact Gaussian maximum likelihood, for one series.
+"""ARIMA(p, d, q) by exact Gaussian maximum likelihood.
 
-Runs inside a Spark task on one series (grouped map); Spark distributes the
+Runs inside a Spark task on one or a few series (grouped map); Spark distributes the
 series and candidate orders. The likelihood of the d-times differenced
 series comes from a Kalman filter with the stationary initial covariance;
 sigma^2 is concentrated out. AR and MA polynomials are parameterised by
 partial autocorrelations (Jones 1980), so every candidate is stationary and
-invertible. The fits of all prefixes and starting points of a series are
+invertible. The fits of all prefixes and starting points of many series are
 optimised together, as rows of NumPy arrays.
 """
 
@@ -22,6 +22,8 @@ import numpy as np
 LOG2PI = math.log(2 * math.pi)
 #: Beyond it tanh is so close to 1 that a model counts as outside the stationary region.
 EDGE = 9.0
+#: Models filtered at once, so that their states stay in the processor's cache.
+BLOCK = 2048
 
 
 def difference(x: np.ndarray, d: int) -> np.ndarray:
@@ -115,9 +117,12 @@ def concentrated_loglik(w: np.ndarray, phi, theta, mu) -> tuple[float, float]:
     return ll, sigma2
 
 
-def prefix_logliks(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, mu: np.ndarray | float = 0.0) -> np.ndarray:
-    """Concentrated log-likelihoods of many ARMA models (``phi`` and ``theta``
-    have a row for each) on every prefix of a series: row i is for i + 1 values."""
+def filter_prefixes(w: np.ndarray, phi: np.ndarray, theta: np.ndarray,
+                    mu: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Many ARMA models (``phi`` and ``theta`` have a row for each) on every prefix
+    of a series: row i is for i + 1 values. Gives the innovation variances, the
+    summed logarithms of the innovations' scaled variances and the predictions of
+    the next value. ``w`` is one series for all models, or has a column for each."""
     models, p = phi.shape
     q = theta.shape[1]
     r = max(p, q + 1)
@@ -134,7 +139,7 @@ def prefix_logliks(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, mu: np.nda
     # the first component of the state, so the next covariance is that of the others, moved up.
     cov, noise, state = (np.ascontiguousarray(np.moveaxis(x, 0, -1)) for x in (cov, noise, np.zeros((models, r))))
     lags = np.ascontiguousarray(t[:, :, 0].T)
-    errors, spreads = np.empty((2, len(w), models))
+    errors, spreads, ahead = np.empty((3, len(w), models))
     for i, value in enumerate(w):
         spreads[i] = f = np.maximum(cov[0, 0], 1e-12)
         errors[i] = error = value - mu - state[0]
@@ -142,13 +147,26 @@ def prefix_logliks(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, mu: np.nda
         moved = state[1:] + gain * error
         state = lags * (state[0] + error)
         state[:-1] += moved
+        ahead[i] = state[0]
         rest = cov[1:, 1:] - gain[:, None] * cov[0, 1:]
         cov = noise.copy()
         cov[:-1, :-1] += rest
     n = np.arange(1, len(w) + 1)[:, None]
+    errors *= errors
+    errors /= spreads
+    return np.cumsum(errors, axis=0) / n, np.cumsum(np.log(spreads), axis=0), ahead + mu
+
+
+def profile_loglik(n: np.ndarray, variance: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Concentrated log-likelihood of ``n`` values, from ``filter_prefixes``."""
     with np.errstate(divide="ignore"):
-        scale = np.log(np.cumsum(errors**2 / spreads, axis=0) / n)
-    return -0.5 * n * (LOG2PI + scale + 1) - 0.5 * np.cumsum(np.log(spreads), axis=0)
+        return -0.5 * n * (LOG2PI + np.log(variance) + 1) - 0.5 * spread
+
+
+def prefix_logliks(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, mu: np.ndarray | float = 0.0) -> np.ndarray:
+    """Concentrated log-likelihoods of many models on every prefix of a series."""
+    variance, spread, _ = filter_prefixes(w, phi, theta, mu)
+    return profile_loglik(np.arange(1, len(w) + 1)[:, None], variance, spread)
 
 
 @cache
@@ -200,13 +218,18 @@ def minimise(f: Callable[[np.ndarray, np.ndarray], np.ndarray], points: np.ndarr
             inverse[live[uphill]], way[uphill] = np.eye(k), -slope[live[uphill]]
             gain = 1e-4 * (way * slope[live]).sum(axis=1)
             step, trial, reached = 1.0, z[live], value[live]
-            left = np.arange(len(live))
+            left, several = np.arange(len(live)), 1
             while len(left) and step > 1e-12:
-                tried = z[live[left]] + step * way[left]
-                found = f(tried, live[left])
-                good = found <= value[live[left]] + step * gain[left]
-                trial[left[good]], reached[left[good]] = tried[good], found[good]
-                left, step = left[~good], step / 2
+                # The first good one of the halved steps counts; a few points that go on failing try several at once.
+                steps = step * 0.5 ** np.arange(max(1, min(several, 256 // len(left))))
+                steps = steps[(steps > 1e-12) | (steps == step)]
+                tried = z[live[left], None] + steps[:, None] * way[left, None]
+                found = f(tried.reshape(-1, k), np.repeat(live[left], len(steps))).reshape(len(left), -1)
+                good = found <= value[live[left], None] + steps * gain[left, None]
+                some, first = np.flatnonzero(good.any(axis=1)), good.argmax(axis=1)
+                trial[left[some]], reached[left[some]] = tried[some, first[some]], found[some, first[some]]
+                left, step = np.delete(left, some), steps[-1] / 2
+                several *= 3
             moved = np.setdiff1d(np.arange(len(live)), left)
             live, trial, reached = live[moved], trial[moved], reached[moved]
             after = gradient(trial, live)
@@ -235,6 +258,7 @@ class ArimaFit:
     sigma2: float = math.nan
     loglik: float = math.nan
     nobs: int = 0
+    ahead: float = math.nan  # prediction of the next value of the differenced series
 
     @property
     def n_params(self) -> int:
@@ -260,57 +284,84 @@ class ArimaFit:
         return out
 
 
-def fit_prefixes(x: np.ndarray, lengths: Sequence[int], p: int, d: int, q: int, drift: bool = False) -> list[ArimaFit]:
-    """Exact maximum-likelihood fits of the first ``lengths`` points of a series.
+def fit_many(series: Sequence[tuple[np.ndarray, Sequence[int]]], p: int, d: int, q: int,
+             drift: bool = False) -> list[list[ArimaFit]]:
+    """For each (series, lengths) the exact maximum-likelihood fits of its first
+    ``lengths`` points.
 
     All fits run at once, each from several starts: with more than one
-    coefficient the likelihood has several maxima."""
-    w = difference(np.asarray(x, dtype=float), d)
-    sizes = [n - d for n in lengths]
-    fits = [ArimaFit(p, d, q, drift, ok=False, nobs=max(0, n)) for n in sizes]
-    usable = [i for i, n in enumerate(sizes) if n >= max(2, p + q + int(drift) + 1) and np.all(np.isfinite(w[:n]))]
-    if not usable:
-        return fits
-    w = w[:max(sizes[i] for i in usable)]
+    coefficient the likelihood has several maxima. A step over few models takes
+    as long as one over thousands, so several series are best fitted together."""
+    fits = [[ArimaFit(p, d, q, drift, ok=False, nobs=max(0, n - d)) for n in lengths] for _, lengths in series]
+    columns, points, size, column, of, usable = [], [], [], [], [], []
     starts = [np.zeros(p + q)]
     if p + q:
         starts.append(np.r_[np.full(p, 0.3), np.full(q, -0.3)])
-    if p + q > 1:
-        grid = model_grid(p, q)
-        known = prefix_logliks(w - w.mean() * drift, *_transform(grid, p, q))
-    points, size, of = [], [], []
-    for i in usable:
-        regions = list(likely_starts(known[sizes[i] - 1], grid)) if p + q > 1 else []
-        for start in starts + regions:
-            points.append(np.r_[start, [w[:sizes[i]].mean()] * drift])
-            size.append(sizes[i])
-            of.append(i)
-    size, of = np.array(size), np.array(of)
+    for (x, _), own in zip(series, fits):
+        w = difference(x, d)
+        found = [fit for fit in own if fit.nobs >= max(2, p + q + int(drift) + 1) and np.all(np.isfinite(w[:fit.nobs]))]
+        if not found:
+            continue
+        w = w[:max(fit.nobs for fit in found)]
+        if p + q > 1:
+            grid = model_grid(p, q)
+            known = prefix_logliks(w - w.mean() * drift, *_transform(grid, p, q))
+        for fit in found:
+            regions = list(likely_starts(known[fit.nobs - 1], grid)) if p + q > 1 else []
+            for start in starts + regions:
+                points.append(np.r_[start, [w[:fit.nobs].mean()] * drift])
+                size.append(fit.nobs)
+                column.append(len(columns))
+                of.append(len(usable))
+            usable.append(fit)
+        columns.append(w)
+    if not usable:
+        return fits
+    # Shorter series end in zeros, which no prefix of them reaches.
+    values = np.zeros((max(map(len, columns)), len(columns)))
+    for k, w in enumerate(columns):
+        values[:len(w), k] = w
+    size, column, of = np.array(size), np.array(column), np.array(of)
+
+    def filtered(z: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """Log-likelihood, variance and next value of each model on its own prefix."""
+        out = np.empty((3, len(z)))
+        for first in range(0, len(z), BLOCK):
+            part = slice(first, first + BLOCK)
+            n, models = size[which[part]], z[part]
+            made = filter_prefixes(values[:n.max(), column[which[part]]], *_transform(models, p, q), models[:, p + q] if drift else 0.0)
+            variance, spread, ahead = (x[n - 1, np.arange(len(n))] for x in made)
+            out[:, part] = profile_loglik(n, variance, spread), variance, ahead
+        return out
 
     def objective(z: np.ndarray, which: np.ndarray) -> np.ndarray:
         out = np.full(len(z), np.inf)
         inside = np.flatnonzero((np.abs(z[:, :p + q]) <= EDGE).all(axis=1))
-        z, n = z[inside], size[which[inside]]
-        logliks = prefix_logliks(w, *_transform(z, p, q), z[:, p + q] if drift else 0.0)[n - 1, np.arange(len(z))]
-        out[inside] = np.where(np.isfinite(logliks), -logliks / n, np.inf)
+        logliks = filtered(z[inside], which[inside])[0]
+        out[inside] = np.where(np.isfinite(logliks), -logliks / size[which[inside]], np.inf)
         return out
 
     # A rough search from every start; only those that may still win are finished.
     found, value = minimise(objective, np.array(points).reshape(len(points), -1), tolerance=1e-7)
-    lowest = np.full(len(fits), np.inf)
+    lowest = np.full(len(usable), np.inf)
     np.minimum.at(lowest, of, value)
     close = np.flatnonzero(value <= lowest[of] + 1e-5)
     found[close], value[close] = minimise(lambda z, which: objective(z, close[which]), found[close])
-    for i in usable:
-        best = np.flatnonzero(of == i)[np.argmin(value[of == i])]
-        phi, theta = (c[0] for c in _transform(found[best:best + 1], p, q))
-        mu = float(found[best, p + q]) if drift else 0.0
-        loglik, sigma2 = concentrated_loglik(w[:sizes[i]], phi, theta, mu)
-        if math.isfinite(value[best]) and math.isfinite(loglik):
-            fits[i] = ArimaFit(p, d, q, drift, True, phi, theta, mu, sigma2, loglik, sizes[i])
+    order = np.lexsort((value, of))
+    best = order[np.searchsorted(of[order], np.arange(len(usable)))]
+    phi, theta = _transform(found[best], p, q)
+    for i, (fit, loglik, sigma2, ahead) in enumerate(zip(usable, *filtered(found[best], best))):
+        if math.isfinite(value[best[i]]) and math.isfinite(loglik):
+            fit.ok, fit.ar, fit.ma, fit.const = True, phi[i], theta[i], float(found[best[i], p + q]) if drift else 0.0
+            fit.loglik, fit.sigma2, fit.ahead = float(loglik), float(sigma2), float(ahead)
     return fits
 
 
+def fit_prefixes(x: np.ndarray, lengths: Sequence[int], p: int, d: int, q: int, drift: bool = False) -> list[ArimaFit]:
+    """Exact maximum-likelihood fits of the first ``lengths`` points of a series."""
+    return fit_many([(x, lengths)], p, d, q, drift)[0]
+
+
 def fit_arima(x: np.ndarray, p: int, d: int, q: int, drift: bool = False) -> ArimaFit:
     """Exact maximum-likelihood ARIMA fit of one series."""
     return fit_prefixes(x, [len(x)], p, d, q, drift)[0]
@@ -362,6 +413,11 @@ def one_step(x: np.ndarray, fit: ArimaFit) -> tuple[np.ndarray, np.ndarray]:
     return pred, np.sqrt(fit.sigma2 * fv)
 
 
+def next_value(x: np.ndarray, fit: ArimaFit) -> float:
+    """The forecast of the point after ``x``, the points that ``fit`` was fitted on."""
+    return fit.ahead + sum(c * x[-1 - j] for j, c in enumerate(_integration_weights(fit.d)))
+
+
 def psi_weights(fit: ArimaFit, n: int) -> np.ndarray:
     """MA(infinity) weights of the integrated model, psi_0 .. psi_{n-1}."""
     ar = np.array(fit.ar, dtype=float)

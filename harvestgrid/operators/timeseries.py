@@ -27,6 +27,8 @@ from harvestgrid.session import ship_package
 Z95 = 1.959963984540054
 # Correlation bands use the customary rounded quantile.
 BAND = 1.96
+#: Shares of the series in an order search, and series of a share that are fitted together.
+SHARES, TOGETHER = 16, 16
 VARIANTS = ["level", "diff1", "diff2", "diff3", "logdiff1"]
 
 
@@ -362,13 +364,13 @@ def arima_holdout(series: DataFrame, keys: list[str], order=(0, 1, 1), drift: bo
     return _grouped(series, keys).groupBy(*keys).applyInPandas(per_series, schema)
 
 
-def _walk(x: np.ndarray, p: int, d: int, q: int, drift: bool, fraction: float):
-    """One-step forecasts of points floor(fraction*n).. refitted on all earlier
-    points, and the fit on the whole series."""
-    m = int(math.floor(fraction * len(x)))
-    *fits, full = ar.fit_prefixes(x, range(m, len(x) + 1), p, d, q, drift)
-    preds = [float(ar.forecast(x[:i], fit, 1)[0][0]) if fit.ok else math.nan for i, fit in enumerate(fits, m)]
-    return m, np.array(preds), full
+def _walk(series: list[np.ndarray], p: int, d: int, q: int, drift: bool, fraction: float):
+    """For each series: the place floor(fraction*n), one-step forecasts of the points
+    from there on, refitted on all earlier points, and the fit on the whole series."""
+    starts = [int(math.floor(fraction * len(x))) for x in series]
+    found = ar.fit_many([(x, range(m, len(x) + 1)) for x, m in zip(series, starts)], p, d, q, drift)
+    for x, m, (*fits, full) in zip(series, starts, found):
+        yield m, np.array([ar.next_value(x[:i], fit) if fit.ok else math.nan for i, fit in enumerate(fits, m)]), full
 
 
 def arima_walk_forward(series: DataFrame, keys: list[str], order=(0, 1, 1),
@@ -379,7 +381,7 @@ def arima_walk_forward(series: DataFrame, keys: list[str], order=(0, 1, 1),
 
     def per_series(pdf):
         times, x = _series_arrays(pdf)
-        m, preds, _ = _walk(x, p, d, q, drift, fraction)
+        (m, preds, _), = _walk([x], p, d, q, drift, fraction)
         act = x[m:]
         out = pd.DataFrame({"time": times[m:], "actual": act, "prediction": preds,
                             "error": act - preds})
@@ -394,7 +396,7 @@ def arima_order_search(series: DataFrame, keys: list[str], p_values=(0, 1, 2),
                        d_values=(0, 1, 2), q_values=(0, 1, 2), fraction: float = 0.8) -> DataFrame:
     """Every candidate order for every series, scored by walk-forward MSE
     and by AIC and BIC of the whole-series fit, ranked per series (ties by
-    order). Candidates are rows: each (series, order) is its own group."""
+    order). Candidates are rows: a group holds one order for a share of the series."""
     orders = [(p, d, q) for p in p_values for d in d_values for q in q_values]
     cand = F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.lit(d).alias("d"),
                                         F.lit(q).alias("q")) for p, d, q in orders]))
@@ -404,19 +406,26 @@ def arima_order_search(series: DataFrame, keys: list[str], p_values=(0, 1, 2),
                            T.StructField("status", T.StringType()),
                            *[T.StructField(c, T.DoubleType()) for c in ("mse", "aic", "bic")]])
 
-    def per_candidate(pdf):
-        _, x = _series_arrays(pdf)
-        p, d, q = int(pdf["p"].iloc[0]), int(pdf["d"].iloc[0]), int(pdf["q"].iloc[0])
-        m, preds, full = _walk(x, p, d, q, False, fraction)
-        ok = full.ok and len(preds) > 0 and np.all(np.isfinite(preds))
-        row = {**{k: pdf[k].iloc[0] for k in keys}, "p": p, "d": d, "q": q,
-               "status": "ok" if ok else "failed",
-               "mse": float(np.mean((x[m:] - preds) ** 2)) if ok else None,
-               "aic": full.aic if ok else None, "bic": full.bic if ok else None}
-        return pd.DataFrame([row])[schema.fieldNames()]
-
-    scored = _grouped(grid, keys + ["p", "d", "q"]).groupBy(*keys, "p", "d", "q").applyInPandas(
-        per_candidate, schema)
+    def per_order(pdf):
+        p, d, q = (int(pdf[k].iloc[0]) for k in "pdq")
+        groups = [group for _, group in pdf.groupby(keys, dropna=False)]
+        rows = []
+        for first in range(0, len(groups), TOGETHER):
+            some = groups[first:first + TOGETHER]
+            series = [_series_arrays(group)[1] for group in some]
+            for group, x, (m, preds, full) in zip(some, series, _walk(series, p, d, q, False, fraction)):
+                ok = full.ok and len(preds) > 0 and np.all(np.isfinite(preds))
+                rows.append({**{k: group[k].iloc[0] for k in keys}, "p": p, "d": d, "q": q,
+                             "status": "ok" if ok else "failed",
+                             "mse": float(np.mean((x[m:] - preds) ** 2)) if ok else None,
+                             "aic": full.aic if ok else None, "bic": full.bic if ok else None})
+        return pd.DataFrame(rows)[schema.fieldNames()]
+
+    ship_package(series.sparkSession)
+    by_order = ["p", "d", "q", "share"]
+    grid = grid.withColumn("share", F.pmod(F.xxhash64(*keys), F.lit(SHARES)))
+    # Orders differ in their work, so each task takes few groups.
+    scored = grid.repartition(8 * _parallelism(series), *by_order).groupBy(*by_order).applyInPandas(per_order, schema)
     out = scored
     for metric in ("mse", "aic", "bic"):
         w = Window.partitionBy(*keys, F.col("status")).orderBy(metric, "p", "d", "q")
