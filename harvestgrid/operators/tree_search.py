@@ -155,7 +155,8 @@ class TreeData:
             return pd.DataFrame(out, columns=["cand", "trees", *[f"{k}_score" for k in PARTS]])
 
         copies = self.rows.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        return copies.repartition(groups, "group").groupBy("group").applyInPandas(
+        # A task for each group: hashed groups would share some tasks and leave others idle.
+        return copies.repartitionById(groups, F.col("group")).groupBy("group").applyInPandas(
             run, "cand int, trees int, fit_score double, valid_score double, test_score double")
 
     def fit(self, params: BoostParams) -> DataFrame:

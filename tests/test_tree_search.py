@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from harvestgrid.operators import tree_search
 from harvestgrid.operators.boosting import BoostParams
@@ -68,3 +69,12 @@ def test_a_tree_needs_no_copy_of_the_panel_for_each_level():
         assert tracemalloc.get_traced_memory()[1] < 2 * bins.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_each_group_of_a_search_has_a_task_of_its_own(spark):
+    x, y, part = made_up()
+    rows = spark.createDataFrame([(*map(float, r), float(v), str(p)) for r, v, p in zip(x, y, part)],
+                                 "a double, b double, c double, y double, part string")
+    data = tree_search.TreeData(rows, ["a", "b", "c"], "y", "squared", "fit")
+    tried = data.try_all([BoostParams(rate=r, trees=1, depth=1) for r in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)], [])
+    assert tried.select(F.spark_partition_id().alias("task")).distinct().count() == 8
